@@ -293,6 +293,7 @@ WHERE lag_seconds > 600"""
 SPEND_CSV_EXPORT_SQL = SPEND_DECODE_CTE + """
 SELECT timestamp, location, spend FROM spend"""
 
+
 _ENTITY_KEY = ("sha256(concat_ws(chr(31), 'Hourly spend', CAST(date AS VARCHAR), CAST(hour AS VARCHAR), "
                "CASE WHEN location IS NULL THEN 'N' ELSE 'S' || location END))")
 
@@ -311,3 +312,12 @@ SELECT r.run_id, CAST(r.started_at AS DATE) AS date, CAST(hour(r.started_at) AS
 FROM runs r JOIN decoded d
   ON hour(d.timestamp) = hour(r.started_at) AND CAST(d.publish_time AS TIMESTAMP) <= r.started_at
 GROUP BY 1, 2, 3, 4"""
+
+SPEND_STREAM_INGEST_SQL = SPEND_CSV_EXPORT_SQL
+
+SPEND_INGEST_DEDUPLICATED_SQL = SPEND_DECODE_CTE + """
+SELECT DISTINCT message_id, timestamp, location, spend FROM decoded"""
+
+SPEND_STREAM_HOURLY_TOTALS_SQL = HOURLY_SPEND_BACKFILL_SQL
+
+SPEND_STREAM_ECHO_SQL = "SELECT message_id, publish_time, data FROM spend_messages"
