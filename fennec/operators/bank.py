@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fennec.functions import csv_fields as C
 from fennec.functions import json_fields as J
 from fennec.functions import vocab as V
+from fennec.functions.rows import select_where
 
 LINE_REJECT_REASONS = ("field_count", "bad_age", "bad_number")
 INSTANCE_REJECT_REASONS = ("malformed_json", "not_object", "missing_field", "null_field", "wrong_type")
@@ -58,14 +59,12 @@ def parse_lines(lines: DataFrame, header: bool = False) -> DataFrame:
 
 def decoded_lines(parsed: DataFrame) -> DataFrame:
     """Valid lines: line_id, file_name, split and the 20 typed fields."""
-    return parsed.where(F.col("reason").isNull()).select(
-        "line_id", "file_name", "split", *V.CSV_COLUMNS)
+    return select_where(parsed, True, "reason", ["line_id", "file_name", "split", *V.CSV_COLUMNS])
 
 
 def line_rejects(parsed: DataFrame) -> DataFrame:
     """Invalid lines, unchanged, with the first reason each fails."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_number", "line", "reason")
+    return select_where(parsed, False, "reason", ["line_id", "file_name", "line_number", "line", "reason"])
 
 
 def parse_instances(instances: DataFrame) -> DataFrame:
@@ -102,13 +101,11 @@ def parse_instances(instances: DataFrame) -> DataFrame:
 
 
 def decoded_instances(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(
-        "instance_id", "received_at", *V.FEATURE_COLUMNS)
+    return select_where(parsed, True, "reason", ["instance_id", "received_at", *V.FEATURE_COLUMNS])
 
 
 def instance_rejects(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "instance_id", "received_at", "body", "reason")
+    return select_where(parsed, False, "reason", ["instance_id", "received_at", "body", "reason"])
 
 
 def with_label_index(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fennec.functions import clock
 from fennec.functions import json_fields as J
+from fennec.functions.rows import select_where
 
 ENTITY_KIND = "Hourly spend"
 
@@ -64,14 +65,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def decoded(parsed: DataFrame) -> DataFrame:
     """Valid messages: message_id, publish_time, timestamp, location, spend."""
-    return parsed.where(F.col("reason").isNull()).select(
-        "message_id", "publish_time", "timestamp", "location", "spend")
+    return select_where(parsed, True, "reason", ["message_id", "publish_time", "timestamp", "location", "spend"])
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """Invalid messages with their first failing reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "message_id", "publish_time", "data", "reason")
+    return select_where(parsed, False, "reason", ["message_id", "publish_time", "data", "reason"])
+
+
+def valid_with_local_time(parsed: DataFrame) -> DataFrame:
+    """Valid messages with their payload wall-time text."""
+    return select_where(parsed, True, "reason", ["message_id", "publish_time", "timestamp", "local_time"])
 
 
 def spend_table(decoded_rows: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def spend_table(decoded_rows: DataFrame) -> DataFrame:
 
 def local_time_zoned(parsed: DataFrame, zone: str = clock.PRODUCER_ZONE) -> DataFrame:
     """Wall time read both at the fixed +02:00 offset and in the producer's real zone."""
-    return parsed.where(F.col("reason").isNull()).select(
+    return valid_with_local_time(parsed).select(
         "message_id", "local_time",
         F.col("timestamp").alias("offset_timestamp"),
         clock.wall_time_in_zone(F.col("local_time"), zone).alias("zoned_timestamp"))
@@ -175,7 +179,7 @@ def late_messages(parsed: DataFrame, threshold_seconds: int = 600,
     before the de-duplication shuffle, so only late rows are exchanged; copies of a
     message share its id and are identical, so one is kept.
     """
-    rows = parsed.where(F.col("reason").isNull()).select(
+    rows = valid_with_local_time(parsed).select(
         "message_id", "publish_time",
         clock.wall_time_in_zone(F.col("local_time"), zone).alias("event_time"))
     rows = rows.select("message_id", "publish_time", "event_time",
