@@ -209,3 +209,9 @@ def replay_messages(decoded_rows: DataFrame, zone: str = clock.PRODUCER_ZONE) ->
         F.lit(',"spend":'), F.coalesce(F.col("spend").cast("string"), F.lit("null")),
         F.lit("}"))
     return decoded_rows.select(F.col("message_id").alias("source_message_id"), data.alias("data"))
+
+
+def rejects_daily(rejected: DataFrame) -> DataFrame:
+    """Rejected messages per UTC publish date and reason."""
+    return rejected.groupBy(F.to_date("publish_time").alias("publish_date"), "reason").agg(
+        F.count(F.lit(1)).alias("n_messages"))

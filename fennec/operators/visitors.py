@@ -144,3 +144,26 @@ def multi_device_visitors(dims: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_device_categories"),
                  F.array_sort(F.collect_list("deviceCategory")).alias("device_categories"))
             .where(F.col("n_device_categories") >= 2))
+
+
+SESSION_KEY = ["fullVisitorId", "visitId", "visitStartTime", "date"]
+
+
+def unique_session_rows(sessions: DataFrame) -> DataFrame:
+    """Drop exact repeats of exported session rows.
+
+    A session row is identified by visitor, visit id, start time and shard day;
+    repeats share all four and are whole copies, so any one serves. A session that
+    runs past midnight keeps one row per shard day, each with its own totals. The
+    key spreads a heavy visitor over its many visits, so the shuffle stays even.
+    """
+    return sessions.dropDuplicates(SESSION_KEY)
+
+
+def session_totals(sessions: DataFrame, *by: str) -> DataFrame:
+    """Sessions, pageviews, transactions and revenue (millionths) per group."""
+    return unique_session_rows(sessions).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("totals.pageviews").alias("pageviews"),
+        F.sum("totals.transactions").alias("transactions"),
+        F.sum("totals.totalTransactionRevenue").alias("revenue"))

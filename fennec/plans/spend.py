@@ -50,6 +50,11 @@ def spend_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.rejects(_parsed(spark, data_dir))
 
 
+def spend_rejects_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per publish date and reason, to watch payload quality."""
+    return P.rejects_daily(P.rejects(_parsed(spark, data_dir)))
+
+
 def spend_local_time_zoned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid payload's wall time read at +02:00 and in the Helsinki zone."""
     return P.local_time_zoned(_parsed(spark, data_dir))
@@ -321,3 +326,7 @@ SELECT DISTINCT message_id, timestamp, location, spend FROM decoded"""
 SPEND_STREAM_HOURLY_TOTALS_SQL = HOURLY_SPEND_BACKFILL_SQL
 
 SPEND_STREAM_ECHO_SQL = "SELECT message_id, publish_time, data FROM spend_messages"
+
+SPEND_REJECTS_DAILY_SQL = SPEND_DECODE_CTE + """
+SELECT CAST(publish_time AS DATE) AS publish_date, reason, count(*) AS n_messages
+FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2"""

@@ -113,6 +113,18 @@ def multi_device_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.multi_device_visitors(V.session_dimensions(_sessions(spark, data_dir)))
 
 
+def visitors_by_channel(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_MONTH) -> DataFrame:
+    """Distinct visitors per channel grouping over the shards, largest first."""
+    rows = V.shard_scan(_sessions(spark, data_dir), prefix).select("channelGrouping", V.VISITOR)
+    return V.largest_first(V.distinct_visitors(rows, "channelGrouping"), "number_of_visitors", "channelGrouping")
+
+
+def session_totals_by_country(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_MONTH) -> DataFrame:
+    """Sessions, pageviews, transactions and revenue per country, exact repeats removed."""
+    rows = V.shard_scan(_sessions(spark, data_dir), prefix)
+    return V.session_totals(rows.withColumn("country", rows["geoNetwork.country"]), "country")
+
+
 # Plain-SQL statements of the same results (views named after the tables),
 # with the default parameters written in.
 
@@ -172,3 +184,19 @@ FROM (SELECT DISTINCT fullVisitorId, deviceCategory FROM ({_DIMS})
       WHERE fullVisitorId IS NOT NULL AND deviceCategory IS NOT NULL)
 GROUP BY fullVisitorId HAVING count(*) >= 2
 """
+
+VISITORS_BY_CHANNEL_SQL = (
+    "SELECT channelGrouping, count(DISTINCT fullVisitorId) AS number_of_visitors FROM web_sessions "
+    "WHERE starts_with(date, '202407') GROUP BY channelGrouping ORDER BY number_of_visitors DESC")
+
+SESSION_TOTALS_BY_COUNTRY_SQL = """
+SELECT country, count(*) AS sessions, sum(pageviews) AS pageviews, sum(transactions) AS transactions,
+       sum(revenue) AS revenue
+FROM (SELECT fullVisitorId, visitId, visitStartTime, date,
+             any_value(geoNetwork.country) AS country, any_value(totals.pageviews) AS pageviews,
+             any_value(totals.transactions) AS transactions,
+             any_value(totals.totalTransactionRevenue) AS revenue
+      FROM web_sessions WHERE starts_with(date, '202407')
+      GROUP BY fullVisitorId, visitId, visitStartTime, date)
+GROUP BY country
+"""

@@ -22,6 +22,9 @@ CASES = [
     (visitors.daily_visitors, visitors.DAILY_VISITORS_SQL),
     (visitors.monthly_visitors, visitors.MONTHLY_VISITORS_SQL),
     (visitors.multi_device_visitors, visitors.MULTI_DEVICE_VISITORS_SQL),
+    (visitors.visitors_by_channel, visitors.VISITORS_BY_CHANNEL_SQL),
+    (visitors.session_totals_by_country, visitors.SESSION_TOTALS_BY_COUNTRY_SQL),
+    (spend.spend_rejects_daily, spend.SPEND_REJECTS_DAILY_SQL),
     (spend.spend_payload_decode, spend.SPEND_PAYLOAD_DECODE_SQL),
     (spend.spend_payload_rejects, spend.SPEND_PAYLOAD_REJECTS_SQL),
     (spend.spend_local_time_zoned, spend.SPEND_LOCAL_TIME_ZONED_SQL),
