@@ -29,6 +29,7 @@ EMBEDDED = V.EMBEDDING_FEATURES
 @dataclass
 class Encoding:
     stats: dict[str, tuple[float | None, float | None]]
+    n_rows: int = 0
 
     @property
     def dense_width(self) -> int:
@@ -66,5 +67,6 @@ class Encoding:
 
 def fit_encoding(train_rows: DataFrame) -> Encoding:
     """Fit the standardization on training rows (one aggregation; nine rows return)."""
-    stats = fit_standardization(train_rows, NUMERIC)
-    return Encoding({r["feature"]: (r["mean"], r["stddev"]) for r in stats.collect()})
+    rows = fit_standardization(train_rows, NUMERIC).collect()
+    return Encoding({r["feature"]: (r["mean"], r["stddev"]) for r in rows},
+                    n_rows=int(rows[0]["n"]) if rows else 0)

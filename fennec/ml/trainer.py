@@ -2,7 +2,7 @@
 
 Each round broadcasts the current weights (a few thousand numbers) with the task
 closure; every partition of the training rows runs ``round_steps`` Adam steps on
-its own shuffled mini-batches inside ``mapInPandas`` and returns its weights,
+its own shuffled mini-batches inside ``mapInArrow`` and returns its weights,
 Adam moments and row count. The driver receives one small vector per partition -
 never training rows - and averages them weighted by rows. Batch-normalization
 running statistics are averaged the same way.
@@ -19,7 +19,6 @@ import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,23 +49,34 @@ def layout_for(encoding: Encoding, settings: Settings) -> N.Layout:
                     settings.hidden_units)
 
 
+MAX_ROWS_PER_TASK = 1_000_000
+
 ROUND_SCHEMA = "n long, params array<double>, m array<double>, v array<double>, loss double"
 
 
+def _list_column(batch, name: str, width: int, dtype) -> np.ndarray:
+    """A fixed-width list column of an Arrow batch as a 2-D NumPy array (no Python per row)."""
+    col = batch.column(batch.schema.get_field_index(name))
+    values = col.flatten().to_numpy(zero_copy_only=False).astype(dtype)
+    return values.reshape(len(col), width)
+
+
 def _round_function(layout: N.Layout, flat: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int,
                     settings: Settings, round_index: int):
     frozen = layout.running_stats_mask()
+    dense_width, n_idx = layout.dense_width, len(layout.vocab_sizes)
 
     def run(batches):
+        import pyarrow as pa
         from pyspark import TaskContext
 
-        frames = [b for b in batches if len(b)]
-        if not frames:
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        dense = np.stack(pdf["dense"].to_numpy()).astype(np.float64)
-        idx = np.stack(pdf["idx"].to_numpy()).astype(np.int64)
-        y = pdf["label"].to_numpy().astype(np.float64)
+        dense = np.concatenate([_list_column(b, "dense", dense_width, np.float64) for b in parts])
+        idx = np.concatenate([_list_column(b, "idx", n_idx, np.int64) for b in parts])
+        y = np.concatenate([b.column(b.schema.get_field_index("label")).to_numpy(zero_copy_only=False)
+                            for b in parts]).astype(np.float64)
         n = len(y)
         pid = TaskContext.get().partitionId()
         rng = np.random.default_rng([settings.seed, round_index, pid])
@@ -83,8 +93,12 @@ def _round_function(layout: N.Layout, flat: np.ndarray, m: np.ndarray, v: np.nda
             N.adam_update(w, grad, mm, vv, t0 + step + 1, settings.learning_rate, frozen)
             N.update_running_stats(layout, w, stats)
             losses.append(loss)
-        yield pd.DataFrame({"n": [n], "params": [w.tolist()], "m": [mm.tolist()], "v": [vv.tolist()],
-                            "loss": [float(np.mean(losses))]})
+        yield pa.RecordBatch.from_pydict(
+            {"n": [n], "params": [w.tolist()], "m": [mm.tolist()], "v": [vv.tolist()],
+             "loss": [float(np.mean(losses))]},
+            schema=pa.schema([("n", pa.int64()), ("params", pa.list_(pa.float64())),
+                              ("m", pa.list_(pa.float64())), ("v", pa.list_(pa.float64())),
+                              ("loss", pa.float64())]))
     return run
 
 
@@ -117,11 +131,14 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     encoding = fit_encoding(usable)
     encoded = usable.select(encoding.dense().alias("dense"), encoding.indices().alias("idx"),
                             F.col("label_index").cast("double").alias("label"), "line_id")
-    n_rows = encoded.count()
+    n_rows = encoding.n_rows
     if n_rows == 0:
         raise ValueError("no training rows with a usable label")
+    # Enough rows per task for several batches, but at most MAX_ROWS_PER_TASK rows
+    # (about 256 MiB of encoded features) in one task, however large the data.
     max_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(max_parts, n_rows // (settings.batch_size * 4)))
+    parts = max(parts, math.ceil(n_rows / MAX_ROWS_PER_TASK))
     data = (encoded.repartition(parts, F.xxhash64(F.lit(settings.seed), "line_id"))
             .drop("line_id").checkpoint(eager=True))
 
@@ -138,7 +155,7 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
         m, v = np.zeros(layout.size), np.zeros(layout.size)
     for r in range(start, rounds):
         fn = _round_function(layout, flat, m, v, t, settings, r)
-        results = data.mapInPandas(fn, ROUND_SCHEMA).collect()
+        results = data.mapInArrow(fn, ROUND_SCHEMA).collect()
         weights = np.array([row["n"] for row in results], dtype=np.float64)
         weights /= weights.sum()
         flat = sum(wt * np.array(row["params"]) for wt, row in zip(weights, results))

@@ -2,8 +2,9 @@
 
 ``running_totals`` gives exact running sums over a total order of a large
 DataFrame. Rows are range-partitioned on the order (so each task holds one
-contiguous slice), the slice totals - one row per partition - give each slice
-its starting offset, and a window inside each slice finishes the sums. Nothing
+contiguous slice), the slice totals - one row per partition, summed up on the
+driver - give each slice its starting offset, and a window inside each slice
+finishes the sums. Nothing
 is ever gathered into one task; only the per-partition totals (bounded by the
 partition count) reach the driver. The range-partitioned rows are checkpointed
 so that partition membership stays fixed between the two passes.
@@ -35,12 +36,17 @@ def running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column],
              .repartitionByRange(n, *order)
              .withColumn("__p", F.spark_partition_id())
              .checkpoint(eager=True))
-    slice_totals = keyed.groupBy("__p").agg(*[F.sum(k).alias(k) for k in value_cols])
-    w_all = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a tiny single-task window over partition totals.
-    offsets = slice_totals.select("__p", *[F.coalesce(F.sum(k).over(w_all), F.lit(0)).alias(f"{k}__off")
-                                           for k in value_cols])
-    offsets = F.broadcast(offsets)
+    # One row per partition reaches the driver (bounded by the partition count).
+    totals = sorted(keyed.groupBy("__p").agg(*[F.sum(k).alias(k) for k in value_cols]).collect(),
+                    key=lambda r: r["__p"])
+    running = {k: 0 for k in value_cols}
+    offset_rows = []
+    for row in totals:
+        offset_rows.append((row["__p"], *[running[k] for k in value_cols]))
+        for k in value_cols:
+            running[k] += row[k] or 0
+    offset_schema = "__p int, " + ", ".join(f"{k}__off {_sql_type(keyed, k)}" for k in value_cols)
+    offsets = F.broadcast(spark.createDataFrame(offset_rows, offset_schema))
     w = Window.partitionBy("__p").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = keyed.join(offsets, "__p")
     for name in sums:
@@ -49,6 +55,10 @@ def running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column],
     return out.drop("__p", *value_cols, *[f"{k}__off" for k in value_cols])
 
 
+def _sql_type(df: DataFrame, column: str) -> str:
+    return "double" if df.schema[column].dataType.typeName() in ("double", "float", "decimal") else "bigint"
+
+
 def seeded_hash(seed: int, *cols: Column) -> Column:
     """A 64-bit hash of the columns under a seed: a reproducible pseudo-random key."""
     return F.xxhash64(F.lit(int(seed)), *cols)

@@ -49,8 +49,16 @@ def upsert_entities(spark: SparkSession, entities: DataFrame, store: str, stagin
     new = entities.select(*[F.col(f.name) for f in schema.fields])
     merged = new
     if files.exists(spark, store):
-        touched = new.select(*PARTITION_COLUMNS).distinct()
-        old = read_entities(spark, store, schema).join(touched, list(PARTITION_COLUMNS), "left_semi")
+        # The partitions a write touches are few (kinds x days of one run), so they
+        # come back as a list and prune the store scan statically.
+        touched = [tuple(r) for r in new.select(*PARTITION_COLUMNS).distinct().collect()]
+        if not touched:
+            return
+        cond = None
+        for kind, day in touched:
+            c = (F.col("kind") == F.lit(kind)) & (F.col("date") == F.lit(day))
+            cond = c if cond is None else cond | c
+        old = read_entities(spark, store, schema).where(cond)
         kept = old.join(new.select("entity_key"), "entity_key", "left_anti")
         merged = new.unionByName(kept.select(*new.columns))
     merged.write.mode("errorifexists").parquet(staging)
