@@ -7,7 +7,7 @@ would mean thousands of full scans, so the replay computes all attempts at once:
 
 1. Spend rows are reduced to partial sums per (event hour of day, location,
    publish hour). That table is bounded by 24 x locations x hours of history, not
-   by the message volume.
+   by the message volume; it is checkpointed and read twice.
 2. For each attempt, the sum over publish hours strictly before the attempt's own
    hour is a running total over that small table (window per hour of day and
    location, attempts interleaved as markers).
@@ -47,8 +47,10 @@ def replay_hourly_rollups(spend_with_publish: DataFrame, runs: DataFrame,
         F.hour("timestamp").alias("h"), "location", "spend", "publish_time",
         F.date_trunc("hour", "publish_time").alias("ph"))
 
+    # Small (hours of history x 24 x locations) and read twice: checkpoint it once.
     per_hour = rows.groupBy("h", "location", "ph").agg(
-        F.sum("spend").alias("s"), F.count("spend").alias("ns"), F.count(F.lit(1)).alias("n"))
+        F.sum("spend").alias("s"), F.count("spend").alias("ns"), F.count(F.lit(1)).alias("n")
+    ).checkpoint(eager=True)
 
     # Prefix over whole publish hours before each attempt's own hour.
     locations = per_hour.select("h", "location").distinct()

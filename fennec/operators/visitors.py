@@ -101,22 +101,23 @@ def visitor_dashboard(dims: DataFrame) -> DataFrame:
     """Total, per-country and per-device distinct visitors in one result.
 
     Rows carry ``level`` (total, country, device) so a null country or category
-    stays a group of its own, distinct from the total. The distinct
-    (country, device, visitor) triples are computed once; Spark reuses that
-    exchange for the three levels. The total is a global aggregate, so it is
-    present with 0 even when no rows pass the filters.
+    stays a group of its own, distinct from the total. One scan feeds all three
+    levels: each row is repeated once per level (in memory, before any exchange),
+    reduced map-side to distinct (level, key, visitor) and shuffled once. The
+    total row is present with 0 even when no rows pass the filters.
     """
-    triples = dims.select("country", "deviceCategory", VISITOR).distinct()
-    total = (distinct_visitors(triples)
-             .select(F.lit("total").alias("level"), F.lit(None).cast("string").alias("country"),
-                     F.lit(None).cast("string").alias("deviceCategory"), "number_of_visitors"))
-    by_country = (distinct_visitors(triples, "country")
-                  .select(F.lit("country").alias("level"), "country",
-                          F.lit(None).cast("string").alias("deviceCategory"), "number_of_visitors"))
-    by_device = (distinct_visitors(triples, "deviceCategory")
-                 .select(F.lit("device").alias("level"), F.lit(None).cast("string").alias("country"),
-                         "deviceCategory", "number_of_visitors"))
-    return total.unionByName(by_country).unionByName(by_device)
+    none = F.lit(None).cast("string")
+    levels = F.array(
+        F.struct(F.lit("total").alias("level"), none.alias("country"), none.alias("deviceCategory")),
+        F.struct(F.lit("country").alias("level"), F.col("country"), none.alias("deviceCategory")),
+        F.struct(F.lit("device").alias("level"), none.alias("country"), F.col("deviceCategory")))
+    expanded = dims.select(F.explode(levels).alias("g"), F.col(VISITOR)).select("g.*", VISITOR)
+    counts = distinct_visitors(expanded, "level", "country", "deviceCategory")
+    empty_total = dims.sparkSession.createDataFrame(
+        [("total", None, None, 0)], "level string, country string, deviceCategory string, number_of_visitors bigint")
+    return (counts.unionByName(empty_total)
+            .groupBy("level", "country", "deviceCategory")
+            .agg(F.max("number_of_visitors").alias("number_of_visitors")))
 
 
 def daily_visitors(sessions: DataFrame) -> DataFrame:
