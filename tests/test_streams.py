@@ -61,3 +61,34 @@ def test_echo_writes_nothing(spark, sf001, scratch):
     rows = plans.spend_stream_echo(spark, sf001, work=f"{scratch}/echo")
     assert rows.count() == read_table(spark, sf001, "spend_messages").count()
     assert sorted(os.listdir(f"{scratch}/echo")) == ["checkpoint"]
+
+
+def test_scoring_stream_survives_restart(spark, sf001, scratch):
+    from fennec.ml.model import PropensityModel
+    from fennec.ml.trainer import Settings
+    from fennec.operators import bank as B
+    from fennec.plans import propensity
+    from fennec.streaming.scoring import start_scoring
+
+    model = PropensityModel.load(spark, propensity.trained_model_path(spark, sf001, Settings(train_steps=100)))
+    src = f"{scratch}/instances"
+    os.makedirs(src)
+    inst = read_table(spark, sf001, "bank_instances")
+    for i, chunk in enumerate(inst.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        out = f"{scratch}/stage-{i}"
+        chunk.coalesce(1).write.parquet(out)
+        name = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        target = src if i == 0 else scratch
+        os.rename(f"{out}/{name}", f"{target}/bank_instances-{i:03d}.parquet")
+    for step in range(2):
+        start_scoring(read_stream_table(spark, src, "bank_instances", 1), model, f"{scratch}/scores",
+                      f"{scratch}/rejects", f"{scratch}/ck", available_now=True).awaitTermination()
+        if step == 0:
+            for i in (1, 2):
+                os.rename(f"{scratch}/bank_instances-{i:03d}.parquet", f"{src}/bank_instances-{i:03d}.parquet")
+    got = plans._read_batches(spark, f"{scratch}/scores",
+                              "instance_id bigint, received_at timestamp, predicted_class string, probability double")
+    want = model.score(B.decoded_instances(B.parse_instances(inst)), ["instance_id", "received_at"]).select(
+        "instance_id", "received_at", "predicted_class", "probability")
+    assert got.count() == want.count() == got.select("instance_id").distinct().count()
+    assert got.exceptAll(want).count() == 0
