@@ -115,6 +115,14 @@ def _load_latest_state(spark: SparkSession, state_dir: str) -> tuple[int, dict]
     return None
 
 
+def _same_run(saved: dict | None, settings: Settings) -> bool:
+    """A saved state continues this run when every setting but the step budget agrees."""
+    if saved is None:
+        return False
+    mine = asdict(settings)
+    return all(saved.get(k) == v for k, v in mine.items() if k != "train_steps")
+
+
 def encode_rows(rows: DataFrame, encoding: Encoding, keep: list[str]) -> DataFrame:
     return rows.select(*keep, encoding.dense().alias("dense"), encoding.indices().alias("idx"))
 
@@ -145,7 +153,7 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     layout = layout_for(encoding, settings)
     rounds = max(1, math.ceil(settings.train_steps / settings.round_steps))
     saved = _load_latest_state(spark, state_dir)
-    if saved is not None and saved[1].get("settings") == asdict(settings):
+    if saved is not None and _same_run(saved[1].get("settings"), settings):
         start = saved[0] + 1
         flat = np.array(saved[1]["params"])
         m, v, t = np.array(saved[1]["m"]), np.array(saved[1]["v"]), int(saved[1]["t"])

@@ -75,3 +75,12 @@ def test_tuning_trials_stay_in_range():
     for t in trials:
         assert 16 <= t["first_layer_size"] <= 32 and 1 <= t["num_layers"] <= 4
         assert 0.6 <= t["scale_factor"] <= 0.8 and 2 <= t["embedding_size"] <= 4
+
+
+def test_stopped_training_resumes_where_it_left_off(spark, sf001, scratch):
+    rows = bank.training_rows(spark, sf001)
+    short = Settings(train_steps=100, round_steps=50)
+    train(spark, rows, short, f"{scratch}/state")            # stops after two rounds
+    resumed = train(spark, rows, Settings(train_steps=200, round_steps=50), f"{scratch}/state")
+    fresh = train(spark, rows, Settings(train_steps=200, round_steps=50), f"{scratch}/fresh")
+    assert np.array_equal(resumed.params, fresh.params)
