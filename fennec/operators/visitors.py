@@ -112,12 +112,10 @@ def visitor_dashboard(dims: DataFrame) -> DataFrame:
         F.struct(F.lit("country").alias("level"), F.col("country"), none.alias("deviceCategory")),
         F.struct(F.lit("device").alias("level"), none.alias("country"), F.col("deviceCategory")))
     expanded = dims.select(F.explode(levels).alias("g"), F.col(VISITOR)).select("g.*", VISITOR)
-    counts = distinct_visitors(expanded, "level", "country", "deviceCategory")
-    empty_total = dims.sparkSession.createDataFrame(
-        [("total", None, None, 0)], "level string, country string, deviceCategory string, number_of_visitors bigint")
-    return (counts.unionByName(empty_total)
-            .groupBy("level", "country", "deviceCategory")
-            .agg(F.max("number_of_visitors").alias("number_of_visitors")))
+    # One row with no visitor keeps the total group present (count 0) on empty input.
+    anchor = dims.sparkSession.createDataFrame(
+        [("total", None, None, None)], "level string, country string, deviceCategory string, fullVisitorId string")
+    return distinct_visitors(expanded.unionByName(anchor), "level", "country", "deviceCategory")
 
 
 def daily_visitors(sessions: DataFrame) -> DataFrame:

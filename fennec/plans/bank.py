@@ -9,11 +9,11 @@ from fennec.functions import vocab as V
 from fennec.operators import bank as B
 from fennec.operators import ordering as O
 from fennec.operators.metrics import binary_metrics
-from fennec.sources.tables import read_table
+from fennec.sources.tables import read_table, spread_for_parsing
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
-    return B.parse_lines(read_table(spark, data_dir, "bank_lines"), header)
+    return B.parse_lines(spread_for_parsing(read_table(spark, data_dir, "bank_lines")), header)
 
 
 def decoded_lines(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
@@ -32,12 +32,12 @@ def bank_line_rejects(spark: SparkSession, data_dir: str, header: bool = False)
 
 def bank_json_instance_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid JSON scoring instances as the 19 typed features."""
-    return B.decoded_instances(B.parse_instances(read_table(spark, data_dir, "bank_instances")))
+    return B.decoded_instances(B.parse_instances(spread_for_parsing(read_table(spark, data_dir, "bank_instances"))))
 
 
 def bank_instance_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring instances that cannot be decoded, with the first reason each fails."""
-    return B.instance_rejects(B.parse_instances(read_table(spark, data_dir, "bank_instances")))
+    return B.instance_rejects(B.parse_instances(spread_for_parsing(read_table(spark, data_dir, "bank_instances"))))
 
 
 def bank_vocab_index(spark: SparkSession, data_dir: str) -> DataFrame:

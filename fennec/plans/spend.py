@@ -18,7 +18,7 @@ from fennec.operators import schedule as S
 from fennec.operators import spend as P
 from fennec.session import new_work_dir
 from fennec.sources import csv_export, entity_store
-from fennec.sources.tables import read_table
+from fennec.sources.tables import read_table, spread_for_parsing
 from fennec.sources.files import remove_own_folder
 from pyspark.sql import types as T
 
@@ -31,9 +31,10 @@ SPEND_TABLE_SCHEMA = T.StructType([
 ])
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     clock.require_utc(spark)
-    return P.parse_messages(read_table(spark, data_dir, "spend_messages"))
+    messages = read_table(spark, data_dir, "spend_messages")
+    return P.parse_messages(spread_for_parsing(messages) if spread else messages)
 
 
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +129,11 @@ def materialize_spend_table(spark: SparkSession, data_dir: str, path: str,
     """Decode the messages once into a Parquet spend table partitioned by UTC event date.
 
     Later jobs read the table instead of re-parsing JSON, and date filters prune
-    its partitions.
+    its partitions. Input splits are kept as they are: messages arrive roughly in
+    time order, so each task writes files for few dates, whereas dealing rows out
+    round-robin first would make every task write every date.
     """
-    rows = P.decoded(_parsed(spark, data_dir))
+    rows = P.decoded(_parsed(spark, data_dir, spread=False))
     cols = ["timestamp", "location", "spend"] + (["publish_time"] if with_publish_time else [])
     (rows.select(*cols, F.to_date("timestamp").alias("event_date"))
      .write.mode("errorifexists").partitionBy("event_date").parquet(path))

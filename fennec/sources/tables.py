@@ -104,3 +104,17 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir)
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores before CPU-heavy per-row parsing.
+
+    Large inputs already arrive in many splits and are left alone. A table stored
+    as a few large row groups yields fewer splits than cores, which would leave a
+    JSON or CSV parse on one task; those rows are dealt round-robin to
+    ``defaultParallelism`` partitions first (a shuffle of the raw text only).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
