@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
+from fennec.session import query
 from pyspark.sql import functions as F
 
 from fennec.functions import vocab as V
@@ -16,64 +18,77 @@ def _parsed_lines(spark: SparkSession, data_dir: str, header: bool = False) -> D
     return B.parse_lines(spread_for_parsing(read_table(spark, data_dir, "bank_lines")), header)
 
 
+@query
 def decoded_lines(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
     return B.decoded_lines(_parsed_lines(spark, data_dir, header))
 
 
+@query
 def bank_csv_decode(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
     """Valid CSV lines as 20 typed fields, empty fields defaulted."""
     return decoded_lines(spark, data_dir, header)
 
 
+@query
 def bank_line_rejects(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
     """Malformed CSV lines with the first reason each fails."""
     return B.line_rejects(_parsed_lines(spark, data_dir, header))
 
 
+@query
 def bank_json_instance_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid JSON scoring instances as the 19 typed features."""
     return B.decoded_instances(B.parse_instances(spread_for_parsing(read_table(spark, data_dir, "bank_instances"))))
 
 
+@query
 def bank_instance_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring instances that cannot be decoded, with the first reason each fails."""
     return B.instance_rejects(B.parse_instances(spread_for_parsing(read_table(spark, data_dir, "bank_instances"))))
 
 
+@query
 def bank_vocab_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary position of each text feature, -1 outside the vocabulary."""
     return B.vocab_indexes(decoded_lines(spark, data_dir))
 
 
+@query
 def bank_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label as 0 (no), 1 (yes) or -1 (anything else)."""
     rows = decoded_lines(spark, data_dir)
     return rows.select("line_id", "subscribed", V.label_index(F.col("subscribed")).alias("label_index"))
 
 
+@query
 def bank_indicator_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot vectors of the seven indicator features."""
     return B.indicators(decoded_lines(spark, data_dir))
 
 
+@query
 def age_bucketize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age bucket (0-7) and its one-hot vector."""
     return B.age_buckets(decoded_lines(spark, data_dir))
 
 
+@query
 def bank_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 61-wide feature vector and label index of each decoded row."""
     return B.feature_vectors(decoded_lines(spark, data_dir))
 
 
+@query
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.usable(decoded_lines(spark, data_dir), "train")
 
 
+@query
 def evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.usable(decoded_lines(spark, data_dir), "eval")
 
 
+@query
 def bank_standardize_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample standard deviation of the eight numeric features on training rows."""
     return B.fit_standardization(training_rows(spark, data_dir))
@@ -84,17 +99,20 @@ def fitted_stats(stats: DataFrame) -> dict[str, tuple[float | None, float | None
     return {r["feature"]: (r["mean"], r["stddev"]) for r in stats.collect()}
 
 
+@query
 def bank_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded row's numeric features standardized with training-row statistics."""
     stats = fitted_stats(bank_standardize_stats(spark, data_dir))
     return B.standardize(decoded_lines(spark, data_dir), stats)
 
 
+@query
 def train_eval_split(spark: SparkSession, data_dir: str, eval_share: float = 0.2) -> DataFrame:
     """train or eval for every decoded row, a fixed function of its line_id."""
     return O.assign_split(decoded_lines(spark, data_dir), eval_share)
 
 
+@query
 def bank_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded rows per split and label text, with the label's index."""
     rows = decoded_lines(spark, data_dir)
@@ -102,22 +120,26 @@ def bank_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("split", "subscribed", V.label_index(F.col("subscribed")).alias("label_index"), "n_rows"))
 
 
+@query
 def training_shuffle(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A seeded random order of the training rows."""
     return O.shuffle_positions(training_rows(spark, data_dir), seed)
 
 
+@query
 def training_epoch_batches(spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = 128,
                            seed: int = 42) -> DataFrame:
     """Training rows repeated per epoch and cut into mini-batches."""
     return O.epoch_batches(training_rows(spark, data_dir), epochs, batch_size, seed)
 
 
+@query
 def eval_row_cap(spark: SparkSession, data_dir: str, steps: int = 100, batch_size: int = 128) -> DataFrame:
     """At most steps x batch_size evaluation rows, smallest line_id first."""
     return O.first_rows(evaluation_rows(spark, data_dir), steps, batch_size)
 
 
+@query
 def classifier_metrics_fixed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the fixed score 1 / (1 + exp(euribor3m)) on evaluation rows."""
     rows = evaluation_rows(spark, data_dir)

@@ -20,7 +20,7 @@ from fennec.ml.trainer import Settings, train
 from fennec.operators import bank as B
 from fennec.operators.metrics import binary_metrics
 from fennec.plans import bank as bank_plans
-from fennec.session import new_work_dir
+from fennec.session import new_work_dir, query
 from fennec.sources import files
 from fennec.sources.tables import read_stream_table, read_table
 from fennec.streaming.scoring import start_scoring
@@ -36,6 +36,7 @@ def _settings(**overrides) -> Settings:
     return replace(Settings(), **{k: v for k, v in overrides.items() if v is not None})
 
 
+@query
 def trained_model_path(spark: SparkSession, data_dir: str, settings: Settings) -> str:
     """Train (once per application, data folder and settings) and save; return the model path."""
     key = (spark.sparkContext.applicationId, data_dir, tuple(sorted(asdict(settings).items())))
@@ -59,6 +60,7 @@ def _evaluate(model: PropensityModel, eval_rows: DataFrame) -> DataFrame:
                                         F.col("label_index").alias("label")))
 
 
+@query
 def propensity_train(spark: SparkSession, data_dir: str, first_layer_size: int = 24, num_layers: int = 3,
                      scale_factor: float = 0.7, embedding_size: int = 4, batch_size: int = 128,
                      train_steps: int | None = None, seed: int = 42) -> DataFrame:
@@ -71,6 +73,7 @@ def propensity_train(spark: SparkSession, data_dir: str, first_layer_size: int =
         "line_id", "probability", "predicted_label")
 
 
+@query
 def propensity_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, ROC AUC and precision-recall AUC of the trained model on held-out rows."""
     model = _model(spark, data_dir, Settings())
@@ -78,6 +81,7 @@ def propensity_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
         "accuracy", "auc", "auc_precision_recall", "n_rows")
 
 
+@query
 def propensity_model_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save the model with its encoding, load it back, and score evaluation rows with both."""
     model = _model(spark, data_dir, Settings())
@@ -90,6 +94,7 @@ def propensity_model_export(spark: SparkSession, data_dir: str, root: str | None
     return before.join(after, "line_id")
 
 
+@query
 def propensity_score_csv(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every decoded CSV line of either split; the label field is ignored."""
     model = PropensityModel.load(spark, model_path or trained_model_path(spark, data_dir, Settings()))
@@ -97,6 +102,7 @@ def propensity_score_csv(spark: SparkSession, data_dir: str, model_path: str | N
     return model.score(rows, ["line_id"]).select("line_id", "predicted_class", "probability")
 
 
+@query
 def propensity_score_json(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every valid JSON scoring instance; invalid ones are quarantined elsewhere."""
     model = PropensityModel.load(spark, model_path or trained_model_path(spark, data_dir, Settings()))
@@ -104,6 +110,7 @@ def propensity_score_json(spark: SparkSession, data_dir: str, model_path: str |
     return model.score(rows, ["instance_id"]).select("instance_id", "predicted_class", "probability")
 
 
+@query
 def propensity_score_stream(spark: SparkSession, data_dir: str, model_path: str | None = None,
                             work: str | None = None) -> DataFrame:
     """Score scoring instances as a stream with the saved model; return the scores table."""
@@ -119,6 +126,7 @@ def propensity_score_stream(spark: SparkSession, data_dir: str, model_path: str
     return spark.read.schema(ddl + f", {BATCH_COLUMN} bigint").parquet(f"{work}/scores").drop(BATCH_COLUMN)
 
 
+@query
 def propensity_train_and_evaluate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole task: train, evaluate every held-out row once and export the final model."""
     settings = Settings()
@@ -155,6 +163,7 @@ def sample_trials(n_trials: int = 4, seed: int = 42) -> list[dict]:
     return trials
 
 
+@query
 def propensity_tuning(spark: SparkSession, data_dir: str, metric: str = "auc", seed: int = 42,
                       n_trials: int = 4) -> DataFrame:
     """Four sequential trials over the search ranges; one row per trial, the best flagged."""
@@ -177,6 +186,7 @@ def propensity_tuning(spark: SparkSession, data_dir: str, metric: str = "auc", s
                                       "is_best boolean")
 
 
+@query
 def bank_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned job, education and month vectors of every decoded row."""
     model = _model(spark, data_dir, Settings())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fennec.functions import clock
 from fennec.operators import schedule as S
 from fennec.operators import spend as P
-from fennec.session import new_work_dir
+from fennec.session import new_work_dir, query
 from fennec.sources import csv_export, entity_store
 from fennec.sources.tables import read_table, spread_for_parsing
 from fennec.sources.files import remove_own_folder
@@ -41,63 +41,75 @@ def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.spend_table(P.decoded(_parsed(spark, data_dir)))
 
 
+@query
 def spend_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages decoded into typed rows, wall time read at +02:00."""
     return P.decoded(_parsed(spark, data_dir))
 
 
+@query
 def spend_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that cannot be decoded, with the first reason each fails."""
     return P.rejects(_parsed(spark, data_dir))
 
 
+@query
 def spend_rejects_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages per publish date and reason, to watch payload quality."""
     return P.rejects_daily(P.rejects(_parsed(spark, data_dir)))
 
 
+@query
 def spend_local_time_zoned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid payload's wall time read at +02:00 and in the Helsinki zone."""
     return P.local_time_zoned(_parsed(spark, data_dir))
 
 
+@query
 def spend_at_hour_of_day(spark: SparkSession, data_dir: str, h: int = 12) -> DataFrame:
     """Spend rows whose UTC hour of day is ``h``, on any date."""
     return P.at_hour_of_day(_spend(spark, data_dir), h)
 
 
+@query
 def hourly_spend_rollup(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per-location totals for the run's hour of day over all dates, stamped with the run."""
     return P.hourly_rollup(_spend(spark, data_dir), as_of)
 
 
+@query
 def hourly_spend_rollup_same_day(spark: SparkSession, data_dir: str,
                                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per-location totals for the run's own UTC date and hour."""
     return P.hourly_rollup(_spend(spark, data_dir), as_of, same_day=True)
 
 
+@query
 def hourly_spend_backfill(spark: SparkSession, data_dir: str, start: str | None = None,
                           end: str | None = None) -> DataFrame:
     """Totals for every UTC date, hour and location with rows in [start, end)."""
     return P.hourly_totals(P.in_time_range(_spend(spark, data_dir), start, end))
 
 
+@query
 def spend_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and message counts per UTC hour of day and location."""
     return P.hour_profile(_spend(spark, data_dir))
 
 
+@query
 def daily_spend_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and message counts per UTC date and location."""
     return P.daily_by_location(_spend(spark, data_dir))
 
 
+@query
 def late_spend_messages(spark: SparkSession, data_dir: str, threshold: int = 600) -> DataFrame:
     """Messages published more than ``threshold`` seconds after their true Helsinki time."""
     return P.late_messages(_parsed(spark, data_dir), threshold)
 
 
+@query
 def spend_replay_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Spend rows rendered back into JSON messages and written where a stream can read them."""
     target = target or new_work_dir(spark, "spend_replay_messages")
@@ -105,6 +117,7 @@ def spend_replay_messages(spark: SparkSession, data_dir: str, target: str | None
     return spark.read.schema("source_message_id string, data string").parquet(target)
 
 
+@query
 def spend_csv_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the whole spend table as CSV with a header, then read the export back."""
     location = location or new_work_dir(spark, "spend_csv_export")
@@ -112,6 +125,7 @@ def spend_csv_export(spark: SparkSession, data_dir: str, location: str | None =
     return csv_export.read_csv_export(spark, location, SPEND_TABLE_SCHEMA)
 
 
+@query
 def hourly_spend_entities(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                           store: str | None = None) -> DataFrame:
     """Run the hourly rollup at ``as_of`` and save it as keyed entities; read them back."""
@@ -124,6 +138,7 @@ def hourly_spend_entities(spark: SparkSession, data_dir: str, as_of: str = DEFAU
                    & (F.col("hour") == F.lit(run.hour))))
 
 
+@query
 def materialize_spend_table(spark: SparkSession, data_dir: str, path: str,
                             with_publish_time: bool = False) -> DataFrame:
     """Decode the messages once into a Parquet spend table partitioned by UTC event date.
@@ -168,6 +183,7 @@ DEFAULT_UPSERT_WINDOWS = (
 )
 
 
+@query
 def hourly_spend_upsert(spark: SparkSession, data_dir: str,
                         windows: Sequence[tuple[str, str]] = DEFAULT_UPSERT_WINDOWS,
                         store: str | None = None) -> DataFrame:
@@ -180,6 +196,7 @@ def hourly_spend_upsert(spark: SparkSession, data_dir: str,
     return entity_store.read_entities(spark, store)
 
 
+@query
 def scheduled_hourly_transfer(spark: SparkSession, data_dir: str, store: str | None = None,
                               export_location: str | None = None) -> DataFrame:
     """Replay the hourly schedule: each successful rollup attempt's rows from the data it saw.

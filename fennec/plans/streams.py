@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fennec.functions import clock
-from fennec.session import new_work_dir
+from fennec.session import new_work_dir, query
 from fennec.sources import files
 from fennec.sources.tables import read_stream_table, read_table
 from fennec.streaming import spend as S
@@ -29,6 +29,7 @@ def _read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl + f", {BATCH_COLUMN} bigint").parquet(path).drop(BATCH_COLUMN)
 
 
+@query
 def spend_stream_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream the messages into the spend table (and rejects); return the spend table."""
     clock.require_utc(spark)
@@ -39,6 +40,7 @@ def spend_stream_ingest(spark: SparkSession, data_dir: str, work: str | None = N
     return _read_batches(spark, f"{work}/spend", SPEND_TABLE)
 
 
+@query
 def spend_ingest_deduplicated(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream the messages into a table keeping each message id once; return it."""
     clock.require_utc(spark)
@@ -50,6 +52,7 @@ def spend_ingest_deduplicated(spark: SparkSession, data_dir: str, work: str | No
     return _read_batches(spark, f"{work}/spend", DEDUP_TABLE)
 
 
+@query
 def spend_stream_hourly_totals(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running hourly totals per location from the stream; return the current totals."""
     clock.require_utc(spark)
@@ -62,6 +65,7 @@ def spend_stream_hourly_totals(spark: SparkSession, data_dir: str, work: str | N
     return S.read_hourly_totals(spark, f"{work}/updates")
 
 
+@query
 def spend_stream_echo(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Print raw payloads as they arrive; returns the delivered rows the echo consumed.
 

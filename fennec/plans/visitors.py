@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fennec.operators import visitors as V
-from fennec.session import new_work_dir
+from fennec.session import new_work_dir, query
 from fennec.sources.shards import copy_shards, read_shards
 from fennec.sources.tables import WEB_SESSIONS, read_table
 
@@ -18,11 +18,13 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_sessions")
 
 
+@query
 def session_shard_scan(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_MONTH) -> DataFrame:
     """Every shard whose day starts with ``prefix``, all columns unchanged."""
     return V.shard_scan(_sessions(spark, data_dir), prefix)
 
 
+@query
 def session_shard_copy(spark: SparkSession, data_dir: str, lo: str = "20240701",
                        hi: str = "20240731", target: str | None = None) -> DataFrame:
     """Copy shard days [lo, hi] into a separate dataset and read the copy back."""
@@ -31,17 +33,20 @@ def session_shard_copy(spark: SparkSession, data_dir: str, lo: str = "20240701",
     return read_shards(spark, target, WEB_SESSIONS)
 
 
+@query
 def session_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor id, shard day, device category and country of every stored row."""
     return V.session_dimensions(_sessions(spark, data_dir))
 
 
+@query
 def sessions_in_date_range(spark: SparkSession, data_dir: str, lo: str = "20240710",
                            hi: str = "20240720") -> DataFrame:
     """Session dimension rows whose shard day lies in [lo, hi]."""
     return V.session_dimensions(V.shard_range(_sessions(spark, data_dir), lo, hi))
 
 
+@query
 def sessions_dimension_filter(spark: SparkSession, data_dir: str,
                               countries: Sequence[str] = ("Finland", "Curaçao", "(not set)"),
                               devices: Sequence[str] = ("mobile", "tablet")) -> DataFrame:
@@ -50,27 +55,32 @@ def sessions_dimension_filter(spark: SparkSession, data_dir: str,
                               list(countries), list(devices))
 
 
+@query
 def visitor_day_dimensions(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_MONTH) -> DataFrame:
     """Distinct (visitor, day, device category, country) combinations in the shards."""
     return V.session_dimensions(V.shard_scan(_sessions(spark, data_dir), prefix)).distinct()
 
 
+@query
 def visitors_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors over every shard."""
     return V.distinct_visitors(_sessions(spark, data_dir))
 
 
+@query
 def visitors_approx_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Estimated distinct visitors in one month of shards."""
     return V.approx_distinct_visitors(V.shard_scan(_sessions(spark, data_dir), month))
 
 
+@query
 def visitors_by_country(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_MONTH) -> DataFrame:
     """Distinct visitors per country, largest first."""
     dims = V.session_dimensions(V.shard_scan(_sessions(spark, data_dir), prefix))
     return V.largest_first(V.distinct_visitors(dims, "country"), "number_of_visitors", "country")
 
 
+@query
 def visitors_by_device(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_MONTH) -> DataFrame:
     """Distinct visitors per device category, largest first."""
     dims = V.session_dimensions(V.shard_scan(_sessions(spark, data_dir), prefix))
@@ -78,18 +88,21 @@ def visitors_by_device(spark: SparkSession, data_dir: str, prefix: str = DEFAULT
                            "deviceCategory")
 
 
+@query
 def visitors_by_country_device(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_MONTH) -> DataFrame:
     """Distinct visitors per (country, device category) pair."""
     dims = V.session_dimensions(V.shard_scan(_sessions(spark, data_dir), prefix))
     return V.distinct_visitors(dims, "country", "deviceCategory")
 
 
+@query
 def visitors_by_country_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per country over every shard."""
     dims = V.session_dimensions(_sessions(spark, data_dir))
     return V.approx_distinct_visitors(dims, "country")
 
 
+@query
 def visitor_dashboard(spark: SparkSession, data_dir: str, lo: str = "20240701", hi: str = "20240731",
                       countries: Sequence[str] = (), devices: Sequence[str] = ()) -> DataFrame:
     """Dashboard figures: total, per-country and per-device visitors under the filters."""
@@ -98,27 +111,32 @@ def visitor_dashboard(spark: SparkSession, data_dir: str, lo: str = "20240701",
     return V.visitor_dashboard(dims)
 
 
+@query
 def daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors and stored rows for each shard day."""
     return V.daily_visitors(_sessions(spark, data_dir))
 
 
+@query
 def monthly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors for each month of shards."""
     return V.monthly_visitors(_sessions(spark, data_dir))
 
 
+@query
 def multi_device_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors seen with more than one device category."""
     return V.multi_device_visitors(V.session_dimensions(_sessions(spark, data_dir)))
 
 
+@query
 def visitors_by_channel(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_MONTH) -> DataFrame:
     """Distinct visitors per channel grouping over the shards, largest first."""
     rows = V.shard_scan(_sessions(spark, data_dir), prefix).select("channelGrouping", V.VISITOR)
     return V.largest_first(V.distinct_visitors(rows, "channelGrouping"), "number_of_visitors", "channelGrouping")
 
 
+@query
 def session_totals_by_country(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_MONTH) -> DataFrame:
     """Sessions, pageviews, transactions and revenue per country, exact repeats removed."""
     rows = V.shard_scan(_sessions(spark, data_dir), prefix)

@@ -88,3 +88,27 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("fennec", os.path.relpath(full, package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def prepare(spark: SparkSession) -> None:
+    """Settings every query entry point relies on.
+
+    Queries define dates and hours in UTC, so the session clock is set to UTC. In
+    local mode the package is also shipped to the Python workers; on a cluster it
+    is installed on the executors (or passed with ``--py-files``).
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.sparkContext.master.startswith("local"):
+        ship_package(spark)
+
+
+def query(fn):
+    """Mark a query entry point ``fn(spark, data_dir, **params)``: prepares the session first."""
+    import functools
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs):
+        prepare(spark)
+        return fn(spark, data_dir, *args, **kwargs)
+    return run
