@@ -7,9 +7,11 @@ Adam moments and row count. The driver receives one small vector per partition -
 never training rows - and averages them weighted by rows. Batch-normalization
 running statistics are averaged the same way.
 
-The encoded training rows are checkpointed once, so rounds reread them without
-recomputing the decode, and the state after every round is saved under the
-state folder; a stopped training resumes from the last saved round.
+The encoded training rows are written once to the state folder as a table
+partitioned into slices of about two rounds' worth of rows; each round reads only
+its own slice (partition pruning), so a round's work does not grow with the data.
+The state after every round is saved beside it, and a stopped training resumes
+from the last saved round without encoding the rows again.
 """
 
 from __future__ import annotations
@@ -77,6 +79,11 @@ def _round_function(layout: N.Layout, flat: np.ndarray, m: np.ndarray, v: np.nda
         idx = np.concatenate([_list_column(b, "idx", n_idx, np.int64) for b in parts])
         y = np.concatenate([b.column(b.schema.get_field_index("label")).to_numpy(zero_copy_only=False)
                             for b in parts]).astype(np.float64)
+        keys = np.concatenate([b.column(b.schema.get_field_index("key")).to_numpy(zero_copy_only=False)
+                               for b in parts])
+        # Arrival order after a shuffle varies; a fixed order makes rounds repeatable.
+        first = np.argsort(keys, kind="stable")
+        dense, idx, y = dense[first], idx[first], y[first]
         n = len(y)
         pid = TaskContext.get().partitionId()
         rng = np.random.default_rng([settings.seed, round_index, pid])
@@ -147,8 +154,19 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     max_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(max_parts, n_rows // (settings.batch_size * 4)))
     parts = max(parts, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    data = (encoded.repartition(parts, F.xxhash64(F.lit(settings.seed), "line_id"))
-            .drop("line_id").checkpoint(eager=True))
+    # A round uses round_steps batches per task; slices hold about two rounds' worth,
+    # so each round reads one slice of the encoded table instead of all of it.
+    rows_per_round = parts * settings.round_steps * settings.batch_size * 2
+    n_slices = max(1, n_rows // rows_per_round)
+    data_path = f"{state_dir}/encoded"
+    if not files.exists(spark, f"{data_path}/_SUCCESS"):
+        h = F.xxhash64(F.lit(settings.seed), "line_id")
+        (encoded.select("dense", "idx", "label", h.alias("key"),
+                        F.pmod(F.xxhash64(h), F.lit(parts)).cast("int").alias("sub"),
+                        F.pmod(h, F.lit(n_slices)).cast("int").alias("slice"))
+         .repartition(n_slices * parts, "slice", "sub")
+         .write.mode("overwrite").partitionBy("slice").parquet(data_path))
+    table = spark.read.parquet(data_path)
 
     layout = layout_for(encoding, settings)
     rounds = max(1, math.ceil(settings.train_steps / settings.round_steps))
@@ -163,6 +181,9 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
         m, v = np.zeros(layout.size), np.zeros(layout.size)
     for r in range(start, rounds):
         fn = _round_function(layout, flat, m, v, t, settings, r)
+        # Rows go to tasks by their stored sub-partition, so the assignment does not
+        # depend on how the slice's files are split.
+        data = table.where(F.col("slice") == F.lit(r % n_slices)).drop("slice").repartition(parts, "sub")
         results = data.mapInArrow(fn, ROUND_SCHEMA).collect()
         weights = np.array([row["n"] for row in results], dtype=np.float64)
         weights /= weights.sum()

@@ -79,8 +79,11 @@ def test_tuning_trials_stay_in_range():
 
 def test_stopped_training_resumes_where_it_left_off(spark, sf001, scratch):
     rows = bank.training_rows(spark, sf001)
-    short = Settings(train_steps=100, round_steps=50)
-    train(spark, rows, short, f"{scratch}/state")            # stops after two rounds
-    resumed = train(spark, rows, Settings(train_steps=200, round_steps=50), f"{scratch}/state")
-    fresh = train(spark, rows, Settings(train_steps=200, round_steps=50), f"{scratch}/fresh")
+    # Small batches and rounds so the encoded rows span several slices.
+    short = Settings(train_steps=12, round_steps=4, batch_size=8)
+    train(spark, rows, short, f"{scratch}/state")            # stops after three rounds
+    longer = Settings(train_steps=24, round_steps=4, batch_size=8)
+    resumed = train(spark, rows, longer, f"{scratch}/state")
+    fresh = train(spark, rows, longer, f"{scratch}/fresh")
+    assert len([d for d in __import__("os").listdir(f"{scratch}/fresh/encoded") if d.startswith("slice=")]) > 1
     assert np.array_equal(resumed.params, fresh.params)
