@@ -107,14 +107,16 @@ def at_hour_of_day(spend: DataFrame, h: int) -> DataFrame:
     return spend.where(F.hour("timestamp") == F.lit(h))
 
 
-def hourly_rollup(spend: DataFrame, as_of: str | dt.datetime, same_day: bool = False) -> DataFrame:
+def hourly_rollup(spend: DataFrame, as_of: str | dt.datetime | None = None,
+                  same_day: bool = False) -> DataFrame:
     """Total spend per location for the UTC hour of ``as_of``, stamped with its date and hour.
 
     By default the hour is matched on any date (the run sums that hour of day over
     all history); ``same_day`` restricts rows to the run's own date and hour.
-    ``as_of`` only picks the hour and the stamp; it is not a bound on event time.
+    ``as_of`` only picks the hour and the stamp; it is not a bound on event time;
+    without it the run's clock is now.
     """
-    run = clock.to_utc(as_of)
+    run = run_clock(as_of)
     hour_start = run.replace(minute=0, second=0, microsecond=0)
     if same_day:
         rows = spend.where((F.col("timestamp") >= clock.instant_literal(hour_start))
@@ -126,6 +128,32 @@ def hourly_rollup(spend: DataFrame, as_of: str | dt.datetime, same_day: bool = F
         "location", "total_spend")
 
 
+# The hourly rollup as a SQL statement: the run's date and hour come in as
+# parameters, the spend table as a bound DataFrame.
+HOURLY_ROLLUP_STATEMENT = """
+SELECT :run_date AS date, CAST(:run_hour AS BIGINT) AS hour, location, SUM(spend) AS total_spend
+FROM {spend}
+WHERE hour(timestamp) = :run_hour
+GROUP BY location
+"""
+
+
+def hourly_rollup_sql(spend: DataFrame, as_of: str | dt.datetime | None = None) -> DataFrame:
+    """The hourly rollup run from its SQL statement (same rows as ``hourly_rollup``)."""
+    from fennec.sources.sql_source import query_source
+
+    run = run_clock(as_of)
+    return query_source(spend.sparkSession, HOURLY_ROLLUP_STATEMENT,
+                        {"run_date": run.date(), "run_hour": run.hour}, spend=spend)
+
+
+def run_clock(as_of: str | dt.datetime | None = None) -> dt.datetime:
+    """The run's instant in UTC: ``as_of`` when given, otherwise now."""
+    if as_of is None:
+        return dt.datetime.now(dt.timezone.utc)
+    return clock.to_utc(as_of)
+
+
 def in_time_range(spend: DataFrame, start: str | dt.datetime | None = None,
                   end: str | dt.datetime | None = None) -> DataFrame:
     """Spend rows with start <= timestamp < end; a missing bound is open."""

@@ -128,9 +128,12 @@ def spend_csv_export(spark: SparkSession, data_dir: str, location: str | None =
 @query
 def hourly_spend_entities(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                           store: str | None = None) -> DataFrame:
-    """Run the hourly rollup at ``as_of`` and save it as keyed entities; read them back."""
+    """Run the hourly rollup at ``as_of`` and save it as keyed entities; read them back.
+
+    The rollup runs from its SQL statement, whose result feeds the entity writer.
+    """
     store = store or new_work_dir(spark, "hourly_spend_entities")
-    entities = P.as_entities(P.hourly_rollup(_spend(spark, data_dir), as_of))
+    entities = P.as_entities(P.hourly_rollup_sql(_spend(spark, data_dir), as_of))
     entity_store.upsert_entities(spark, entities, store, new_work_dir(spark, "entity_staging"))
     run = clock.to_utc(as_of)
     return (entity_store.read_entities(spark, store)

@@ -127,3 +127,15 @@ def test_upsert_windows_in_any_order_equal_backfill(spark, sf001, scratch):
     assert got_rows == sorted(want.select(cols).collect(), key=str)
     again = plans.hourly_spend_upsert(spark, sf001, windows[:1], store=store)
     assert sorted(again.select(cols).collect(), key=str) == got_rows
+
+
+def test_rollup_from_sql_statement_matches(spark, sf001):
+    spend_rows = plans._spend(spark, sf001)
+    for as_of in ("2025-01-15 12:30:00", "2024-11-02 00:05:00"):
+        a = sorted(P.hourly_rollup(spend_rows, as_of).collect(), key=str)
+        b = sorted(P.hourly_rollup_sql(spend_rows, as_of).collect(), key=str)
+        assert a == b
+    before = dt.datetime.now(dt.timezone.utc)
+    stamped = {(r["date"], r["hour"]) for r in P.hourly_rollup(spend_rows).collect()}
+    after = dt.datetime.now(dt.timezone.utc)
+    assert stamped and stamped <= {(before.date(), before.hour), (after.date(), after.hour)}
