@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fennec.functions import clock
 from fennec.operators import schedule as S
@@ -19,8 +20,6 @@ from fennec.operators import spend as P
 from fennec.session import new_work_dir, query
 from fennec.sources import csv_export, entity_store
 from fennec.sources.tables import read_table, spread_for_parsing
-from fennec.sources.files import remove_own_folder
-from pyspark.sql import types as T
 
 DEFAULT_AS_OF = "2025-01-15 12:30:00"
 
@@ -219,16 +218,15 @@ def scheduled_hourly_transfer(spark: SparkSession, data_dir: str, store: str | N
 
     latest = (result.join(runs.select("run_id", "started_at"), "run_id")
               .withColumn("_k", P.entity_key(F.lit(P.ENTITY_KIND), F.col("date"), F.col("hour"), F.col("location"))))
-    from pyspark.sql import Window
     w = Window.partitionBy("_k").orderBy(F.col("started_at").desc(), F.col("run_id").desc())
     final = latest.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     entity_store.upsert_entities(spark, P.as_entities(final.select("date", "hour", "location", "total_spend")),
                                  store, f"{work}/staging")
 
-    last_export = (S.successful_attempts(runs, S.EXPORT_TASK)
-                   .agg(F.max("started_at").alias("cut")))
-    visible = spend.join(F.broadcast(last_export), F.col("publish_time") <= F.col("cut"))
-    csv_export.export_csv(visible.select("timestamp", "location", "spend"), export_location)
+    cut = S.successful_attempts(runs, S.EXPORT_TASK).agg(F.max("started_at")).first()[0]
+    if cut is not None:
+        visible = spend.where(F.col("publish_time") <= clock.instant_literal(cut))
+        csv_export.export_csv(visible.select("timestamp", "location", "spend"), export_location)
     return result
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from fennec.operators import spend as P
 from fennec.sources.tables import read_stream_table, read_table
 from fennec.streaming import spend as S
