@@ -28,11 +28,17 @@ ENTITY_KIND = "Hourly spend"
 REJECT_REASONS = ("malformed_json", "not_object", "bad_timestamp", "bad_spend", "bad_location")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, zone: str | None = None) -> DataFrame:
     """Add the decoded fields and ``reason`` (null for valid messages) to every message.
 
+    The payload's wall time is read at the producer's fixed +02:00 offset, or in
+    the named ``zone`` when one is given (a wall time that does not exist there
+    fails as bad_timestamp only if it is not a calendar time at all).
     Output: message_id, publish_time, data, reason, local_time, timestamp, location, spend.
     """
+    def read_time(text: Column) -> Column:
+        return clock.wall_time_at_offset(text) if zone is None else clock.wall_time_in_zone(text, zone)
+
     parsed = messages.select("message_id", "publish_time", "data",
                              J.parse(F.col("data")).alias("_v"))
     typed = parsed.select(
@@ -57,7 +63,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "message_id", "publish_time", "data",
         reason.alias("reason"),
         F.when(valid, F.col("_ts_text")).alias("local_time"),
-        F.when(valid, clock.wall_time_at_offset(F.col("_ts_text"))).alias("timestamp"),
+        F.when(valid, read_time(F.col("_ts_text"))).alias("timestamp"),
         F.when(valid, J.get(F.col("_v"), "$.location", "string")).alias("location"),
         F.when(valid, J.get(F.col("_v"), "$.spend", "bigint")).alias("spend"),
     )

@@ -30,10 +30,10 @@ SPEND_TABLE_SCHEMA = T.StructType([
 ])
 
 
-def _parsed(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def _parsed(spark: SparkSession, data_dir: str, spread: bool = True, zone: str | None = None) -> DataFrame:
     clock.require_utc(spark)
     messages = read_table(spark, data_dir, "spend_messages")
-    return P.parse_messages(spread_for_parsing(messages) if spread else messages)
+    return P.parse_messages(spread_for_parsing(messages) if spread else messages, zone)
 
 
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +41,19 @@ def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def spend_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid messages decoded into typed rows, wall time read at +02:00."""
-    return P.decoded(_parsed(spark, data_dir))
+def spend_payload_decode(spark: SparkSession, data_dir: str, zone: str | None = None,
+                         strict: bool = False) -> DataFrame:
+    """Valid messages decoded into typed rows, wall time read at +02:00 (or in ``zone``).
+
+    With ``strict`` the job fails on the first invalid message instead of setting
+    it aside (checked with one pass that stops at the first reject).
+    """
+    parsed = _parsed(spark, data_dir, zone=zone)
+    if strict:
+        bad = P.rejects(parsed).limit(1).collect()
+        if bad:
+            raise ValueError(f"invalid spend message {bad[0]['message_id']}: {bad[0]['reason']}")
+    return P.decoded(parsed)
 
 
 @query

@@ -139,3 +139,27 @@ def test_rollup_from_sql_statement_matches(spark, sf001):
     stamped = {(r["date"], r["hour"]) for r in P.hourly_rollup(spend_rows).collect()}
     after = dt.datetime.now(dt.timezone.utc)
     assert stamped and stamped <= {(before.date(), before.hour), (after.date(), after.hour)}
+
+
+def test_zone_reading_and_strict_mode(spark, sf001):
+    import pytest
+
+    parsed = P.parse_messages(messages(spark), zone="Europe/Helsinki")
+    rows = {r["message_id"]: r["timestamp"] for r in P.decoded(parsed).collect()}
+    assert rows["m1"] == dt.datetime(2025, 1, 15, 10, 30)          # winter: same as +02:00
+    summer = spark.createDataFrame([("s1", T0, '{"timestamp": "2024-07-01 12:00:00"}')], SPEND_MESSAGES)
+    got = P.decoded(P.parse_messages(summer, zone="Europe/Helsinki")).first()["timestamp"]
+    assert got == dt.datetime(2024, 7, 1, 9, 0)
+    with pytest.raises(ValueError):
+        plans.spend_payload_decode(spark, sf001, strict=True)
+
+
+def test_replayed_messages_feed_a_stream(spark, sf001, scratch):
+    out = f"{scratch}/replay"
+    replayed = plans.spend_replay_messages(spark, sf001, target=out)
+    stream = spark.readStream.schema("source_message_id string, data string").parquet(out)
+    seen = []
+    query = (stream.writeStream.option("checkpointLocation", f"{scratch}/ck")
+             .foreachBatch(lambda b, _: seen.append(b.count())).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(seen) == replayed.count()
