@@ -49,13 +49,24 @@ def start_ingest(messages: DataFrame, table: str, rejects_table: str, checkpoint
 
 
 def start_dedup_ingest(messages: DataFrame, table: str, rejects_table: str, checkpoint: str,
-                       available_now: bool = False, name: str | None = None) -> StreamingQuery:
+                       available_now: bool = False, name: str | None = None,
+                       horizon: str | None = None) -> StreamingQuery:
     """Stream messages into a table keyed by message id, dropping redeliveries.
 
     Copies sharing a message id are whole redeliveries, so the first one seen is
     kept; resends carry a new id and are kept as separate messages.
+
+    By default every id seen is remembered, however late a copy arrives: the state
+    grows with the number of messages (use the RocksDB state store for large
+    streams). With ``horizon`` (for example "3 days") ids are remembered only that
+    long after their publish time, which bounds the state; a copy arriving later
+    than the horizon would be kept again.
     """
-    unique = messages.dropDuplicates(["message_id"])
+    if horizon is None:
+        unique = messages.dropDuplicates(["message_id"])
+    else:
+        unique = (messages.withWatermark("publish_time", horizon)
+                  .dropDuplicatesWithinWatermark(["message_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = P.parse_messages(batch).persist()

@@ -90,3 +90,14 @@ def test_scoring_stream_survives_restart(spark, sf001, scratch):
         "instance_id", "received_at", "predicted_class", "probability")
     assert got.count() == want.count() == got.select("instance_id").distinct().count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_dedup_with_horizon_keeps_each_id_once_within_it(spark, sf001, scratch):
+    src = f"{scratch}/source"
+    os.makedirs(src)
+    msgs = _stage(spark, sf001, src, 2)
+    S.start_dedup_ingest(read_stream_table(spark, src, "spend_messages", 1), f"{scratch}/dedup",
+                         f"{scratch}/rej", f"{scratch}/ck", available_now=True, horizon="7 days").awaitTermination()
+    got = plans._read_batches(spark, f"{scratch}/dedup", plans.DEDUP_TABLE)
+    assert got.count() == got.select("message_id").distinct().count()
+    assert got.count() == P.decoded(P.parse_messages(msgs)).select("message_id").distinct().count()
