@@ -8,6 +8,7 @@ from fennec.functions import vocab as V
 from fennec.operators import bank as B
 from fennec.sources.tables import BANK_INSTANCES, BANK_LINES
 
+# A made-up marketing record, not a real customer.
 GOOD = "38,admin.,married,basic.4y,no,yes,no,telephone,apr,thu,-0.2,0.21,-0.36,nonexistent,-0.68,-0.62,-0.33,-1.08,0.05,no"
 
 

@@ -14,7 +14,7 @@ from fennec.sources.tables import SPEND_MESSAGES
 
 T0 = dt.datetime(2025, 1, 15, 10, 0, 0)
 
-# Made-up payloads covering each decode outcome.
+# Made-up point-of-sale payloads covering each decode outcome.
 PAYLOADS = [
     ("m1", '{"timestamp": "2025-01-15 12:30:00", "location": "Helsinki", "spend": 5}', None),
     ("m2", ' {"spend":7,"location":"Jyv\\u00e4skyl\\u00e4","timestamp":"2025-01-15 12:10:00","note":"x"} ', None),

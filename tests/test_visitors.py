@@ -8,6 +8,7 @@ from fennec.operators import visitors as V
 from fennec.plans import visitors as plans
 from fennec.sources.tables import WEB_SESSIONS
 
+# Made-up sessions; the visitor ids belong to nobody.
 ROWS = [
     # fullVisitorId, date, deviceCategory (None = null device record), country
     ("0001", "20240701", "desktop", "Finland"),
