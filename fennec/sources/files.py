@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Length in bytes of a file (0 when it does not exist)."""
+    jpath, fs = _fs(spark, path)
+    return int(fs.getFileStatus(jpath).getLen()) if fs.exists(jpath) else 0
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     jpath, fs = _fs(spark, path)

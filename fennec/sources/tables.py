@@ -106,15 +106,22 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(data_dir)
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
+def spread_for_parsing(df: DataFrame, bytes_per_task: int = 256 << 10) -> DataFrame:
     """Spread a scan over the cluster's cores before CPU-heavy per-row parsing.
 
     Large inputs already arrive in many splits and are left alone. A table stored
     as a few large row groups yields fewer splits than cores, which would leave a
-    JSON or CSV parse on one task; those rows are dealt round-robin to
-    ``defaultParallelism`` partitions first (a shuffle of the raw text only).
+    JSON or CSV parse on a handful of tasks; those rows are dealt round-robin to
+    about one task per ``bytes_per_task`` of stored data (at most
+    ``defaultParallelism``) first - a shuffle of the raw text only.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    spark = df.sparkSession
+    splits = df.rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    if splits >= cores:
+        return df
+    from fennec.sources import files
+
+    stored = sum(files.size(spark, path) for path in df.inputFiles())
+    target = min(cores, max(splits, -(-stored // bytes_per_task)))
+    return df.repartition(target) if target > splits else df
