@@ -1,10 +1,11 @@
 """A keyed entity store on Parquet.
 
 Entities are rows ``kind, entity_key, <properties>`` stored partitioned by kind and
-date. Every write is an upsert by ``entity_key``: within the (kind, date) partitions
-a write touches, a key written again takes the new values, a new key is inserted
-and every other entity stays as it was; partitions the write does not touch are
-never rewritten. Rerunning an hourly job therefore replaces its own entities
+month of their date: the store is bounded by time and keys (not by event volume),
+so month partitions keep files from becoming tiny. Every write is an upsert by
+``entity_key``: within the (kind, month) partitions a write touches, a key written
+again takes the new values, a new key is inserted and every other entity stays as
+it was; partitions the write does not touch are never rewritten. Rerunning an hourly job therefore replaces its own entities
 instead of duplicating them.
 
 The merged partitions are staged in a folder of their own first - the store is
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from fennec.sources import files
 
-PARTITION_COLUMNS = ("kind", "date")
+PARTITION_COLUMNS = ("kind", "month")
 
 HOURLY_SPEND_ENTITY = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -32,12 +33,24 @@ HOURLY_SPEND_ENTITY = T.StructType([
 ])
 
 
+def _month():
+    return F.date_format(F.col("date"), "yyyy-MM")
+
+
+def _with_month(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("month", T.StringType())])
+
+
+def _read_partitioned(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(_with_month(schema)).parquet(store)
+
+
 def read_entities(spark: SparkSession, store: str,
                   schema: T.StructType = HOURLY_SPEND_ENTITY) -> DataFrame:
     """Read every entity in the store, columns in declared order."""
     if not files.exists(spark, store):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(store).select(*[F.col(f.name) for f in schema.fields])
+    return _read_partitioned(spark, store, schema).select(*[F.col(f.name) for f in schema.fields])
 
 
 def upsert_entities(spark: SparkSession, entities: DataFrame, store: str, staging: str,
@@ -46,23 +59,23 @@ def upsert_entities(spark: SparkSession, entities: DataFrame, store: str, stagin
 
     ``staging`` must be a new folder; it is removed after the swap.
     """
-    new = entities.select(*[F.col(f.name) for f in schema.fields])
+    new = entities.select(*[F.col(f.name) for f in schema.fields], _month().alias("month"))
     merged = new
     if files.exists(spark, store):
-        # The partitions a write touches are few (kinds x days of one run), so they
-        # come back as a list and prune the store scan statically.
+        # The partitions a write touches are few (kinds x months of one run), so
+        # they come back as a list and prune the store scan statically.
         touched = [tuple(r) for r in new.select(*PARTITION_COLUMNS).distinct().collect()]
         if not touched:
             return
         cond = None
-        for kind, day in touched:
-            c = (F.col("kind") == F.lit(kind)) & (F.col("date") == F.lit(day))
+        for kind, month in touched:
+            c = (F.col("kind") == F.lit(kind)) & (F.col("month") == F.lit(month))
             cond = c if cond is None else cond | c
-        old = read_entities(spark, store, schema).where(cond)
+        old = _read_partitioned(spark, store, schema).where(cond)
         kept = old.join(new.select("entity_key"), "entity_key", "left_anti")
         merged = new.unionByName(kept.select(*new.columns))
     merged.write.mode("errorifexists").parquet(staging)
-    (spark.read.schema(schema).parquet(staging)
+    (spark.read.schema(_with_month(schema)).parquet(staging)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS)
