@@ -285,7 +285,8 @@ def _instance_cte() -> str:
         else f"CAST(body ->> '$.{n}' AS DOUBLE) AS {n}" if n in V.DOUBLE_FEATURES
         else f"body ->> '$.{n}' AS \"{n}\"" for n in V.FEATURE_COLUMNS)
     return f"""
-WITH raw AS (SELECT instance_id, received_at, body, json_valid(body) AS j FROM bank_instances
+WITH raw AS (SELECT instance_id, timezone('UTC', received_at) AS received_at, body, json_valid(body) AS j
+  FROM bank_instances
 ), typed AS (
   SELECT *, CASE WHEN j THEN json_type(body) END AS t,
     {types}

@@ -244,7 +244,8 @@ def scheduled_hourly_transfer(spark: SparkSession, data_dir: str, store: str | N
 
 SPEND_DECODE_CTE = r"""
 WITH raw AS (
-  SELECT message_id, publish_time, data, json_valid(data) AS j FROM spend_messages
+  SELECT message_id, timezone('UTC', publish_time) AS publish_time, data, json_valid(data) AS j
+  FROM spend_messages
 ), typed AS (
   SELECT *,
     CASE WHEN j THEN json_type(data) END AS t,
@@ -321,7 +322,7 @@ FROM spend GROUP BY 1, 2"""
 LATE_SPEND_MESSAGES_SQL = SPEND_DECODE_CTE + f"""
 SELECT DISTINCT message_id, publish_time, event_time, lag_seconds FROM (
   SELECT message_id, publish_time, {_ZONED} AS event_time,
-         CAST(floor((epoch_us(CAST(publish_time AS TIMESTAMP)) - epoch_us({_ZONED})) / 1000000) AS BIGINT)
+         CAST(floor((epoch_us(publish_time) - epoch_us({_ZONED})) / 1000000) AS BIGINT)
            AS lag_seconds
   FROM decoded)
 WHERE lag_seconds > 600"""
@@ -341,12 +342,12 @@ FROM ({HOURLY_SPEND_BACKFILL_SQL})"""
 
 SCHEDULED_HOURLY_TRANSFER_SQL = SPEND_DECODE_CTE + """
 , runs AS (
-  SELECT run_id, CAST(started_at AS TIMESTAMP) AS started_at FROM schedule_runs
+  SELECT run_id, timezone('UTC', started_at) AS started_at FROM schedule_runs
   WHERE task_id = 'rollup_to_entities' AND state = 'success')
 SELECT r.run_id, CAST(r.started_at AS DATE) AS date, CAST(hour(r.started_at) AS BIGINT) AS hour,
        d.location, CAST(sum(d.spend) AS BIGINT) AS total_spend
 FROM runs r JOIN decoded d
-  ON hour(d.timestamp) = hour(r.started_at) AND CAST(d.publish_time AS TIMESTAMP) <= r.started_at
+  ON hour(d.timestamp) = hour(r.started_at) AND d.publish_time <= r.started_at
 GROUP BY 1, 2, 3, 4"""
 
 SPEND_STREAM_INGEST_SQL = SPEND_CSV_EXPORT_SQL
@@ -356,7 +357,7 @@ SELECT DISTINCT message_id, timestamp, location, spend FROM decoded"""
 
 SPEND_STREAM_HOURLY_TOTALS_SQL = HOURLY_SPEND_BACKFILL_SQL
 
-SPEND_STREAM_ECHO_SQL = "SELECT message_id, publish_time, data FROM spend_messages"
+SPEND_STREAM_ECHO_SQL = "SELECT message_id, timezone('UTC', publish_time) AS publish_time, data FROM spend_messages"
 
 SPEND_REJECTS_DAILY_SQL = SPEND_DECODE_CTE + """
 SELECT CAST(publish_time AS DATE) AS publish_date, reason, count(*) AS n_messages

@@ -151,9 +151,13 @@ _DIMS = ("SELECT fullVisitorId, date, device.deviceCategory AS deviceCategory, "
 
 SESSION_DIMENSIONS_SQL = _DIMS
 
-SESSION_SHARD_SCAN_SQL = "SELECT * FROM web_sessions WHERE starts_with(date, '202407')"
+_SESSION_COLUMNS = ("fullVisitorId, visitId, visitNumber, timezone('UTC', visitStartTime) AS visitStartTime, "
+                    "date, device, geoNetwork, totals, trafficSource, channelGrouping")
 
-SESSION_SHARD_COPY_SQL = "SELECT * FROM web_sessions WHERE date BETWEEN '20240701' AND '20240731'"
+SESSION_SHARD_SCAN_SQL = f"SELECT {_SESSION_COLUMNS} FROM web_sessions WHERE starts_with(date, '202407')"
+
+SESSION_SHARD_COPY_SQL = (f"SELECT {_SESSION_COLUMNS} FROM web_sessions "
+                          "WHERE date BETWEEN '20240701' AND '20240731'")
 
 SESSIONS_IN_DATE_RANGE_SQL = f"SELECT * FROM ({_DIMS}) WHERE date BETWEEN '20240710' AND '20240720'"
 
