@@ -40,6 +40,7 @@ class Settings:
     round_steps: int = 50
     learning_rate: float = 0.001
     seed: int = 42
+    num_epochs: float | None = None
 
     @property
     def hidden_units(self) -> list[int]:
@@ -138,7 +139,11 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
           log=None):
     """Fit the encoding and the network on ``train_rows`` (label_index 0 or 1 only).
 
-    Returns the trained ``PropensityModel``. Rows with any other label are refused.
+    Training runs ``train_steps`` mini-batch steps per task (or stops earlier after
+    ``num_epochs`` passes over the rows, when set), so the rows visited are
+    tasks x steps x batch size; raise ``train_steps`` to visit more of a large
+    table. Returns the trained ``PropensityModel``. Rows with any other label are
+    refused.
     """
     from fennec.ml.model import PropensityModel
 
@@ -169,7 +174,12 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     table = spark.read.parquet(data_path)
 
     layout = layout_for(encoding, settings)
+    # Stop at the step limit, or earlier at the epoch limit when one is set: every
+    # round consumes parts x round_steps x batch_size rows.
     rounds = max(1, math.ceil(settings.train_steps / settings.round_steps))
+    if settings.num_epochs is not None:
+        per_round = parts * settings.round_steps * settings.batch_size
+        rounds = max(1, min(rounds, math.ceil(settings.num_epochs * n_rows / per_round)))
     saved = _load_latest_state(spark, state_dir)
     if saved is not None and _same_run(saved[1].get("settings"), settings):
         start = saved[0] + 1
