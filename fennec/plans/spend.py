@@ -143,7 +143,7 @@ def hourly_spend_entities(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     """
     store = store or new_work_dir(spark, "hourly_spend_entities")
     entities = P.as_entities(P.hourly_rollup_sql(_spend(spark, data_dir), as_of))
-    entity_store.upsert_entities(spark, entities, store, new_work_dir(spark, "entity_staging"))
+    entity_store.upsert_entities(spark, entities, store)
     run = clock.to_utc(as_of)
     return (entity_store.read_entities(spark, store)
             .where((F.col("kind") == P.ENTITY_KIND) & (F.col("date") == F.lit(run.date()))
@@ -168,7 +168,7 @@ def materialize_spend_table(spark: SparkSession, data_dir: str, path: str,
 
 
 def upsert_hourly_window(spark: SparkSession, spend: DataFrame, store: str,
-                         start: str | dt.datetime, end: str | dt.datetime, staging: str) -> None:
+                         start: str | dt.datetime, end: str | dt.datetime) -> None:
     """Merge the hourly totals of event-time window [start, end) into the keyed table.
 
     The window is widened to whole hours, so each hour's total is complete.
@@ -182,7 +182,7 @@ def upsert_hourly_window(spark: SparkSession, spend: DataFrame, store: str,
     if "event_date" in spend.columns:
         rows = rows.where((F.col("event_date") >= F.lit(lo.date())) & (F.col("event_date") <= F.lit(hi.date())))
     totals = P.hourly_totals(P.in_time_range(rows, lo, hi))
-    entity_store.upsert_entities(spark, P.as_entities(totals), store, staging)
+    entity_store.upsert_entities(spark, P.as_entities(totals), store)
 
 
 DEFAULT_UPSERT_WINDOWS = (
@@ -203,8 +203,8 @@ def hourly_spend_upsert(spark: SparkSession, data_dir: str,
     work = new_work_dir(spark, "hourly_spend_upsert")
     store = store or f"{work}/store"
     spend = materialize_spend_table(spark, data_dir, f"{work}/spend_table")
-    for i, (start, end) in enumerate(windows):
-        upsert_hourly_window(spark, spend, store, start, end, f"{work}/staging-{i}")
+    for start, end in windows:
+        upsert_hourly_window(spark, spend, store, start, end)
     return entity_store.read_entities(spark, store)
 
 
@@ -231,7 +231,7 @@ def scheduled_hourly_transfer(spark: SparkSession, data_dir: str, store: str | N
     w = Window.partitionBy("_k").orderBy(F.col("started_at").desc(), F.col("run_id").desc())
     final = latest.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     entity_store.upsert_entities(spark, P.as_entities(final.select("date", "hour", "location", "total_spend")),
-                                 store, f"{work}/staging")
+                                 store)
 
     cut = S.successful_attempts(runs, S.EXPORT_TASK).agg(F.max("started_at")).first()[0]
     if cut is not None:

@@ -15,6 +15,8 @@ by dynamic partition overwrite.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,23 +47,29 @@ def _read_partitioned(spark: SparkSession, store: str, schema: T.StructType) ->
     return spark.read.schema(_with_month(schema)).parquet(store)
 
 
+def _has_partitions(spark: SparkSession, store: str) -> bool:
+    return any(not name.startswith(("_", ".")) for name in files.list_dirs(spark, store))
+
+
 def read_entities(spark: SparkSession, store: str,
                   schema: T.StructType = HOURLY_SPEND_ENTITY) -> DataFrame:
     """Read every entity in the store, columns in declared order."""
-    if not files.exists(spark, store):
+    if not _has_partitions(spark, store):
         return spark.createDataFrame([], schema)
     return _read_partitioned(spark, store, schema).select(*[F.col(f.name) for f in schema.fields])
 
 
-def upsert_entities(spark: SparkSession, entities: DataFrame, store: str, staging: str,
+def upsert_entities(spark: SparkSession, entities: DataFrame, store: str,
                     schema: T.StructType = HOURLY_SPEND_ENTITY) -> None:
     """Upsert ``entities`` into the store by ``entity_key`` (see the module notes).
 
-    ``staging`` must be a new folder; it is removed after the swap.
+    The merged partitions are staged in a hidden folder this call creates inside
+    the store (readers skip names starting with '_'), and removed after the swap.
     """
+    staging = f"{store.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     new = entities.select(*[F.col(f.name) for f in schema.fields], _month().alias("month"))
     merged = new
-    if files.exists(spark, store):
+    if _has_partitions(spark, store):
         # The partitions a write touches are few (kinds x months of one run), so
         # they come back as a list and prune the store scan statically.
         touched = [tuple(r) for r in new.select(*PARTITION_COLUMNS).distinct().collect()]
