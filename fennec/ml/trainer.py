@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -112,14 +113,25 @@ def _round_function(layout: N.Layout, flat: np.ndarray, m: np.ndarray, v: np.nda
 
 def _save_state(spark: SparkSession, state_dir: str, round_index: int, doc: dict) -> None:
     path = f"{state_dir}/round={round_index:06d}"
-    spark.createDataFrame([(json.dumps(doc),)], "state string").coalesce(1).write.mode("overwrite").text(path)
+    if files.exists(spark, path):
+        # Left half-written by a stopped run (a complete one would have been resumed).
+        path = f"{path}-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(json.dumps(doc),)], "state string").coalesce(1).write.mode(
+        "errorifexists").text(path)
+
+
+def _complete_encoded(spark: SparkSession, state_dir: str) -> str | None:
+    for name in files.list_dirs(spark, state_dir):
+        if name.startswith("encoded-") and files.exists(spark, f"{state_dir}/{name}/_SUCCESS"):
+            return f"{state_dir}/{name}"
+    return None
 
 
 def _load_latest_state(spark: SparkSession, state_dir: str) -> tuple[int, dict] | None:
     for name in reversed(files.list_dirs(spark, state_dir)):
         if name.startswith("round=") and files.exists(spark, f"{state_dir}/{name}/_SUCCESS"):
             text = spark.read.text(f"{state_dir}/{name}").first()[0]
-            return int(name.split("=")[1]), json.loads(text)
+            return int(name.split("=")[1].split("-")[0]), json.loads(text)
     return None
 
 
@@ -163,14 +175,17 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     # so each round reads one slice of the encoded table instead of all of it.
     rows_per_round = parts * settings.round_steps * settings.batch_size * 2
     n_slices = max(1, n_rows // rows_per_round)
-    data_path = f"{state_dir}/encoded"
-    if not files.exists(spark, f"{data_path}/_SUCCESS"):
+    data_path = _complete_encoded(spark, state_dir)
+    if data_path is None:
+        # A new folder each time: a folder left half-written by a stopped run is
+        # never overwritten, only ignored.
+        data_path = f"{state_dir}/encoded-{uuid.uuid4().hex[:12]}"
         h = F.xxhash64(F.lit(settings.seed), "line_id")
         (encoded.select("dense", "idx", "label", h.alias("key"),
                         F.pmod(F.xxhash64(h), F.lit(parts)).cast("int").alias("sub"),
                         F.pmod(h, F.lit(n_slices)).cast("int").alias("slice"))
          .repartition(n_slices * parts, "slice", "sub")
-         .write.mode("overwrite").partitionBy("slice").parquet(data_path))
+         .write.mode("errorifexists").partitionBy("slice").parquet(data_path))
     table = spark.read.parquet(data_path)
 
     layout = layout_for(encoding, settings)
@@ -181,7 +196,10 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
         per_round = parts * settings.round_steps * settings.batch_size
         rounds = max(1, min(rounds, math.ceil(settings.num_epochs * n_rows / per_round)))
     saved = _load_latest_state(spark, state_dir)
-    if saved is not None and _same_run(saved[1].get("settings"), settings):
+    if saved is not None and not _same_run(saved[1].get("settings"), settings):
+        raise ValueError(f"{state_dir} holds the state of a training run with other settings; "
+                         "use a new state folder")
+    if saved is not None:
         start = saved[0] + 1
         flat = np.array(saved[1]["params"])
         m, v, t = np.array(saved[1]["m"]), np.array(saved[1]["v"]), int(saved[1]["t"])

@@ -85,7 +85,10 @@ def test_stopped_training_resumes_where_it_left_off(spark, sf001, scratch):
     longer = Settings(train_steps=24, round_steps=4, batch_size=8)
     resumed = train(spark, rows, longer, f"{scratch}/state")
     fresh = train(spark, rows, longer, f"{scratch}/fresh")
-    assert len([d for d in __import__("os").listdir(f"{scratch}/fresh/encoded") if d.startswith("slice=")]) > 1
+    import os
+    encoded = [d for d in os.listdir(f"{scratch}/fresh") if d.startswith("encoded-")]
+    assert len(encoded) == 1
+    assert len([d for d in os.listdir(f"{scratch}/fresh/{encoded[0]}") if d.startswith("slice=")]) > 1
     assert np.array_equal(resumed.params, fresh.params)
 
 
@@ -96,3 +99,12 @@ def test_epoch_limit_stops_early(spark, sf001, scratch):
     n = rows.count()
     parts = min(8, n // (8 * 4))            # eight shuffle partitions in the test session
     assert len(saved) == max(1, -(-int(0.1 * n * 1000) // (parts * 4 * 8 * 1000)))
+
+
+def test_state_folder_of_another_run_is_refused(spark, sf001, scratch):
+    import pytest
+
+    rows = bank.training_rows(spark, sf001)
+    train(spark, rows, Settings(train_steps=4, round_steps=4, batch_size=8), f"{scratch}/s")
+    with pytest.raises(ValueError):
+        train(spark, rows, Settings(train_steps=4, round_steps=4, batch_size=8, seed=7), f"{scratch}/s")
