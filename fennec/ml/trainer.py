@@ -112,12 +112,8 @@ def _round_function(layout: N.Layout, flat: np.ndarray, m: np.ndarray, v: np.nda
 
 
 def _save_state(spark: SparkSession, state_dir: str, round_index: int, doc: dict) -> None:
-    path = f"{state_dir}/round={round_index:06d}"
-    if files.exists(spark, path):
-        # Left half-written by a stopped run (a complete one would have been resumed).
-        path = f"{path}-{uuid.uuid4().hex[:8]}"
-    spark.createDataFrame([(json.dumps(doc),)], "state string").coalesce(1).write.mode(
-        "errorifexists").text(path)
+    """Save one round's state as a small file that appears complete or not at all."""
+    files.write_small_file(spark, f"{state_dir}/round={round_index:06d}.json", json.dumps(doc))
 
 
 def _complete_encoded(spark: SparkSession, state_dir: str) -> str | None:
@@ -128,11 +124,11 @@ def _complete_encoded(spark: SparkSession, state_dir: str) -> str | None:
 
 
 def _load_latest_state(spark: SparkSession, state_dir: str) -> tuple[int, dict] | None:
-    for name in reversed(files.list_dirs(spark, state_dir)):
-        if name.startswith("round=") and files.exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            text = spark.read.text(f"{state_dir}/{name}").first()[0]
-            return int(name.split("=")[1].split("-")[0]), json.loads(text)
-    return None
+    rounds = [n for n in files.list_names(spark, state_dir) if n.startswith("round=") and n.endswith(".json")]
+    if not rounds:
+        return None
+    name = rounds[-1]
+    return int(name[len("round="):-len(".json")]), json.loads(files.read_small_file(spark, f"{state_dir}/{name}"))
 
 
 def _same_run(saved: dict | None, settings: Settings) -> bool:

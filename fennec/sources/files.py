@@ -35,3 +35,45 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jpath, fs = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of all entries (files and folders) in ``path``, sorted; empty when missing."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file so that it appears complete or not at all.
+
+    The text goes to a temporary name beside ``path`` first and is renamed into
+    place; readers never see a partial file. Meant for a few megabytes at most
+    (training state, manifests), not for data.
+    """
+    import uuid
+
+    jvm = spark.sparkContext._jvm
+    final, fs = _fs(spark, path)
+    if fs.exists(final):
+        raise FileExistsError(path)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:8]}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not move {tmp} to {path}")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by ``write_small_file``."""
+    jvm = spark.sparkContext._jvm
+    jpath, fs = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+    finally:
+        stream.close()

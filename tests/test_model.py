@@ -95,7 +95,7 @@ def test_stopped_training_resumes_where_it_left_off(spark, sf001, scratch):
 def test_epoch_limit_stops_early(spark, sf001, scratch):
     rows = bank.training_rows(spark, sf001)
     train(spark, rows, Settings(train_steps=1000, round_steps=4, batch_size=8, num_epochs=0.1), f"{scratch}/e")
-    saved = [d for d in __import__("os").listdir(f"{scratch}/e") if d.startswith("round=")]
+    saved = [d for d in __import__("os").listdir(f"{scratch}/e") if d.startswith("round=") and d.endswith(".json")]
     n = rows.count()
     parts = min(8, n // (8 * 4))            # eight shuffle partitions in the test session
     assert len(saved) == max(1, -(-int(0.1 * n * 1000) // (parts * 4 * 8 * 1000)))
