@@ -19,6 +19,9 @@ from fennec.functions import vocab as V
 from fennec.ml import network as N
 from fennec.ml.encoding import EMBEDDED, Encoding
 from fennec.ml.trainer import Settings, layout_for
+from fennec.sources import files
+
+MODEL_FILE = "model.json"
 
 
 class PropensityModel:
@@ -77,12 +80,15 @@ class PropensityModel:
                    np.array(doc["params"]))
 
     def save(self, spark: SparkSession, root: str, name: str, version: str) -> str:
-        """Save model, encoding and settings under ``root/name/version``; returns the path."""
+        """Save model, encoding and settings under ``root/name/version``; returns the path.
+
+        One JSON document (a few tens of kilobytes), written so that it appears
+        complete or not at all; an existing version is never replaced.
+        """
         path = f"{root.rstrip('/')}/{name}/{version}"
-        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.mode(
-            "errorifexists").text(path)
+        files.write_small_file(spark, f"{path}/{MODEL_FILE}", self.to_json())
         return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PropensityModel":
-        return cls.from_json(spark.read.text(path).first()[0])
+        return cls.from_json(files.read_small_file(spark, f"{path.rstrip('/')}/{MODEL_FILE}"))
