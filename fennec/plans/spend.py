@@ -156,14 +156,20 @@ def materialize_spend_table(spark: SparkSession, data_dir: str, path: str,
     """Decode the messages once into a Parquet spend table partitioned by UTC event date.
 
     Later jobs read the table instead of re-parsing JSON, and date filters prune
-    its partitions. Input splits are kept as they are: messages arrive roughly in
-    time order, so each task writes files for few dates, whereas dealing rows out
-    round-robin first would make every task write every date.
+    its partitions. Large inputs keep their splits: messages arrive roughly in
+    time order, so each task writes files for few dates. A small input dealt out
+    to more tasks for parsing is gathered back by a range of (date, time) first,
+    so tasks still write few files each and a busy date can span several tasks.
     """
-    rows = P.decoded(_parsed(spark, data_dir, spread=False))
+    clock.require_utc(spark)
+    messages = read_table(spark, data_dir, "spend_messages")
+    spread = spread_for_parsing(messages)
+    rows = P.decoded(P.parse_messages(spread))
     cols = ["timestamp", "location", "spend"] + (["publish_time"] if with_publish_time else [])
-    (rows.select(*cols, F.to_date("timestamp").alias("event_date"))
-     .write.mode("errorifexists").partitionBy("event_date").parquet(path))
+    rows = rows.select(*cols, F.to_date("timestamp").alias("event_date"))
+    if spread is not messages:
+        rows = rows.repartitionByRange(spread.rdd.getNumPartitions(), "event_date", "timestamp")
+    rows.write.mode("errorifexists").partitionBy("event_date").parquet(path)
     return spark.read.parquet(path)
 
 
