@@ -32,8 +32,9 @@ def parse_messages(messages: DataFrame, zone: str | None = None) -> DataFrame:
     """Add the decoded fields and ``reason`` (null for valid messages) to every message.
 
     The payload's wall time is read at the producer's fixed +02:00 offset, or in
-    the named ``zone`` when one is given (a wall time that does not exist there
-    fails as bad_timestamp only if it is not a calendar time at all).
+    the named ``zone`` when one is given. Validity does not depend on the zone: a
+    wall time inside a skipped spring hour is moved forward by the gap, and one in
+    a repeated autumn hour takes the earlier instant.
     Output: message_id, publish_time, data, reason, local_time, timestamp, location, spend.
     """
     def read_time(text: Column) -> Column:
