@@ -68,9 +68,10 @@ def visitors_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def visitors_approx_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Estimated distinct visitors in one month of shards."""
-    return V.approx_distinct_visitors(V.shard_scan(_sessions(spark, data_dir), month))
+def visitors_approx_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
+                          rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct visitors in one month of shards (relative standard error ``rsd``)."""
+    return V.approx_distinct_visitors(V.shard_scan(_sessions(spark, data_dir), month), rsd=rsd)
 
 
 @query
@@ -96,10 +97,10 @@ def visitors_by_country_device(spark: SparkSession, data_dir: str, prefix: str =
 
 
 @query
-def visitors_by_country_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct visitors per country over every shard."""
+def visitors_by_country_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct visitors per country over every shard (relative standard error ``rsd``)."""
     dims = V.session_dimensions(_sessions(spark, data_dir))
-    return V.approx_distinct_visitors(dims, "country")
+    return V.approx_distinct_visitors(dims, "country", rsd=rsd)
 
 
 @query
