@@ -94,3 +94,25 @@ def test_instance_reasons(spark):
         "wrong_type", None, None]
     valid = {r["instance_id"]: r for r in B.decoded_instances(B.parse_instances(df)).collect()}
     assert valid[9]["month"] == "June" and valid[0]["emp_var_rate"] == -1.0 and valid[0]["age"] == 61
+
+
+def test_tokenizer_round_trips_standard_csv(spark):
+    import csv
+    import io
+    import random
+
+    from fennec.functions.csv_fields import split_fields
+
+    rng = random.Random(11)
+    alphabet = ['a', 'b', ',', '"', ' ', 'ä', '.', '-', '1']
+    rows = []
+    for _ in range(500):
+        # Made-up field values; empty fields and fields of only quotes included.
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(rng.randint(1, 6))]
+        out = io.StringIO()
+        csv.writer(out, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+        rows.append((out.getvalue(), fields))
+    df = spark.createDataFrame([(line,) for line, _ in rows], "line string")
+    got = [r[0] for r in df.select(split_fields(F.col("line"))).collect()]
+    for (line, fields), parsed in zip(rows, got):
+        assert parsed == fields, line
