@@ -116,10 +116,12 @@ def _save_state(spark: SparkSession, state_dir: str, round_index: int, doc: dict
     files.write_small_file(spark, f"{state_dir}/round={round_index:06d}.json", json.dumps(doc))
 
 
-def _complete_encoded(spark: SparkSession, state_dir: str) -> str | None:
+def _complete_encoded(spark: SparkSession, state_dir: str) -> tuple[str, int, int] | None:
+    """The completely written encoded table of this state folder, with its task and slice counts."""
     for name in files.list_dirs(spark, state_dir):
         if name.startswith("encoded-") and files.exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            return f"{state_dir}/{name}"
+            _, p, sl, _ = name.split("-", 3)
+            return f"{state_dir}/{name}", int(p[1:]), int(sl[1:])
     return None
 
 
@@ -171,11 +173,14 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     # so each round reads one slice of the encoded table instead of all of it.
     rows_per_round = parts * settings.round_steps * settings.batch_size * 2
     n_slices = max(1, n_rows // rows_per_round)
-    data_path = _complete_encoded(spark, state_dir)
-    if data_path is None:
+    existing = _complete_encoded(spark, state_dir)
+    if existing is not None:
+        # Resuming: keep the layout the rows were written with.
+        data_path, parts, n_slices = existing
+    else:
         # A new folder each time: a folder left half-written by a stopped run is
-        # never overwritten, only ignored.
-        data_path = f"{state_dir}/encoded-{uuid.uuid4().hex[:12]}"
+        # never overwritten, only ignored. Its name records the layout.
+        data_path = f"{state_dir}/encoded-p{parts}-s{n_slices}-{uuid.uuid4().hex[:12]}"
         h = F.xxhash64(F.lit(settings.seed), "line_id")
         (encoded.select("dense", "idx", "label", h.alias("key"),
                         F.pmod(F.xxhash64(h), F.lit(parts)).cast("int").alias("sub"),
@@ -209,6 +214,8 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
         # depend on how the slice's files are split.
         data = table.where(F.col("slice") == F.lit(r % n_slices)).drop("slice").repartition(parts, "sub")
         results = data.mapInArrow(fn, ROUND_SCHEMA).collect()
+        if not results:
+            raise ValueError(f"slice {r % n_slices} of the encoded rows is empty")
         weights = np.array([row["n"] for row in results], dtype=np.float64)
         weights /= weights.sum()
         flat = sum(wt * np.array(row["params"]) for wt, row in zip(weights, results))

@@ -83,7 +83,12 @@ def test_stopped_training_resumes_where_it_left_off(spark, sf001, scratch):
     short = Settings(train_steps=12, round_steps=4, batch_size=8)
     train(spark, rows, short, f"{scratch}/state")            # stops after three rounds
     longer = Settings(train_steps=24, round_steps=4, batch_size=8)
-    resumed = train(spark, rows, longer, f"{scratch}/state")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")   # the resumed job runs elsewhere
+    try:
+        resumed = train(spark, rows, longer, f"{scratch}/state")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
     fresh = train(spark, rows, longer, f"{scratch}/fresh")
     import os
     encoded = [d for d in os.listdir(f"{scratch}/fresh") if d.startswith("encoded-")]
