@@ -20,14 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VISITOR = "fullVisitorId"
-DIMENSIONS = ["fullVisitorId", "date", "deviceCategory", "country"]
 
 
 def shard_scan(sessions: DataFrame, prefix: str = "") -> DataFrame:
     """Rows of every daily shard whose day text starts with ``prefix``; '' keeps all."""
     if not prefix:
         return sessions
-    return sessions.where(F.col("date").startswith(prefix))
+    return sessions.where(F.col("date").startswith(str(prefix)))
 
 
 def shard_range(sessions: DataFrame, lo: str, hi: str) -> DataFrame:
