@@ -118,12 +118,16 @@ def _print_partition(rows) -> None:
 
 
 def start_echo(messages: DataFrame, checkpoint: str, available_now: bool = False,
-               name: str | None = None) -> StreamingQuery:
+               name: str | None = None, max_rows_per_batch: int | None = None) -> StreamingQuery:
     """Print every raw payload as it arrives, on the executors that read it.
 
     A check that data flows: nothing is parsed, filtered or written, and no rows
-    are gathered on the driver.
+    are gathered on the driver. On a busy stream ``max_rows_per_batch`` prints
+    only that many payloads of each micro-batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select("data").foreachPartition(_print_partition)
+        shown = batch.select("data")
+        if max_rows_per_batch is not None:
+            shown = shown.limit(int(max_rows_per_batch))
+        shown.foreachPartition(_print_partition)
     return _start(messages, handle, checkpoint, available_now, name)

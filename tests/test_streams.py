@@ -101,3 +101,11 @@ def test_dedup_with_horizon_keeps_each_id_once_within_it(spark, sf001, scratch):
     got = plans._read_batches(spark, f"{scratch}/dedup", plans.DEDUP_TABLE)
     assert got.count() == got.select("message_id").distinct().count()
     assert got.count() == P.decoded(P.parse_messages(msgs)).select("message_id").distinct().count()
+
+
+def test_echo_consumes_every_delivered_row(spark, sf001, scratch):
+    query = S.start_echo(read_stream_table(spark, sf001, "spend_messages"), f"{scratch}/ck",
+                         available_now=True, max_rows_per_batch=5)
+    query.awaitTermination()
+    consumed = sum(p["numInputRows"] for p in query.recentProgress)
+    assert consumed == read_table(spark, sf001, "spend_messages").count()
