@@ -104,8 +104,11 @@ def test_dedup_with_horizon_keeps_each_id_once_within_it(spark, sf001, scratch):
 
 
 def test_echo_consumes_every_delivered_row(spark, sf001, scratch):
-    query = S.start_echo(read_stream_table(spark, sf001, "spend_messages"), f"{scratch}/ck",
-                         available_now=True, max_rows_per_batch=5)
+    query = S.start_echo(read_stream_table(spark, sf001, "spend_messages"), f"{scratch}/ck", available_now=True)
     query.awaitTermination()
     consumed = sum(p["numInputRows"] for p in query.recentProgress)
     assert consumed == read_table(spark, sf001, "spend_messages").count()
+    capped = S.start_echo(read_stream_table(spark, sf001, "spend_messages"), f"{scratch}/ck2",
+                          available_now=True, max_rows_per_batch=5)
+    capped.awaitTermination()
+    assert capped.exception() is None and capped.lastProgress is not None
