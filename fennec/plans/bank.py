@@ -35,6 +35,15 @@ def bank_line_rejects(spark: SparkSession, data_dir: str, header: bool = False)
     return B.line_rejects(_parsed_lines(spark, data_dir, header))
 
 
+@query
+def bank_line_rejects_by_file(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
+    """Rejected lines per file and reason, with the file's line count, to find bad input files."""
+    parsed = _parsed_lines(spark, data_dir, header)
+    per_file = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    rejected = B.line_rejects(parsed).groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n_rejected"))
+    return rejected.join(per_file, "file_name").select("file_name", "reason", "n_rejected", "n_lines")
+
+
 @query
 def bank_json_instance_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid JSON scoring instances as the 19 typed features."""
@@ -312,3 +321,10 @@ BANK_JSON_INSTANCE_DECODE_SQL = BANK_INSTANCE_CTE + "SELECT * FROM instances"
 
 BANK_INSTANCE_REJECTS_SQL = BANK_INSTANCE_CTE + (
     "SELECT instance_id, received_at, body, reason FROM checked WHERE reason IS NOT NULL")
+
+BANK_LINE_REJECTS_BY_FILE_SQL = BANK_DECODE_CTE + """
+SELECT c.file_name, c.reason, count(*) AS n_rejected, any_value(t.n_lines) AS n_lines
+FROM checked c JOIN (SELECT file_name, count(*) AS n_lines FROM checked GROUP BY file_name) t
+  ON c.file_name = t.file_name
+WHERE c.reason IS NOT NULL
+GROUP BY c.file_name, c.reason"""

@@ -45,6 +45,7 @@ CASES = [
     (streams.spend_stream_echo, spend.SPEND_STREAM_ECHO_SQL),
     (bank.bank_csv_decode, bank.BANK_CSV_DECODE_SQL),
     (bank.bank_line_rejects, bank.BANK_LINE_REJECTS_SQL),
+    (bank.bank_line_rejects_by_file, bank.BANK_LINE_REJECTS_BY_FILE_SQL),
     (bank.bank_json_instance_decode, bank.BANK_JSON_INSTANCE_DECODE_SQL),
     (bank.bank_instance_rejects, bank.BANK_INSTANCE_REJECTS_SQL),
     (bank.bank_vocab_index, bank.BANK_VOCAB_INDEX_SQL),
