@@ -1,7 +1,7 @@
 """Selecting rows by a computed flag without re-evaluating the flag's inputs.
 
 A ``where`` on a computed column is pushed below the projection that computes
-it, and its expression is then inlined into the predicate once per reference -
+it, and its expression is then inlined into the predicate once per use -
 for a JSON parse or a CSV split, that means parsing the same text many times.
 Passing the rows through a generator (``inline`` over a one-element array that is
 emptied when the row is not wanted) is a boundary the optimizer does not push
