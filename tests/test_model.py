@@ -113,3 +113,16 @@ def test_state_folder_of_another_run_is_refused(spark, sf001, scratch):
     train(spark, rows, Settings(train_steps=4, round_steps=4, batch_size=8), f"{scratch}/s")
     with pytest.raises(ValueError):
         train(spark, rows, Settings(train_steps=4, round_steps=4, batch_size=8, seed=7), f"{scratch}/s")
+
+
+def test_embedding_lookup_reads_learned_vectors(spark, sf001):
+    model = PropensityModel.load(spark, propensity.trained_model_path(spark, sf001, Settings(train_steps=100)))
+    # Made-up rows: one known value per feature and values outside the vocabularies.
+    rows = spark.createDataFrame([(1, "retired", "illiterate", "dec"), (2, "freelancer", "phd", "June"),
+                                  (3, None, "", "jan")], "line_id long, job string, education string, month string")
+    got = {r.line_id: r for r in model.embedding_lookup(rows, ["line_id"]).collect()}
+    table = model.embedding_vectors()
+    assert got[1].job_embedding == table["job"][5] and got[1].month_embedding == table["month"][11]
+    assert got[2].job_embedding == [0.0] * 4 and got[2].education_embedding == [0.0] * 4
+    assert got[3].job_embedding == [0.0] * 4 and got[3].month_embedding == table["month"][0]
+    assert any(x != 0.0 for x in got[1].education_embedding)
