@@ -147,21 +147,23 @@ def multi_device_visitors(dims: DataFrame) -> DataFrame:
 SESSION_KEY = ["fullVisitorId", "visitId", "visitStartTime", "date"]
 
 
-def unique_session_rows(sessions: DataFrame) -> DataFrame:
-    """Drop exact repeats of exported session rows.
-
-    A session row is identified by visitor, visit id, start time and shard day;
-    repeats share all four and are whole copies, so any one serves. A session that
-    runs past midnight keeps one row per shard day, each with its own totals. The
-    key spreads a heavy visitor over its many visits, so the shuffle stays even.
-    """
-    return sessions.dropDuplicates(SESSION_KEY)
-
-
 def session_totals(sessions: DataFrame, *by: str) -> DataFrame:
-    """Sessions, pageviews, transactions and revenue (millionths) per group."""
-    return unique_session_rows(sessions).groupBy(*by).agg(
+    """Sessions, pageviews, transactions and revenue (millionths) per group.
+
+    Exact repeats of exported rows count once: rows are reduced to the session
+    key, the grouping columns and the totals used here, and identical ones are
+    dropped (map-side first, so a heavily repeated row never reaches a reducer
+    more than once per task). Rows that share a session key but differ in their
+    totals - a continuation in the next shard, or sessions whose visitor id was
+    lost - all count. Selecting the few columns first keeps long text such as
+    referral paths out of the shuffle.
+    """
+    rows = sessions.select(*SESSION_KEY, *by,
+                           F.col("totals.pageviews").alias("pageviews"),
+                           F.col("totals.transactions").alias("transactions"),
+                           F.col("totals.totalTransactionRevenue").alias("revenue")).distinct()
+    return rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.sum("totals.pageviews").alias("pageviews"),
-        F.sum("totals.transactions").alias("transactions"),
-        F.sum("totals.totalTransactionRevenue").alias("revenue"))
+        F.sum("pageviews").alias("pageviews"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("revenue").alias("revenue"))

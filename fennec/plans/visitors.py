@@ -215,11 +215,9 @@ VISITORS_BY_CHANNEL_SQL = (
 SESSION_TOTALS_BY_COUNTRY_SQL = """
 SELECT country, count(*) AS sessions, sum(pageviews) AS pageviews, sum(transactions) AS transactions,
        sum(revenue) AS revenue
-FROM (SELECT fullVisitorId, visitId, visitStartTime, date,
-             any_value(geoNetwork.country) AS country, any_value(totals.pageviews) AS pageviews,
-             any_value(totals.transactions) AS transactions,
-             any_value(totals.totalTransactionRevenue) AS revenue
-      FROM web_sessions WHERE starts_with(date, '202407')
-      GROUP BY fullVisitorId, visitId, visitStartTime, date)
+FROM (SELECT DISTINCT fullVisitorId, visitId, visitStartTime, date, geoNetwork.country AS country,
+             totals.pageviews AS pageviews, totals.transactions AS transactions,
+             totals.totalTransactionRevenue AS revenue
+      FROM web_sessions WHERE starts_with(date, '202407'))
 GROUP BY country
 """
