@@ -85,3 +85,23 @@ def test_matches_sql(spark, sf001, query, sql):
 def test_matches_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_same(query(spark, odd), duck(odd), sql)
+
+
+LARGER = [
+    (visitors.visitors_by_country, visitors.VISITORS_BY_COUNTRY_SQL),
+    (visitors.visitor_dashboard, visitors.VISITOR_DASHBOARD_SQL),
+    (visitors.multi_device_visitors, visitors.MULTI_DEVICE_VISITORS_SQL),
+    (visitors.session_totals_by_country, visitors.SESSION_TOTALS_BY_COUNTRY_SQL),
+    (spend.spend_payload_rejects, spend.SPEND_PAYLOAD_REJECTS_SQL),
+    (spend.hourly_spend_backfill, spend.HOURLY_SPEND_BACKFILL_SQL),
+    (spend.late_spend_messages, spend.LATE_SPEND_MESSAGES_SQL),
+    (bank.bank_line_rejects, bank.BANK_LINE_REJECTS_SQL),
+    (bank.bank_instance_rejects, bank.BANK_INSTANCE_REJECTS_SQL),
+    (bank.bank_standardize_stats, bank.BANK_STANDARDIZE_STATS_SQL),
+    (bank.classifier_metrics_fixed_scores, bank.CLASSIFIER_METRICS_FIXED_SCORES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", LARGER, ids=[q.__name__ for q, _ in LARGER])
+def test_matches_sql_at_larger_scale(spark, sf01, query, sql):
+    assert_same(query(spark, sf01), duck(sf01), sql)
