@@ -89,15 +89,16 @@ def test_multi_device_law(spark):
     assert total_pairs - with_device == sum(r[1] - 1 for r in multi)
 
 
-def test_approx_within_bound(spark, sf001):
-    approx = plans.visitors_approx_month(spark, sf001).first()[0]
-    exact = V.distinct_visitors(V.shard_scan(plans._sessions(spark, sf001), "202407")).first()[0]
-    assert abs(approx - exact) <= 0.05 * exact
-    by_country = {r[0]: r[1] for r in plans.visitors_by_country_approx(spark, sf001).collect()}
-    exact_c = {r[0]: r[1] for r in V.distinct_visitors(
-        V.session_dimensions(plans._sessions(spark, sf001)), "country").collect()}
-    for country, n in exact_c.items():
-        assert abs(by_country[country] - n) <= 0.05 * n
+def test_approx_within_bound(spark, sf001, sf01):
+    for data in (sf001, sf01):
+        approx = plans.visitors_approx_month(spark, data).first()[0]
+        exact = V.distinct_visitors(V.shard_scan(plans._sessions(spark, data), "202407")).first()[0]
+        assert abs(approx - exact) <= 0.05 * exact
+        by_country = {r[0]: r[1] for r in plans.visitors_by_country_approx(spark, data).collect()}
+        exact_c = {r[0]: r[1] for r in V.distinct_visitors(
+            V.session_dimensions(plans._sessions(spark, data)), "country").collect()}
+        for country, n in exact_c.items():
+            assert abs(by_country[country] - n) <= 0.05 * n
 
 
 def test_ten_shards_for_prefix(spark, sf001):
