@@ -134,10 +134,10 @@ def propensity_train_and_evaluate(spark: SparkSession, data_dir: str, root: str
     root = root or new_work_dir(spark, "propensity_train_and_evaluate")
     model.save(spark, root, MODEL_NAME, MODEL_VERSION)
     metrics = _evaluate(model, bank_plans.evaluation_rows(spark, data_dir))
-    n_train = bank_plans.training_rows(spark, data_dir).agg(F.count(F.lit(1)).alias("n_train_rows"))
-    return metrics.join(n_train, how="inner").select(
-        "accuracy", "auc", "auc_precision_recall", "n_train_rows",
-        F.col("n_rows").alias("n_eval_rows"))
+    n_train = bank_plans.training_rows(spark, data_dir).count()
+    return metrics.select("accuracy", "auc", "auc_precision_recall",
+                          F.lit(n_train).cast("bigint").alias("n_train_rows"),
+                          F.col("n_rows").alias("n_eval_rows"))
 
 
 # Search ranges, ends included.
