@@ -148,7 +148,7 @@ SESSION_KEY = ["fullVisitorId", "visitId", "visitStartTime", "date"]
 
 
 def session_totals(sessions: DataFrame, *by: str) -> DataFrame:
-    """Sessions, pageviews, transactions and revenue (millionths) per group.
+    """Sessions, pageviews, transactions and revenue (millionths, as decimal) per group.
 
     Exact repeats of exported rows count once: rows are reduced to the session
     key, the grouping columns and the totals used here, and identical ones are
@@ -166,4 +166,5 @@ def session_totals(sessions: DataFrame, *by: str) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.sum("pageviews").alias("pageviews"),
         F.sum("transactions").alias("transactions"),
-        F.sum("revenue").alias("revenue"))
+        # Millionths of currency: a sum over billions of sessions can pass 2^63.
+        F.sum(F.col("revenue").cast("decimal(38,0)")).alias("revenue"))
