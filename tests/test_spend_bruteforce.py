@@ -46,6 +46,9 @@ def expected(data: str):
 def random_payload(rng: random.Random) -> str:
     """A made-up payload: mostly objects with the three keys, each value of a random kind."""
     def timestamp():
+        if rng.random() < 0.7:
+            moment = dt.datetime(2024, 10, 1) + dt.timedelta(seconds=rng.randint(0, 183 * 86400))
+            return moment.strftime("%Y-%m-%d %H:%M:%S")
         return rng.choice([
             f"2024-{rng.randint(1, 13):02d}-{rng.randint(1, 31):02d} {rng.randint(0, 24):02d}:"
             f"{rng.randint(0, 59):02d}:{rng.randint(0, 59):02d}",
@@ -56,10 +59,20 @@ def random_payload(rng: random.Random) -> str:
         return rng.choice([rng.randint(-5, 25), 2**63, -2**63, 2**70, 3.5, 7.0, "3", "Helsinki",
                            "Jyväskylä​", None, True, [], {"a": 1}, -0.0])
 
+    def usual(key):
+        if key == "spend":
+            return rng.randint(1, 20) if rng.random() < 0.8 else None
+        return rng.choice(["Helsinki", "helsinki", " Espoo", "Jyväskylä", "Tampere​", "a\"b", None])
+
     obj = {}
     for key in ("timestamp", "location", "spend", "note"):
         if rng.random() < 0.85:
-            obj[key] = timestamp() if key == "timestamp" else value()
+            if key == "timestamp":
+                obj[key] = timestamp()
+            elif key in ("location", "spend") and rng.random() < 0.75:
+                obj[key] = usual(key)
+            else:
+                obj[key] = value()
     keys = list(obj)
     rng.shuffle(keys)
     text = json.dumps({k: obj[k] for k in keys}, ensure_ascii=rng.random() < 0.5,
