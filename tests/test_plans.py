@@ -46,3 +46,15 @@ def test_shard_scan_pushes_prefix_and_copy_does_not_shuffle(spark, sf001):
 def test_rollup_aggregates_map_side(spark, sf001):
     plan = plan_of(P.hourly_rollup(spend._spend(spark, sf001), "2025-01-15 12:30:00"))
     assert "partial_sum" in plan
+
+
+def test_day_partitioned_sessions_are_pruned(spark, sf001, scratch):
+    from fennec.sources.shards import copy_shards
+
+    warehouse = f"{scratch}/warehouse"
+    copy_shards(read_table(spark, sf001, "web_sessions"), f"{warehouse}/web_sessions.parquet", "20240601", "20240831")
+    got = visitors.visitors_by_country(spark, warehouse)
+    plan = plan_of(got)
+    assert "PartitionFilters: [isnotnull(date" in plan and "StartsWith(date" in plan, plan
+    want = visitors.visitors_by_country(spark, sf001)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
