@@ -22,6 +22,7 @@ import uuid
 from dataclasses import asdict, dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,12 +158,14 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     """
     from fennec.ml.model import PropensityModel
 
-    usable = train_rows.where(F.col("label_index").isin(0, 1))
+    # Decoded once, read twice (fitting, then encoding); lost blocks are recomputed.
+    usable = train_rows.where(F.col("label_index").isin(0, 1)).persist(StorageLevel.MEMORY_AND_DISK)
     encoding = fit_encoding(usable)
     encoded = usable.select(encoding.dense().alias("dense"), encoding.indices().alias("idx"),
                             F.col("label_index").cast("double").alias("label"), "line_id")
     n_rows = encoding.n_rows
     if n_rows == 0:
+        usable.unpersist()
         raise ValueError("no training rows with a usable label")
     # Enough rows per task for several batches, but at most MAX_ROWS_PER_TASK rows
     # (about 256 MiB of encoded features) in one task, however large the data.
@@ -187,6 +190,7 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
                         F.pmod(h, F.lit(n_slices)).cast("int").alias("slice"))
          .repartition(n_slices * parts, "slice", "sub")
          .write.mode("errorifexists").partitionBy("slice").parquet(data_path))
+    usable.unpersist()
     table = spark.read.parquet(data_path)
 
     layout = layout_for(encoding, settings)
