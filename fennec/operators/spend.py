@@ -197,13 +197,16 @@ def entity_key(kind: Column, date: Column, hour: Column, location: Column) -> Co
     return F.sha2(F.concat_ws("\u001f", kind, date.cast("string"), hour.cast("string"), loc), 256)
 
 
-def as_entities(rollup: DataFrame, kind: str = ENTITY_KIND) -> DataFrame:
-    """Wrap rollup rows as keyed entities; every column becomes a property."""
+def as_entities(rollup: DataFrame, kind: str = ENTITY_KIND, random_keys: bool = False) -> DataFrame:
+    """Wrap rollup rows as keyed entities; every column becomes a property.
+
+    Keys are stable hashes of kind, date, hour and location, so writing the same
+    rows again replaces them. ``random_keys`` gives every entity a fresh UUID
+    instead: each run then adds new entities, as a store keyed by random ids does.
+    """
     k = F.lit(kind)
-    return rollup.select(
-        k.alias("kind"),
-        entity_key(k, F.col("date"), F.col("hour"), F.col("location")).alias("entity_key"),
-        "date", "hour", "location", "total_spend")
+    key = F.expr("uuid()") if random_keys else entity_key(k, F.col("date"), F.col("hour"), F.col("location"))
+    return rollup.select(k.alias("kind"), key.alias("entity_key"), "date", "hour", "location", "total_spend")
 
 
 def late_messages(parsed: DataFrame, threshold_seconds: int = 600,

@@ -163,3 +163,12 @@ def test_replayed_messages_feed_a_stream(spark, sf001, scratch):
              .foreachBatch(lambda b, _: seen.append(b.count())).trigger(availableNow=True).start())
     query.awaitTermination()
     assert sum(seen) == replayed.count()
+
+
+def test_random_entity_keys_are_fresh(spark, sf001):
+    rollup = P.hourly_rollup(plans._spend(spark, sf001), "2025-01-15 12:30:00")
+    a = {r.entity_key for r in P.as_entities(rollup, random_keys=True).collect()}
+    b = {r.entity_key for r in P.as_entities(rollup, random_keys=True).collect()}
+    stable = {r.entity_key for r in P.as_entities(rollup).collect()}
+    assert len(a) == len(b) == len(stable) == rollup.count()
+    assert not (a & b) and stable == {r.entity_key for r in P.as_entities(rollup).collect()}
