@@ -368,3 +368,19 @@ SPEND_STREAM_ECHO_SQL = "SELECT message_id, timezone('UTC', publish_time) AS pub
 SPEND_REJECTS_DAILY_SQL = SPEND_DECODE_CTE + """
 SELECT CAST(publish_time AS DATE) AS publish_date, reason, count(*) AS n_messages
 FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+
+def _json_string_sql(column: str) -> str:
+    """SQL for a JSON string literal: backslash and quote escaped, control characters as \\u00xx."""
+    expr = f"replace(replace({column}, '\\', '\\\\'), '\"', '\\\"')"
+    for code in range(32):
+        expr = f"replace({expr}, chr({code}), '\\u00{code:02x}')"
+    return f"('\"' || {expr} || '\"')"
+
+
+SPEND_REPLAY_MESSAGES_SQL = SPEND_DECODE_CTE + f"""
+SELECT message_id AS source_message_id,
+       '{{"timestamp":"' || strftime(timezone('Europe/Helsinki', timezone('UTC', timestamp)), '%Y-%m-%d %H:%M:%S')
+       || '","location":' || coalesce({_json_string_sql("location")}, 'null')
+       || ',"spend":' || coalesce(CAST(spend AS VARCHAR), 'null') || '}}' AS data
+FROM decoded"""

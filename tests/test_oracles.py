@@ -36,6 +36,7 @@ CASES = [
     (spend.daily_spend_by_location, spend.DAILY_SPEND_BY_LOCATION_SQL),
     (spend.late_spend_messages, spend.LATE_SPEND_MESSAGES_SQL),
     (spend.spend_csv_export, spend.SPEND_CSV_EXPORT_SQL),
+    (spend.spend_replay_messages, spend.SPEND_REPLAY_MESSAGES_SQL),
     (spend.hourly_spend_entities, spend.HOURLY_SPEND_ENTITIES_SQL),
     (spend.hourly_spend_upsert, spend.HOURLY_SPEND_UPSERT_SQL),
     (spend.scheduled_hourly_transfer, spend.SCHEDULED_HOURLY_TRANSFER_SQL),
