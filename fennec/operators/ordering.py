@@ -59,9 +59,17 @@ def _sql_type(df: DataFrame, column: str) -> str:
     return "double" if df.schema[column].dataType.typeName() in ("double", "float", "decimal") else "bigint"
 
 
+def text_hash(*parts: Column) -> Column:
+    """A reproducible pseudo-random 60-bit key: the first 15 hex digits of the MD5 of
+    the parts' text joined by ':'. Plain SQL engines compute the same value, so
+    orders and splits built on it can be stated in SQL."""
+    text = F.concat_ws(":", *[p.cast("string") for p in parts])
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+
+
 def seeded_hash(seed: int, *cols: Column) -> Column:
-    """A 64-bit hash of the columns under a seed: a reproducible pseudo-random key."""
-    return F.xxhash64(F.lit(int(seed)), *cols)
+    """``text_hash`` of the seed and the columns."""
+    return text_hash(F.lit(str(int(seed))), *cols)
 
 
 def global_positions(df: DataFrame, key: list[Column], name: str = "position") -> DataFrame:
@@ -99,7 +107,7 @@ def epoch_batches(rows: DataFrame, epochs: int = 3, batch_size: int = 128, seed:
 def assign_split(rows: DataFrame, eval_share: float = 0.2, id_col: str = "line_id",
                  salt: str = "split") -> DataFrame:
     """train or eval as a fixed function of the id alone (hash bucket out of 10,000)."""
-    bucket = F.pmod(F.xxhash64(F.lit(salt), F.col(id_col)), F.lit(10_000))
+    bucket = F.pmod(text_hash(F.lit(salt), F.col(id_col)), F.lit(10_000))
     return rows.select(F.col(id_col), F.when(bucket < F.lit(int(round(eval_share * 10_000))), F.lit("eval"))
                        .otherwise(F.lit("train")).alias("assigned"))
 

@@ -328,3 +328,24 @@ FROM checked c JOIN (SELECT file_name, count(*) AS n_lines FROM checked GROUP BY
   ON c.file_name = t.file_name
 WHERE c.reason IS NOT NULL
 GROUP BY c.file_name, c.reason"""
+
+
+def _text_hash_sql(*parts: str) -> str:
+    """The SQL form of ``text_hash``: first 15 hex digits of the MD5 of the ':'-joined text."""
+    text = " || ':' || ".join(parts)
+    return f"CAST(('0x' || substr(md5({text}), 1, 15)) AS BIGINT)"
+
+
+TRAIN_EVAL_SPLIT_SQL = BANK_DECODE_CTE + (
+    f"SELECT line_id, CASE WHEN {_text_hash_sql("'split'", 'CAST(line_id AS VARCHAR)')} % 10000 < 2000 "
+    "THEN 'eval' ELSE 'train' END AS assigned FROM decoded")
+
+TRAINING_SHUFFLE_SQL = BANK_DECODE_CTE + (
+    "SELECT line_id, row_number() OVER (ORDER BY h, line_id) - 1 AS position FROM ("
+    f"SELECT line_id, {_text_hash_sql("'42'", 'CAST(line_id AS VARCHAR)')} AS h FROM train_rows)")
+
+TRAINING_EPOCH_BATCHES_SQL = BANK_DECODE_CTE + (
+    "SELECT CAST(epoch AS INTEGER) AS epoch, "
+    "CAST((row_number() OVER (PARTITION BY epoch ORDER BY h, line_id) - 1) // 128 AS BIGINT) AS batch, line_id "
+    f"FROM (SELECT e.epoch, line_id, {_text_hash_sql("'42'", 'CAST(e.epoch AS VARCHAR)', 'CAST(line_id AS VARCHAR)')} "
+    "AS h FROM train_rows, range(1, 4) AS e(epoch))")

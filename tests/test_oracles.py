@@ -57,6 +57,9 @@ CASES = [
     (bank.bank_standardize_stats, bank.BANK_STANDARDIZE_STATS_SQL),
     (bank.bank_standardize, bank.BANK_STANDARDIZE_SQL),
     (bank.bank_label_counts, bank.BANK_LABEL_COUNTS_SQL),
+    (bank.train_eval_split, bank.TRAIN_EVAL_SPLIT_SQL),
+    (bank.training_shuffle, bank.TRAINING_SHUFFLE_SQL),
+    (bank.training_epoch_batches, bank.TRAINING_EPOCH_BATCHES_SQL),
     (bank.eval_row_cap, bank.EVAL_ROW_CAP_SQL),
     (bank.classifier_metrics_fixed_scores, bank.CLASSIFIER_METRICS_FIXED_SCORES_SQL),
 ]
