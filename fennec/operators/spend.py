@@ -70,9 +70,15 @@ def parse_messages(messages: DataFrame, zone: str | None = None) -> DataFrame:
     )
 
 
+def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the valid messages. Only the named columns pass the row
+    selection, so columns nobody asks for are pruned from the scan."""
+    return select_where(parsed, True, "reason", columns)
+
+
 def decoded(parsed: DataFrame) -> DataFrame:
     """Valid messages: message_id, publish_time, timestamp, location, spend."""
-    return select_where(parsed, True, "reason", ["message_id", "publish_time", "timestamp", "location", "spend"])
+    return valid_rows(parsed, ["message_id", "publish_time", "timestamp", "location", "spend"])
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -90,6 +96,11 @@ def spend_table(decoded_rows: DataFrame) -> DataFrame:
     return decoded_rows.select("timestamp", "location", "spend")
 
 
+def spend_rows(parsed: DataFrame) -> DataFrame:
+    """The spend table straight from parsed messages, reading no ids or publish times."""
+    return valid_rows(parsed, ["timestamp", "location", "spend"])
+
+
 def local_time_zoned(parsed: DataFrame, zone: str = clock.PRODUCER_ZONE) -> DataFrame:
     """Wall time read both at the fixed +02:00 offset and in the producer's real zone."""
     return valid_with_local_time(parsed).select(

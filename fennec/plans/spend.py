@@ -37,7 +37,7 @@ def _parsed(spark: SparkSession, data_dir: str, spread: bool = True, zone: str |
 
 
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.spend_table(P.decoded(_parsed(spark, data_dir)))
+    return P.spend_rows(_parsed(spark, data_dir))
 
 
 @query

@@ -86,7 +86,7 @@ def start_hourly_totals(messages: DataFrame, updates_table: str, checkpoint: str
     Update mode: each micro-batch writes only the groups whose totals changed. The
     current totals are the latest update of each key (see ``read_hourly_totals``).
     """
-    spend = P.spend_table(P.decoded(P.parse_messages(messages)))
+    spend = P.spend_rows(P.parse_messages(messages))
     totals = (spend.groupBy(F.to_date("timestamp").alias("date"), P.utc_hour().alias("hour"), "location")
               .agg(F.sum("spend").alias("total_spend")))
 

@@ -58,3 +58,8 @@ def test_day_partitioned_sessions_are_pruned(spark, sf001, scratch):
     assert "PartitionFilters: [isnotnull(date" in plan and "StartsWith(date" in plan, plan
     want = visitors.visitors_by_country(spark, sf001)
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_rollups_read_only_the_payload(spark, sf001):
+    for df in (spend.spend_hour_profile(spark, sf001), spend.hourly_spend_backfill(spark, sf001)):
+        assert "ReadSchema: struct<data:string>" in plan_of(df)
