@@ -63,3 +63,8 @@ def test_day_partitioned_sessions_are_pruned(spark, sf001, scratch):
 def test_rollups_read_only_the_payload(spark, sf001):
     for df in (spend.spend_hour_profile(spark, sf001), spend.hourly_spend_backfill(spark, sf001)):
         assert "ReadSchema: struct<data:string>" in plan_of(df)
+
+
+def test_bank_decode_reads_only_what_it_uses(spark, sf001):
+    plan = plan_of(bank.bank_csv_decode(spark, sf001))
+    assert "ReadSchema: struct<line_id:bigint,file_name:string,line:string>" in plan
