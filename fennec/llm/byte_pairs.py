@@ -250,22 +250,18 @@ def encode(docs: DataFrame, tokenizer_path: str, column: str = "token_ids") -> D
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, column: str = "token_ids") -> DataFrame:
-    """``encoded`` with the ids column replaced by a column ``text`` of the decoded texts.
-
-    An earlier column ``text`` is replaced too; null ids give an empty text.
-    """
+    """``encoded`` with ``text`` replaced by what the token ids decode to; null ids give an empty text."""
     shipped = encoded.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
-    kept = [c for c in encoded.columns if c not in (column, "text")]
-    schema = encoded.select(*kept, encoded[column].cast("string").alias("text")).schema
-    ids = encoded.select(*kept, column)
+    names = [*(c for c in encoded.columns if c != "text"), "text"]
+    schema = encoded.withColumn("text", encoded[column].cast("string")).select(*names).schema
 
     def run(batches):
         own = codec(shipped.value)
         for batch in slices(batches, column):
             texts = [own.decode(ids or b"") for ids in batch.column(column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())],
-                                             [*kept, "text"])
-    return ids.mapInArrow(run, schema)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:-1]), pa.array(texts, pa.string())],
+                                             names)
+    return encoded.select(*names[:-1]).mapInArrow(run, schema)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:

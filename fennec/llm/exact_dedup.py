@@ -22,12 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fennec.llm.words import free_name
+from fennec.operators.joins import join_small
 from fennec.session import new_work_dir
 
 #: Digests per bucket of the index, on average; one task builds one bucket at a time.
 BUCKET = 20_000
 #: Digests that share a displacement, on average.
 GROUP = 2
+#: Keys of dropped documents, at 40 bytes each, up to which they are sent to the texts.
+BROADCAST_ROWS = 1_000_000
 _PRIME = (1 << 31) - 1
 
 
@@ -157,12 +161,18 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat both id and text, one stays.
     """
-    names = {c: f"own_{i}" for i, c in enumerate(docs.columns)}  # no clash with the columns joined here
-    groups = duplicate_groups(docs).where("kept").select(
-        F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest"))
-    own = docs.select(*(F.col(c).alias(n) for c, n in names.items()), text_digest("text").alias("digest"))
-    repeats = Window.partitionBy(names["doc_id"], "digest").orderBy(names["doc_id"])
-    return (own.join(groups, F.col(names["doc_id"]).eqNullSafe(F.col("kept_id"))
-                     & (F.col("digest") == F.col("kept_digest")), "left_semi")
-            .withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-            .select(*(F.col(n).alias(c) for c, n in names.items())))
+    key, digest = free_name(docs, "id_key"), free_name(docs, "digest_key")
+    own = docs.withColumns({key: F.col("doc_id"), digest: text_digest("text")})
+    groups = duplicate_groups(docs).select(
+        F.col("doc_id").alias(key), F.unhex("text_sha256").alias(digest), F.col("doc_id").eqNullSafe(
+            F.col("keep_id")).alias("first"))
+    # Few documents go, so it is mostly their keys that travel and not the texts.
+    gone = groups.where("NOT first").select(F.coalesce(key, F.lit(-1)).alias("gone_id"), F.col(digest).alias("gone"))
+    match = (F.coalesce(own[key], F.lit(-1)) == F.col("gone_id")) & (own[digest] == F.col("gone"))
+    left = join_small(own, gone.distinct(), [match], BROADCAST_ROWS, "left_anti")
+    repeated = groups.where("first").groupBy(key, digest).count().where("count > 1").select(
+        F.coalesce(key, F.lit(-1)).alias("gone_id"), F.col(digest).alias("gone"))
+    if repeated.isEmpty():
+        return left.select(*docs.columns)
+    once = join_small(left, repeated, [match], BROADCAST_ROWS, "left_semi").dropDuplicates([key, digest])
+    return join_small(left, repeated, [match], BROADCAST_ROWS, "left_anti").unionByName(once).select(*docs.columns)

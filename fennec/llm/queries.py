@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fennec.llm import byte_pairs, decontamination, exact_dedup, html_text, jaccard_join, pseudonyms, quality, sharding
-from fennec.llm import substring_dedup
+from fennec.llm import byte_pairs, decontamination, exact_dedup, html_text, jaccard_join, katz, pseudonyms
+from fennec.llm import quality, sharding, substring_dedup
 from fennec.session import query
 from fennec.sources.tables import read_table
 
@@ -82,3 +83,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of documents that share at least 80 % of their five-word sequences, for every document."""
     return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+@query
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a Katz model of six sevenths of them.
+
+    A document is held out when the CRC-32 of its id, written as text, leaves 2 modulo 7;
+    one without an id is not.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return katz.score_texts(read_table(spark, data_dir, "documents"), held_out)
