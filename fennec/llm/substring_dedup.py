@@ -190,7 +190,7 @@ def _settle(window: int, with_text: bool):
             order = np.argsort(owner, kind="stable")
             number = np.bincount(owner, minlength=len(batch))
             undecided = np.bincount(texts[extend & ~full], minlength=len(batch)) > 0
-            text = pc.if_else(pa.array(undecided), batch.column("text"), pa.scalar(None, pa.string()))
+            text = batch.column("text").take(pa.array(np.arange(len(batch)), mask=~undecided))
             yield pa.RecordBatch.from_arrays(
                 [*result, batch.column("row"), text, batch.column("spans"),
                  list_column((starts - words.first[owner])[order].astype(np.int32), number, pa.int32()),
