@@ -72,10 +72,16 @@ def spend_stream_echo(spark: SparkSession, data_dir: str, work: str | None = Non
     The echo itself writes no table: what it shows is in the job output. The rows
     returned are the source rows, exactly as delivered.
     """
+    new = work is None
     work = work or new_work_dir(spark, "spend_stream_echo")
     query = S.start_echo(read_stream_table(spark, data_dir, "spend_messages"),
                          f"{work}/checkpoint", available_now=True)
     query.awaitTermination()
-    return read_table(spark, data_dir, "spend_messages")
+    source = read_table(spark, data_dir, "spend_messages")
+    if new:  # a resumed echo has shown some of the rows before
+        shown, stored = sum(p["numInputRows"] for p in query.recentProgress), source.count()
+        if shown < stored:
+            raise RuntimeError(f"the echo consumed {shown} of {stored} messages")
+    return source
 
 

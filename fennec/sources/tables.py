@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fennec.session import table_path
+from fennec.sources import files
 
 DEVICE = T.StructType([
     T.StructField("deviceCategory", T.StringType()),
@@ -96,32 +97,13 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a named table as an unbounded file stream.
 
-    New Parquet files named like the table that land in the folder are picked up
-    as they arrive; the stream's checkpoint records which files were consumed.
+    A table stored as a folder is read from that folder. Otherwise the Parquet files
+    named like the table are. New files are picked up as they arrive; the stream's
+    checkpoint records which files were consumed.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
-
-
-def spread_for_parsing(df: DataFrame, bytes_per_task: int = 256 << 10) -> DataFrame:
-    """Spread a scan over the cluster's cores before CPU-heavy per-row parsing.
-
-    Large inputs already arrive in many splits and are left alone. A table stored
-    as a few large row groups yields fewer splits than cores, which would leave a
-    JSON or CSV parse on a handful of tasks; those rows are dealt round-robin to
-    about one task per ``bytes_per_task`` of stored data (at most
-    ``defaultParallelism``) first - a shuffle of the raw text only.
-    """
-    spark = df.sparkSession
-    splits = df.rdd.getNumPartitions()
-    cores = spark.sparkContext.defaultParallelism
-    if splits >= cores:
-        return df
-    from fennec.sources import files
-
-    stored = sum(files.size(spark, path) for path in df.inputFiles())
-    target = min(cores, max(splits, -(-stored // bytes_per_task)))
-    return df.repartition(target) if target > splits else df
+    if f"{name}.parquet" in files.list_dirs(spark, data_dir):
+        return reader.parquet(table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)

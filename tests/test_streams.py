@@ -112,3 +112,10 @@ def test_echo_consumes_every_delivered_row(spark, sf001, scratch):
                           available_now=True, max_rows_per_batch=5)
     capped.awaitTermination()
     assert capped.exception() is None and capped.lastProgress is not None
+
+
+def test_a_table_stored_as_a_folder_streams_like_a_file(spark, sf001, scratch):
+    read_table(spark, sf001, "spend_messages").repartition(3).write.parquet(f"{scratch}/spend_messages.parquet")
+    for job in (plans.spend_stream_ingest, plans.spend_stream_echo):
+        want = job(spark, sf001)
+        assert want.count() == job(spark, scratch).count() > 0
