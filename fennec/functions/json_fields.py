@@ -1,23 +1,36 @@
 """Strict JSON field checks on Spark's VARIANT type.
 
-``try_parse_json`` turns text into a VARIANT (null when the text is not one
-complete JSON value), and ``schema_of_variant`` names the JSON type of any path.
+``try_parse_json`` turns text into a VARIANT, but stops after the first complete value
+and ignores what follows. The text is therefore parsed as the first element of an
+array that ends in a random marker, and counts only if the marker comes right behind it.
+``schema_of_variant`` names the JSON type of any path.
 That keeps type checks exact - ``3``, ``"3"``, ``3.5`` and ``7.0`` are told
 apart - while staying inside the JVM, with no Python per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
-def parse(text: Column) -> Column:
-    """VARIANT of a JSON text, or null when the text is not one complete JSON value."""
-    return F.try_parse_json(text)
+def parse(rows: DataFrame, text: str, *keep: str) -> DataFrame:
+    """The columns ``keep`` of ``rows`` and ``_v``: the VARIANT of the JSON in column ``text``.
+
+    ``_v`` is null when the text is not one complete JSON value. Of repeated keys the
+    last counts (``spark.sql.variant.allowDuplicateKeys``, set by ``prepare``).
+    """
+    marker = uuid.uuid4().hex
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{marker}"]')))
+    # Two selections, so that the text is parsed once.
+    whole = F.try_variant_get(F.col("_w"), "$[1]", "string") == marker
+    return rows.select(*keep, wrapped.alias("_w")).select(
+        *keep, F.when(whole, F.variant_get(F.col("_w"), "$[0]", "variant")).alias("_v"))
 
 
 def json_type(variant: Column, path: str | None = None) -> Column:

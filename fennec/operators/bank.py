@@ -69,7 +69,7 @@ def line_rejects(parsed: DataFrame) -> DataFrame:
 
 def parse_instances(instances: DataFrame) -> DataFrame:
     """Check every JSON scoring instance; adds ``reason`` and the 19 typed features."""
-    rows = instances.select("instance_id", "received_at", "body", J.parse(F.col("body")).alias("_v"))
+    rows = J.parse(instances, "body", "instance_id", "received_at", "body")
     types = {name: J.json_type(F.col("_v"), f"$.{name}") for name in V.FEATURE_COLUMNS}
     rows = rows.select("instance_id", "received_at", "body", "_v",
                        J.json_type(F.col("_v")).alias("_t"),

@@ -40,8 +40,7 @@ def parse_messages(messages: DataFrame, zone: str | None = None) -> DataFrame:
     def read_time(text: Column) -> Column:
         return clock.wall_time_at_offset(text) if zone is None else clock.wall_time_in_zone(text, zone)
 
-    parsed = messages.select("message_id", "publish_time", "data",
-                             J.parse(F.col("data")).alias("_v"))
+    parsed = J.parse(messages, "data", "message_id", "publish_time", "data")
     typed = parsed.select(
         "message_id", "publish_time", "data", "_v",
         J.json_type(F.col("_v")).alias("_t"),

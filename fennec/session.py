@@ -9,6 +9,8 @@ checkpoints or query outputs put them in a fresh sub-folder there.
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,12 +39,16 @@ def build_session(app_name: str = "fennec", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. Raises
-    when neither is set, since a machine-local fallback would break on a cluster.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. When neither
+    is set, a session on one machine gets a folder of its own; on a cluster this raises,
+    since a machine-local folder would break there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fennec-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir (or call "
@@ -71,7 +77,6 @@ def ship_package(spark: SparkSession) -> None:
     programmatic form of ``--py-files``); Spark distributes the file to executors.
     """
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -93,12 +98,15 @@ def ship_package(spark: SparkSession) -> None:
 def prepare(spark: SparkSession) -> None:
     """Settings every query entry point relies on.
 
-    Queries define dates and hours in UTC, so the session clock is set to UTC. In
+    Queries define dates and hours in UTC, so the session clock is set to UTC, and JSON
+    payloads may repeat keys. In
     local mode the package is also shipped to the Python workers; on a cluster it
     is installed on the executors (or passed with ``--py-files``).
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # JSON objects with a repeated key are valid; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.sparkContext.master.startswith("local"):
         ship_package(spark)
 

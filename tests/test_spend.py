@@ -172,3 +172,18 @@ def test_random_entity_keys_are_fresh(spark, sf001):
     stable = {r.entity_key for r in P.as_entities(rollup).collect()}
     assert len(a) == len(b) == len(stable) == rollup.count()
     assert not (a & b) and stable == {r.entity_key for r in P.as_entities(rollup).collect()}
+
+
+def test_only_one_complete_json_text_is_valid(spark):
+    from fennec.session import prepare
+
+    prepare(spark)
+    # Made-up payloads: text behind the object, and a repeated key.
+    good = '{"timestamp":"2025-01-15 12:00:00","location":"Oulu","spend":3}'
+    texts = [good, good + " xyz", good + good, good + "}", good + ",", good[:-1] + ',"spend":4}', f" {good}\n", ""]
+    rows = spark.createDataFrame([(str(i), None, t) for i, t in enumerate(texts)],
+                                 "message_id string, publish_time timestamp, data string")
+    got = {r["message_id"]: r for r in P.parse_messages(rows).collect()}
+    assert [got[str(i)]["reason"] for i in range(8)] == [
+        None, *["malformed_json"] * 4, None, None, "malformed_json"]
+    assert got["5"]["spend"] == 4
