@@ -14,6 +14,7 @@ when the sessions are stored partitioned by ``date``).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -81,14 +82,18 @@ def distinct_visitors(df: DataFrame, *by: str, alias: str = "number_of_visitors"
 
 def approx_distinct_visitors(df: DataFrame, *by: str, rsd: float = 0.01,
                              alias: str = "approx_visitors") -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per group, as a double.
+    """HyperLogLog estimate of distinct visitors per group, as a double.
 
-    With ``rsd=0.01`` the sketch has 2^14 registers (about 12 KiB per group), so a
-    5% bound is several standard errors wide; repeated ids never raise the
-    estimate, and the hash is fixed, so runs are deterministic.
+    With ``rsd=0.01`` a sketch has 2^14 registers, so a 5% bound is several standard
+    errors wide; groups of a few visitors are counted exactly. Every estimate comes
+    from a union of four sketches, one for each hashed quarter of the visitors, so it
+    does not depend on how the rows were partitioned.
     """
-    agg = F.approx_count_distinct(F.col(VISITOR), rsd).cast("double").alias(alias)
-    return df.groupBy(*by).agg(agg) if by else df.agg(agg)
+    size = max(4, min(21, math.ceil(2 * math.log2(1.04 / rsd))))
+    quarter = F.pmod(F.xxhash64(VISITOR), F.lit(4)).alias("quarter")
+    sketches = df.groupBy(*by, quarter).agg(F.hll_sketch_agg(VISITOR, size).alias("sketch"))
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("double").alias(alias)
+    return sketches.groupBy(*by).agg(estimate) if by else sketches.agg(estimate)
 
 
 def largest_first(df: DataFrame, metric: str, *tie_keys: str) -> DataFrame:

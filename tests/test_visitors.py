@@ -122,3 +122,13 @@ def test_plan_prunes_columns_and_pushes_prefix(spark, sf001):
     assert "StringStartsWith(date,202407)" in plan
     assert "ReadSchema: struct<fullVisitorId:string,date:string,geoNetwork:struct<country:string>>" in plan
     assert "Python" not in plan
+
+
+def test_estimates_of_small_groups_stay_close_and_ignore_partitioning(spark):
+    from fennec.operators.visitors import approx_distinct_visitors
+
+    # Made-up visitors: 2,000 groups of 15.
+    rows = spark.range(30_000).selectExpr("id % 2000 AS g", "concat('v', id) AS fullVisitorId")
+    one = {tuple(r) for r in approx_distinct_visitors(rows.coalesce(1), "g").collect()}
+    assert one == {tuple(r) for r in approx_distinct_visitors(rows.repartition(7), "g").collect()}
+    assert all(abs(n - 15) <= 0.75 for _, n in one)
