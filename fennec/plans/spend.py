@@ -19,7 +19,7 @@ from fennec.operators import schedule as S
 from fennec.operators import spend as P
 from fennec.session import new_work_dir, query
 from fennec.sources import csv_export, entity_store
-from fennec.sources.tables import read_table, spread_for_parsing
+from fennec.sources.tables import read_table
 
 DEFAULT_AS_OF = "2025-01-15 12:30:00"
 
@@ -30,10 +30,10 @@ SPEND_TABLE_SCHEMA = T.StructType([
 ])
 
 
-def _parsed(spark: SparkSession, data_dir: str, spread: bool = True, zone: str | None = None) -> DataFrame:
+def _parsed(spark: SparkSession, data_dir: str, zone: str | None = None) -> DataFrame:
     clock.require_utc(spark)
     messages = read_table(spark, data_dir, "spend_messages")
-    return P.parse_messages(spread_for_parsing(messages) if spread else messages, zone)
+    return P.parse_messages(messages, zone)
 
 
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,19 +156,14 @@ def materialize_spend_table(spark: SparkSession, data_dir: str, path: str,
     """Decode the messages once into a Parquet spend table partitioned by UTC event date.
 
     Later jobs read the table instead of re-parsing JSON, and date filters prune
-    its partitions. Large inputs keep their splits: messages arrive roughly in
-    time order, so each task writes files for few dates. A small input dealt out
-    to more tasks for parsing is gathered back by a range of (date, time) first,
-    so tasks still write few files each and a busy date can span several tasks.
+    its partitions. Messages arrive roughly in time order, so each task writes files
+    for few dates.
     """
     clock.require_utc(spark)
     messages = read_table(spark, data_dir, "spend_messages")
-    spread = spread_for_parsing(messages)
-    rows = P.decoded(P.parse_messages(spread))
+    rows = P.decoded(P.parse_messages(messages))
     cols = ["timestamp", "location", "spend"] + (["publish_time"] if with_publish_time else [])
     rows = rows.select(*cols, F.to_date("timestamp").alias("event_date"))
-    if spread is not messages:
-        rows = rows.repartitionByRange(spread.rdd.getNumPartitions(), "event_date", "timestamp")
     rows.write.mode("errorifexists").partitionBy("event_date").parquet(path)
     return spark.read.parquet(path)
 
@@ -191,25 +186,29 @@ def upsert_hourly_window(spark: SparkSession, spend: DataFrame, store: str,
     entity_store.upsert_entities(spark, P.as_entities(totals), store)
 
 
-DEFAULT_UPSERT_WINDOWS = (
-    # Overlapping, repeated and out of order; together they cover the whole period.
-    ("2025-01-01", "2025-04-02"),
-    ("2024-09-30", "2024-11-15"),
-    ("2024-11-01", "2025-01-10"),
-    ("2024-10-20 06:30:00", "2024-10-27 05:15:00"),
-    ("2024-10-01", "2024-11-15"),
-)
+def upsert_windows(spend: DataFrame) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Overlapping windows, out of order and one repeated, that cover every row of ``spend``."""
+    low, high = spend.agg(F.min("event_date"), F.max("event_date")).first()
+    if low is None:
+        return []
+    start = dt.datetime.combine(low, dt.time())
+    days = (high - low).days + 1
+    at = lambda part: start + dt.timedelta(days=-(-days * part // 4))
+    return [(at(2), at(4)), (at(0), at(1)), (at(1), at(3)), (at(0), at(1))]
 
 
 @query
 def hourly_spend_upsert(spark: SparkSession, data_dir: str,
-                        windows: Sequence[tuple[str, str]] = DEFAULT_UPSERT_WINDOWS,
+                        windows: Sequence[tuple[str, str]] | None = None,
                         store: str | None = None) -> DataFrame:
-    """Merge hourly totals into a keyed table window by window; read the table back."""
+    """Merge hourly totals into a keyed table window by window; read the table back.
+
+    Without ``windows``, they are taken from the data and cover all of it.
+    """
     work = new_work_dir(spark, "hourly_spend_upsert")
     store = store or f"{work}/store"
     spend = materialize_spend_table(spark, data_dir, f"{work}/spend_table")
-    for start, end in windows:
+    for start, end in upsert_windows(spend) if windows is None else windows:
         upsert_hourly_window(spark, spend, store, start, end)
     return entity_store.read_entities(spark, store)
 
