@@ -23,7 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from fennec.llm.words import slices
+from fennec.llm.words import SMALL_SLICE, slices
 
 
 
@@ -41,7 +41,7 @@ def _latin(kind: str) -> str:
 _ANY_WORDS = regex.compile(word_pattern(r"\p{L}", r"\p{N}", r"\s"))
 #: The same for Latin-1 texts, with the faster matcher of the standard library.
 _LATIN_WORDS = re.compile(word_pattern(_latin("L"), _latin("N"), r"\t-\r \x85\xa0"))
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 150_000
 _NEVER = np.int64(1 << 40)
 
 
@@ -225,7 +225,7 @@ class BytePairCodec:
 
 @lru_cache(maxsize=2)
 def codec(definition: str) -> BytePairCodec:
-    """The codec of a tokenizer file's content, built once in each Python process."""
+    """The codec of a tokenizer file's content, built once for each task."""
     return BytePairCodec(definition)
 
 
@@ -241,11 +241,12 @@ def encode(docs: DataFrame, tokenizer_path: str, column: str = "token_ids") -> D
 
     def run(batches):
         own = codec(shipped.value)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             ids = own.encode_batch([text or "" for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.binary()) if name == column else batch.column(name)
                  for name in batch.schema.names], batch.schema.names)
+        codec.cache_clear()  # Python workers outlive a task and go on to others
     return out.mapInArrow(run, out.schema)
 
 
@@ -257,7 +258,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, column: str = "token_ids") -
 
     def run(batches):
         own = codec(shipped.value)
-        for batch in slices(batches, column):
+        for batch in slices(batches, column, SMALL_SLICE):
             texts = [own.decode(ids or b"") for ids in batch.column(column).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:-1]), pa.array(texts, pa.string())],
                                              names)
@@ -271,11 +272,12 @@ def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches):
         own = codec(shipped.value)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             ids = own.encode_batch([text or "" for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()),
                  pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
                  pa.array([hashlib.sha256(own.decode(x).encode()).hexdigest() for x in ids], pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        codec.cache_clear()  # Python workers outlive a task and go on to others
     return docs.select("doc_id", "text").mapInArrow(run, schema)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fennec.llm.words import free_name, list_column, mix, slices, split_words, text_bytes
+from fennec.llm.words import SMALL_SLICE, free_name, list_column, mix, slices, split_words, text_bytes
 
 FIT_ROWS = 20_000
 POOL_ROWS = 20_000
@@ -120,7 +120,7 @@ class CoTrained:
 
     def __init__(self, views: list[np.ndarray], labels: np.ndarray, pool: list[np.ndarray],
                  categorical: tuple[tuple[int, ...], ...] = ((), (0, 1)), rounds: int = ROUNDS):
-        held = np.arange(len(labels)) % 4 == 3
+        held = np.random.default_rng(0).permutation(len(labels)) % 4 == 3  # no pattern in the rows matters
         self.views = [BinnedClassifier(v[~held], c) for v, c in zip(views, categorical)]
         taught = [np.full(len(pool[0]), np.nan) for _ in views]
         for _ in range(rounds):
@@ -165,7 +165,7 @@ def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
 def _collect_views(rows: DataFrame) -> list[np.ndarray]:
     """Text features, metadata features and ``quality`` (NaN: not labelled) of a bounded sample."""
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             quality = batch.column("quality").to_numpy(zero_copy_only=False).astype(float)
             table = np.column_stack([*_views(batch), quality])
             yield pa.RecordBatch.from_arrays(
@@ -200,7 +200,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, column: str = "quality_s
         return out
 
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             score = pa.array(model.score(_views(batch.select(view))), pa.float64())
             yield pa.RecordBatch.from_arrays(
                 [score if name == column else batch.column(name) for name in batch.schema.names], batch.schema.names)

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
+#: For steps that hold many values for each byte or word.
+SMALL_SLICE = 1 << 20
 _HASH_BLOCK = 1 << 18
 
 _CODES = np.arange(256, dtype=np.uint8)
@@ -143,6 +145,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         for low, high in zip(cuts, cuts[1:]):
             if high > low:
                 yield batch.slice(low, high - low)
+    pa.default_memory_pool().release_unused()  # Python workers outlive a task and go on to others
 
 
 def free_name(df: DataFrame, name: str) -> str:
