@@ -136,7 +136,8 @@ class CoTrained:
             chance = _probability(logits @ self.blend)
             slope = logits.T @ (labels[held] - chance) - 0.1 * (self.blend - [1, 0, 0])
             bend = (logits * (chance * (1 - chance))[:, None]).T @ logits + 0.1 * np.eye(3)
-            self.blend = self.blend + np.linalg.solve(bend, slope)
+            step = np.linalg.solve(bend, slope)
+            self.blend = self.blend + step / max(1.0, np.abs(step).max())  # short steps cannot overshoot
 
     @staticmethod
     def _teach(view: BinnedClassifier, rows, labels, pool, taught) -> None:
