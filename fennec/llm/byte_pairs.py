@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from fennec.llm.words import SMALL_SLICE, slices
 
 
-
 def word_pattern(letter: str, number: str, space: str) -> str:
     """How byte-level BPE cuts text into words, for given character classes."""
     return (f"[ ]?[{letter}]++|[ ]?[{number}]++|'(?:[stmd]|re|ve|ll)|[ ]?[^{space}{letter}{number}]++"
@@ -52,6 +51,19 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def token_table(model: dict) -> list[bytes]:
+    """The bytes of every token id of a tokenizer file."""
+    letters = byte_letters()
+    tokens = {i: bytes(letters[c] for c in token) for token, i in model["model"]["vocab"].items()}
+    tokens |= {t["id"]: t["content"].encode() for t in model["added_tokens"]}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
+def decode_ids(ids: bytes, table: list[bytes]) -> str:
+    """Text of encoded ids; bytes that are not valid UTF-8 become replacement characters."""
+    return b"".join([table[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
+
+
 class BytePairCodec:
     """Encoder and decoder for one vocabulary."""
 
@@ -60,13 +72,8 @@ class BytePairCodec:
         letters = byte_letters()
         vocabulary = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        size = max([*vocabulary.values(), *self.special.values()]) + 1
-        self.token_bytes = [b""] * size
-        for token, i in vocabulary.items():
-            self.token_bytes[i] = token
-        for token, i in self.special.items():
-            self.token_bytes[i] = token.encode()
-        self.size = size
+        self.token_bytes = token_table(model)
+        self.size = size = len(self.token_bytes)
         self.single = np.array([vocabulary[bytes([b])] for b in range(256)], np.int64)
         # A token's parts are those of its earliest merge.
         self.left, self.right = np.full(size, -1, np.int64), np.full(size, -1, np.int64)
@@ -218,9 +225,7 @@ class BytePairCodec:
         return [b"".join([known[w] for w in own]) for own in pieces]
 
     def decode(self, ids: bytes) -> str:
-        """Text of encoded ids; bytes that are not valid UTF-8 become replacement characters."""
-        table = self.token_bytes
-        return b"".join([table[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
+        return decode_ids(ids, self.token_bytes)
 
 
 @lru_cache(maxsize=2)
@@ -257,9 +262,9 @@ def decode(encoded: DataFrame, tokenizer_path: str, column: str = "token_ids") -
     schema = encoded.withColumn("text", encoded[column].cast("string")).select(*names).schema
 
     def run(batches):
-        own = codec(shipped.value)
+        table = token_table(json.loads(shipped.value))
         for batch in slices(batches, column, SMALL_SLICE):
-            texts = [own.decode(ids or b"") for ids in batch.column(column).to_pylist()]
+            texts = [decode_ids(ids or b"", table) for ids in batch.column(column).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:-1]), pa.array(texts, pa.string())],
                                              names)
     return encoded.select(*names[:-1]).mapInArrow(run, schema)
