@@ -99,14 +99,15 @@ def prepare(spark: SparkSession) -> None:
     """Settings every query entry point relies on.
 
     Queries define dates and hours in UTC, so the session clock is set to UTC, and JSON
-    payloads may repeat keys. In
-    local mode the package is also shipped to the Python workers; on a cluster it
+    payloads may repeat keys. Rows go to Python workers in batches of a few megabytes,
+    however long their texts are. In local mode the package is also shipped to the Python workers; on a cluster it
     is installed on the executors (or passed with ``--py-files``).
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     # JSON objects with a repeated key are valid; the last value counts.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     if spark.sparkContext.master.startswith("local"):
         ship_package(spark)
 
