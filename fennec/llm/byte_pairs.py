@@ -188,7 +188,7 @@ class BytePairCodec:
         good = np.array([self._pairs.get(p, 2) for p in pairs.tolist()], np.int8)
         unknown = np.flatnonzero(good == 2)
         good[unknown] = self._compatible(pairs[unknown] // self.size, pairs[unknown] % self.size)
-        if len(self._pairs) > 4 * REMEMBERED_WORDS:
+        if len(self._pairs) > REMEMBERED_WORDS:
             self._pairs.clear()
         self._pairs.update(zip(pairs[unknown].tolist(), (good[unknown] == 1).tolist()))
         stored, ends = flat.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
@@ -239,8 +239,11 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, tokenizer_path: str, column: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of each text as binary (little-endian unsigned 32-bit integers)."""
+def encode(docs: DataFrame, tokenizer_path: str, column: str = "token_ids", decoded: bool = False) -> DataFrame:
+    """``docs`` with the token ids of each text as binary (little-endian unsigned 32-bit integers).
+
+    With ``decoded`` the text becomes what its token ids decode to, in the same pass.
+    """
     shipped = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     out = docs.withColumn(column, docs["text"].cast("binary"))
 
@@ -248,9 +251,12 @@ def encode(docs: DataFrame, tokenizer_path: str, column: str = "token_ids") -> D
         own = codec(shipped.value)
         for batch in slices(batches, limit=SMALL_SLICE):
             ids = own.encode_batch([text or "" for text in batch.column("text").to_pylist()])
+            new = {column: pa.array(ids, pa.binary())}
+            if decoded:
+                new["text"] = pa.array([own.decode(x) for x in ids], pa.string())
+            names = batch.schema.names
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.binary()) if name == column else batch.column(name)
-                 for name in batch.schema.names], batch.schema.names)
+                [new[name] if name in new else batch.column(name) for name in names], names)
         codec.cache_clear()  # Python workers outlive a task and go on to others
     return out.mapInArrow(run, out.schema)
 

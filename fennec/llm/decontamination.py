@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fennec.llm.words import ALPHANUMERIC, free_name, slices, split_words, window_hashes, within_text
+from fennec.llm.words import ALPHANUMERIC, SMALL_SLICE, free_name, slices, split_words, window_hashes, within_text
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
@@ -98,7 +98,7 @@ def _scan(index: WindowIndex, column: str, counted: str):
         for size, hashes in index.hashes.items():
             filters[size] = np.zeros(1 << 20, bool)
             filters[size][hashes >> np.uint64(44)] = True
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             words = split_words(batch.column("text"), ALPHANUMERIC, lower=True)
             own, texts = words.hashes(), words.texts()
             found = defaultdict(list)
