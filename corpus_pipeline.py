@@ -42,8 +42,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     prepare(spark)
-    tokenizer = default_tokenizer()
-    return byte_pairs.decode(byte_pairs.encode(docs, tokenizer), tokenizer)
+    return byte_pairs.encode(docs, default_tokenizer(), decoded=True)
 
 
 STAGES = [
