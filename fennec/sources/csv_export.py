@@ -1,72 +1,66 @@
-"""Whole-table CSV exports to one fixed location, replaced atomically.
+"""Whole-table CSV exports to one fixed folder, replaced as a whole.
 
-Each export is written as a new version folder ``v=<utc stamp>-<id>`` under the
-export location. Spark's committer writes ``_SUCCESS`` only after every file is in
-place, and readers take the newest version that has it, so a half-written export
-is never visible and a new export replaces the previous one for every reader.
-Old versions stay until a retention job removes them; nothing here deletes data.
+An export is written beside its folder first and moved into place when complete, so
+any CSV reader of the folder sees one whole export and never a half-written one. The
+export that was there before is moved aside, to a sibling folder whose name begins
+with an underscore; a retention job may remove those, nothing here deletes data.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from fennec.sources import files
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Marker for "unquoted empty field" when reading back, so that a quoted empty
-# field ("") reads as an empty string and an unquoted empty one as null.
-_NULL_MARKER = "\u0000"
 
 
-def export_csv(df: DataFrame, location: str) -> str:
-    """Write ``df`` as CSV with a header into a new version folder; returns its path.
+def _field(df: DataFrame, name: str) -> Column:
+    """A value as CSV: null is empty, and text is quoted where a reader could misread it."""
+    if isinstance(df.schema[name].dataType, TimestampType):
+        return F.coalesce(F.date_format(name, TIMESTAMP_FORMAT), F.lit(""))
+    text = F.col(name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when(text.rlike(r'^$|[,"\r\n\x00]|^\s|\s$'), quoted).otherwise(text)
 
-    Nulls are empty unquoted fields, empty strings are ``""``, and values with a
-    comma, quote or line break are quoted with inner quotes doubled. Timestamps are
-    written as UTC text ``yyyy-MM-dd HH:mm:ss`` (the session zone must be UTC).
-    """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{location.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
-    (df.write
-     .option("header", True)
-     .option("quote", '"')
-     .option("escape", '"')
-     .option("nullValue", None)
-     .option("emptyValue", '""')
-     .option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .option("timestampFormat", TIMESTAMP_FORMAT)
-     .csv(version))
-    return version
 
+def export_csv(df: DataFrame, location: str) -> str:
+    """Write ``df`` as CSV files with a header to the folder ``location``; returns its path.
 
-def latest_export(spark: SparkSession, location: str) -> str | None:
-    """Path of the newest complete export version, or None when there is none."""
-    root = location.rstrip("/")
-    for name in reversed(files.list_dirs(spark, root)):
-        if name.startswith("v=") and files.exists(spark, f"{root}/{name}/_SUCCESS"):
-            return f"{root}/{name}"
-    return None
+    Nulls are empty unquoted fields, empty strings are ``""``, and values with a comma,
+    quote, line break or outer space are quoted with inner quotes doubled. Timestamps
+    are written as UTC text ``yyyy-MM-dd HH:mm:ss`` (the session zone must be UTC). A
+    table without rows gives an empty file.
+    """
+    location = location.rstrip("/")
+    parent, name = location.rsplit("/", 1)
+    run = uuid.uuid4().hex[:12]
+    line = F.concat_ws(",", *[_field(df, c) for c in df.columns])
+    # The first row of each partition, and so of each file, follows the header.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    (df.select(F.when(first, F.concat(F.lit(",".join(df.columns) + "\n"), line)).otherwise(line).alias("value"))
+     .write.mode("errorifexists").text(f"{parent}/_{name}-new-{run}"))
+    if files.exists(df.sparkSession, location):
+        files.move(df.sparkSession, location, f"{parent}/_{name}-before-{run}")
+    files.move(df.sparkSession, f"{parent}/_{name}-new-{run}", location)
+    return location
 
 
 def read_csv_export(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read the current export back with its header, values unchanged."""
-    version = latest_export(spark, location)
-    if version is None:
-        return spark.createDataFrame([], schema)
     return (spark.read.schema(schema)
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", True)
-            .option("nullValue", _NULL_MARKER)
+            # What an unquoted empty field is read as: a text that no value has.
+            .option("nullValue", uuid.uuid4().hex)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("timestampFormat", TIMESTAMP_FORMAT)
             .option("mode", "FAILFAST")
-            .csv(version))
+            .csv(location))

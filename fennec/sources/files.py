@@ -37,6 +37,21 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder; ``target`` must not exist."""
+    source, fs = _fs(spark, path)
+    final, _ = _fs(spark, target)
+    if fs.exists(final) or not fs.rename(source, final):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, number of files and time of the last change of a table's file or folder."""
+    jpath, fs = _fs(spark, path)
+    summary = fs.getContentSummary(jpath)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(jpath).getModificationTime()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of all entries (files and folders) in ``path``, sorted; empty when missing."""
     jpath, fs = _fs(spark, path)

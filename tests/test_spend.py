@@ -94,15 +94,17 @@ def test_replay_round_trip(spark):
 
 def test_csv_export_round_trip_and_replace(spark, scratch):
     rows = [(dt.datetime(2025, 1, 1, 0, 0, 1), v, i) for i, v in
-            enumerate(["a,b", 'q"q', "line\nbreak", "", None, " lead", "trail ", "Jyväskylä​"])]
+            enumerate(["a,b", 'q"q', "line\nbreak", "", None, " lead", "trail ", "\0", "Jyväskylä​"])]
     df = spark.createDataFrame(rows, plans.SPEND_TABLE_SCHEMA)
     first = csv_export.export_csv(df, f"{scratch}/export")
     back = csv_export.read_csv_export(spark, f"{scratch}/export", plans.SPEND_TABLE_SCHEMA)
     assert sorted(back.collect(), key=lambda r: r.spend) == sorted(df.collect(), key=lambda r: r.spend)
-    text = "".join(open(p).read() for p in __import__("glob").glob(f"{first}/*.csv"))
+    text = "".join(open(p).read() for p in __import__("glob").glob(f"{first}/part-*"))
     assert text.startswith("timestamp,location,spend\n")
     assert '2025-01-01 00:00:01,"",3' in text and "2025-01-01 00:00:01,,4" in text
+    assert '," lead",5' in text and ',"trail ",6' in text
     csv_export.export_csv(df.limit(2), f"{scratch}/export")
+    assert spark.read.option("header", True).csv(f"{scratch}/export").count() == 2   # any reader sees the last one
     assert csv_export.read_csv_export(spark, f"{scratch}/export", plans.SPEND_TABLE_SCHEMA).count() == 2
 
 
