@@ -7,13 +7,13 @@
 * job, education and month become vocabulary indices that the network maps to
   learned vectors (-1, outside the vocabulary, maps to zeros).
 
-The fitted encoding is a handful of numbers, kept with the model as JSON.
+The fitted encoding, a handful of numbers and the vocabularies, is kept with the model as JSON.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,15 @@ EMBEDDED = V.EMBEDDING_FEATURES
 class Encoding:
     stats: dict[str, tuple[float | None, float | None]]
     n_rows: int = 0
+    vocabularies: dict[str, list[str]] = field(default_factory=lambda: V.VOCABULARIES)
 
     @property
     def dense_width(self) -> int:
-        return len(NUMERIC) + sum(len(V.VOCABULARIES[n]) for n in INDICATORS)
+        return len(NUMERIC) + sum(len(self.vocabularies[n]) for n in INDICATORS)
 
     @property
     def vocab_sizes(self) -> list[int]:
-        return [len(V.VOCABULARIES[n]) for n in EMBEDDED]
+        return [len(self.vocabularies[n]) for n in EMBEDDED]
 
     def dense(self) -> Column:
         parts = []
@@ -48,21 +49,21 @@ class Encoding:
             else:
                 z = (F.col(name).cast("double") - F.lit(mean)) / F.lit(std)
             parts.append(z)
-        blocks = [V.one_hot(V.vocab_index(F.col(n), V.VOCABULARIES[n]), len(V.VOCABULARIES[n]))
+        blocks = [V.one_hot(V.vocab_index(F.col(n), self.vocabularies[n]), len(self.vocabularies[n]))
                   for n in INDICATORS]
         return F.concat(F.array(*parts), *blocks)
 
     def indices(self) -> Column:
-        return F.array(*[V.vocab_index(F.col(n), V.VOCABULARIES[n]) for n in EMBEDDED])
+        return F.array(*[V.vocab_index(F.col(n), self.vocabularies[n]) for n in EMBEDDED])
 
     def to_json(self) -> str:
         return json.dumps({"stats": {k: list(v) for k, v in self.stats.items()},
-                           "vocabularies": V.VOCABULARIES})
+                           "vocabularies": self.vocabularies})
 
     @classmethod
     def from_json(cls, text: str) -> "Encoding":
         doc = json.loads(text)
-        return cls({k: (v[0], v[1]) for k, v in doc["stats"].items()})
+        return cls({k: (v[0], v[1]) for k, v in doc["stats"].items()}, vocabularies=doc["vocabularies"])
 
 
 def fit_encoding(train_rows: DataFrame) -> Encoding:

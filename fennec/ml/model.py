@@ -62,7 +62,7 @@ class PropensityModel:
         cols = []
         k = self.settings.embedding_size
         for name, table in self.embedding_vectors().items():
-            idx = V.vocab_index(F.col(name), V.VOCABULARIES[name])
+            idx = V.vocab_index(F.col(name), self.encoding.vocabularies[name])
             vectors = F.array(*[F.array(*[F.lit(float(x)) for x in vec]) for vec in table])
             zeros = F.array(*[F.lit(0.0)] * k)
             cols.append(F.when(idx >= 0, vectors[idx]).otherwise(zeros).alias(f"{name}_embedding"))

@@ -54,8 +54,6 @@ def layout_for(encoding: Encoding, settings: Settings) -> N.Layout:
                     settings.hidden_units)
 
 
-MAX_ROWS_PER_TASK = 1_000_000
-
 ROUND_SCHEMA = "n long, params array<double>, m array<double>, v array<double>, loss double"
 
 
@@ -117,13 +115,14 @@ def _save_state(spark: SparkSession, state_dir: str, round_index: int, doc: dict
     files.write_small_file(spark, f"{state_dir}/round={round_index:06d}.json", json.dumps(doc))
 
 
-def _complete_encoded(spark: SparkSession, state_dir: str) -> tuple[str, int, int] | None:
-    """The completely written encoded table of this state folder, with its task and slice counts."""
+def _complete_encoded(spark: SparkSession, state_dir: str) -> list[tuple[int, int, int, str]]:
+    """Completely written encoded tables: the slice each ends before, task and slice counts, path."""
+    found = []
     for name in files.list_dirs(spark, state_dir):
         if name.startswith("encoded-") and files.exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            _, p, sl, _ = name.split("-", 3)
-            return f"{state_dir}/{name}", int(p[1:]), int(sl[1:])
-    return None
+            _, parts, slices, end, _ = name.split("-", 4)
+            found.append((int(end[1:]), int(parts[1:]), int(slices[1:]), f"{state_dir}/{name}"))
+    return sorted(found)
 
 
 def _load_latest_state(spark: SparkSession, state_dir: str) -> tuple[int, dict] | None:
@@ -167,39 +166,41 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     if n_rows == 0:
         usable.unpersist()
         raise ValueError("no training rows with a usable label")
-    # Enough rows per task for several batches, but at most MAX_ROWS_PER_TASK rows
-    # (about 256 MiB of encoded features) in one task, however large the data.
+    # As many tasks as the cluster shuffles to, fewer if they had less than a few batches each.
     max_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(max_parts, n_rows // (settings.batch_size * 4)))
-    parts = max(parts, math.ceil(n_rows / MAX_ROWS_PER_TASK))
     # A round uses round_steps batches per task; slices hold about two rounds' worth,
     # so each round reads one slice of the encoded table instead of all of it.
     rows_per_round = parts * settings.round_steps * settings.batch_size * 2
     n_slices = max(1, n_rows // rows_per_round)
-    existing = _complete_encoded(spark, state_dir)
-    if existing is not None:
+    encoded_tables = _complete_encoded(spark, state_dir)
+    if encoded_tables:
         # Resuming: keep the layout the rows were written with.
-        data_path, parts, n_slices = existing
-    else:
+        _, parts, n_slices, _ = encoded_tables[0]
+    # Stop at the step limit, or earlier at the epoch limit when one is set: every
+    # round consumes parts x round_steps x batch_size rows.
+    rounds = max(1, math.ceil(settings.train_steps / settings.round_steps))
+    if settings.num_epochs is not None:
+        per_round = parts * settings.round_steps * settings.batch_size
+        rounds = max(1, min(rounds, math.ceil(settings.num_epochs * n_rows / per_round)))
+    # Only slices that some round reads are written; a longer training adds the next ones.
+    begin, end = encoded_tables[-1][0] if encoded_tables else 0, min(n_slices, rounds)
+    if begin < end:
         # A new folder each time: a folder left half-written by a stopped run is
         # never overwritten, only ignored. Its name records the layout.
-        data_path = f"{state_dir}/encoded-p{parts}-s{n_slices}-{uuid.uuid4().hex[:12]}"
+        data_path = f"{state_dir}/encoded-p{parts}-s{n_slices}-e{end}-{uuid.uuid4().hex[:12]}"
         h = F.xxhash64(F.lit(settings.seed), "line_id")
         (encoded.select("dense", "idx", "label", h.alias("key"),
                         F.pmod(F.xxhash64(h), F.lit(parts)).cast("int").alias("sub"),
                         F.pmod(h, F.lit(n_slices)).cast("int").alias("slice"))
-         .repartition(n_slices * parts, "slice", "sub")
+         .where((F.col("slice") >= begin) & (F.col("slice") < end))
+         .repartition((end - begin) * parts, "slice", "sub")
          .write.mode("errorifexists").partitionBy("slice").parquet(data_path))
+        encoded_tables.append((end, parts, n_slices, data_path))
     usable.unpersist()
-    table = spark.read.parquet(data_path)
+    tables = [(end, spark.read.parquet(path)) for end, _, _, path in encoded_tables]
 
     layout = layout_for(encoding, settings)
-    # Stop at the step limit, or earlier at the epoch limit when one is set: every
-    # round consumes parts x round_steps x batch_size rows.
-    rounds = max(1, math.ceil(settings.train_steps / settings.round_steps))
-    if settings.num_epochs is not None:
-        per_round = parts * settings.round_steps * settings.batch_size
-        rounds = max(1, min(rounds, math.ceil(settings.num_epochs * n_rows / per_round)))
     saved = _load_latest_state(spark, state_dir)
     if saved is not None and not _same_run(saved[1].get("settings"), settings):
         raise ValueError(f"{state_dir} holds the state of a training run with other settings; "
@@ -216,6 +217,7 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
         fn = _round_function(layout, flat, m, v, t, settings, r)
         # Rows go to tasks by their stored sub-partition, so the assignment does not
         # depend on how the slice's files are split.
+        table = next(t for end, t in tables if r % n_slices < end)
         data = table.where(F.col("slice") == F.lit(r % n_slices)).drop("slice").repartition(parts, "sub")
         results = data.mapInArrow(fn, ROUND_SCHEMA).collect()
         if not results:

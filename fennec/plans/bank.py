@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fennec.session import query
+from fennec.session import new_work_dir, query
 from pyspark.sql import functions as F
 
 from fennec.functions import vocab as V
@@ -23,10 +23,19 @@ def decoded_lines(spark: SparkSession, data_dir: str, header: bool = False) -> D
     return B.decoded_lines(_parsed_lines(spark, data_dir, header))
 
 
+def quarantine(rejects: DataFrame, job: str, path: str | None = None) -> None:
+    """Keep rejected rows with their reasons as a table in ``path``, or in the job's own work folder."""
+    path = path or f"{new_work_dir(rejects.sparkSession, job)}/rejects"
+    rejects.write.mode("errorifexists").parquet(path)
+
+
 @query
-def bank_csv_decode(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
-    """Valid CSV lines as 20 typed fields, empty fields defaulted."""
-    return decoded_lines(spark, data_dir, header)
+def bank_csv_decode(spark: SparkSession, data_dir: str, header: bool = False,
+                    rejects: str | None = None) -> DataFrame:
+    """Valid CSV lines as 20 typed fields, empty fields defaulted; the others go to the table ``rejects``."""
+    parsed = _parsed_lines(spark, data_dir, header)
+    quarantine(B.line_rejects(parsed), "bank_csv_decode", rejects)
+    return B.decoded_lines(parsed)
 
 
 @query
@@ -45,9 +54,11 @@ def bank_line_rejects_by_file(spark: SparkSession, data_dir: str, header: bool =
 
 
 @query
-def bank_json_instance_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid JSON scoring instances as the 19 typed features."""
-    return B.decoded_instances(B.parse_instances(read_table(spark, data_dir, "bank_instances")))
+def bank_json_instance_decode(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Valid JSON scoring instances as the 19 typed features; the others go to the table ``rejects``."""
+    parsed = B.parse_instances(read_table(spark, data_dir, "bank_instances"))
+    quarantine(B.instance_rejects(parsed), "bank_json_instance_decode", rejects)
+    return B.decoded_instances(parsed)
 
 
 @query
@@ -109,10 +120,15 @@ def fitted_stats(stats: DataFrame) -> dict[str, tuple[float | None, float | None
 
 
 @query
-def bank_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every decoded row's numeric features standardized with training-row statistics."""
-    stats = fitted_stats(bank_standardize_stats(spark, data_dir))
-    return B.standardize(decoded_lines(spark, data_dir), stats)
+def bank_standardize(spark: SparkSession, data_dir: str, stats_path: str | None = None) -> DataFrame:
+    """Every decoded row's numeric features standardized with training-row statistics.
+
+    The fitted statistics are saved as a table in ``stats_path``, so that later rows can
+    be standardized alike.
+    """
+    stats_path = stats_path or f"{new_work_dir(spark, 'bank_standardize')}/stats"
+    bank_standardize_stats(spark, data_dir).write.mode("errorifexists").parquet(stats_path)
+    return B.standardize(decoded_lines(spark, data_dir), fitted_stats(spark.read.parquet(stats_path)))
 
 
 @query

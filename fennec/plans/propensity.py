@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from fennec.ml import network as N
 from fennec.ml.model import PropensityModel
 from fennec.ml.trainer import Settings, train
-from fennec.operators import bank as B
 from fennec.operators.metrics import binary_metrics
 from fennec.plans import bank as bank_plans
-from fennec.session import new_work_dir, query
+from fennec.session import new_work_dir, query, table_path
 from fennec.sources import files
-from fennec.sources.tables import read_stream_table, read_table
+from fennec.sources.tables import read_stream_table
 from fennec.streaming.scoring import start_scoring
 from fennec.streaming.sinks import BATCH_COLUMN
 
@@ -37,21 +36,25 @@ def _settings(**overrides) -> Settings:
 
 
 @query
-def trained_model_path(spark: SparkSession, data_dir: str, settings: Settings) -> str:
-    """Train (once per application, data folder and settings) and save; return the model path."""
-    key = (spark.sparkContext.applicationId, data_dir, tuple(sorted(asdict(settings).items())))
+def trained_model_path(spark: SparkSession, data_dir: str, settings: Settings, state: str | None = None) -> str:
+    """Train (once per application, state of the data and settings) and save; return the model path.
+
+    With a ``state`` folder, a training that was stopped there goes on from its last saved round.
+    """
+    data = files.fingerprint(spark, table_path(data_dir, "bank_lines"))
+    key = (spark.sparkContext.applicationId, data_dir, data, tuple(sorted(asdict(settings).items())))
     path = _TRAINED.get(key)
-    if path and files.exists(spark, path):
+    if state is None and path and files.exists(spark, path):
         return path
     work = new_work_dir(spark, "propensity_train")
-    model = train(spark, bank_plans.training_rows(spark, data_dir), settings, f"{work}/state")
+    model = train(spark, bank_plans.training_rows(spark, data_dir), settings, state or f"{work}/state")
     path = model.save(spark, f"{work}/models", MODEL_NAME, MODEL_VERSION)
     _TRAINED[key] = path
     return path
 
 
-def _model(spark: SparkSession, data_dir: str, settings: Settings) -> PropensityModel:
-    return PropensityModel.load(spark, trained_model_path(spark, data_dir, settings))
+def _model(spark: SparkSession, data_dir: str, settings: Settings, state: str | None = None) -> PropensityModel:
+    return PropensityModel.load(spark, trained_model_path(spark, data_dir, settings, state))
 
 
 def _evaluate(model: PropensityModel, eval_rows: DataFrame) -> DataFrame:
@@ -63,12 +66,16 @@ def _evaluate(model: PropensityModel, eval_rows: DataFrame) -> DataFrame:
 @query
 def propensity_train(spark: SparkSession, data_dir: str, first_layer_size: int = 24, num_layers: int = 3,
                      scale_factor: float = 0.7, embedding_size: int = 4, batch_size: int = 128,
-                     train_steps: int | None = None, seed: int = 42) -> DataFrame:
-    """Train on the training files; probability and predicted label of every evaluation row."""
+                     train_steps: int | None = None, seed: int = 42, num_epochs: float | None = None,
+                     state: str | None = None) -> DataFrame:
+    """Train on the training files; probability and predicted label of every evaluation row.
+
+    ``state`` names the folder for the training state; a stopped call resumes from it.
+    """
     settings = _settings(first_layer_size=first_layer_size, num_layers=num_layers, scale_factor=scale_factor,
                          embedding_size=embedding_size, batch_size=batch_size, train_steps=train_steps,
-                         seed=seed)
-    model = _model(spark, data_dir, settings)
+                         seed=seed, num_epochs=num_epochs)
+    model = _model(spark, data_dir, settings, state)
     return model.score(bank_plans.evaluation_rows(spark, data_dir), ["line_id"]).select(
         "line_id", "probability", "predicted_label")
 
@@ -89,9 +96,8 @@ def propensity_model_export(spark: SparkSession, data_dir: str, root: str | None
     path = model.save(spark, root, MODEL_NAME, MODEL_VERSION)
     loaded = PropensityModel.load(spark, path)
     rows = bank_plans.evaluation_rows(spark, data_dir)
-    before = model.score(rows, ["line_id"]).select("line_id", F.col("probability").alias("probability_before"))
-    after = loaded.score(rows, ["line_id"]).select("line_id", F.col("probability").alias("probability_after"))
-    return before.join(after, "line_id")
+    return rows.select("line_id", model.probability().alias("probability_before"),
+                       loaded.probability().alias("probability_after"))
 
 
 @query
@@ -103,10 +109,11 @@ def propensity_score_csv(spark: SparkSession, data_dir: str, model_path: str | N
 
 
 @query
-def propensity_score_json(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every valid JSON scoring instance; invalid ones are quarantined elsewhere."""
+def propensity_score_json(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                          rejects: str | None = None) -> DataFrame:
+    """Score every valid JSON scoring instance; invalid ones go to the table ``rejects``."""
     model = PropensityModel.load(spark, model_path or trained_model_path(spark, data_dir, Settings()))
-    rows = B.decoded_instances(B.parse_instances(read_table(spark, data_dir, "bank_instances")))
+    rows = bank_plans.bank_json_instance_decode(spark, data_dir, rejects)
     return model.score(rows, ["instance_id"]).select("instance_id", "predicted_class", "probability")
 
 
@@ -127,10 +134,15 @@ def propensity_score_stream(spark: SparkSession, data_dir: str, model_path: str
 
 
 @query
-def propensity_train_and_evaluate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The whole task: train, evaluate every held-out row once and export the final model."""
-    settings = Settings()
-    model = _model(spark, data_dir, settings)
+def propensity_train_and_evaluate(spark: SparkSession, data_dir: str, root: str | None = None,
+                                  state: str | None = None, rejects: str | None = None, **settings) -> DataFrame:
+    """The whole task: train, evaluate every held-out row once and export the final model.
+
+    ``settings`` are the training parameters of ``Settings``. Malformed lines go to the
+    table ``rejects``; a stopped call resumes from the folder ``state``.
+    """
+    bank_plans.quarantine(bank_plans.bank_line_rejects(spark, data_dir), "propensity_train_and_evaluate", rejects)
+    model = _model(spark, data_dir, _settings(**settings), state)
     root = root or new_work_dir(spark, "propensity_train_and_evaluate")
     model.save(spark, root, MODEL_NAME, MODEL_VERSION)
     metrics = _evaluate(model, bank_plans.evaluation_rows(spark, data_dir))

@@ -63,17 +63,19 @@ def upsert_entities(spark: SparkSession, entities: DataFrame, store: str,
                     schema: T.StructType = HOURLY_SPEND_ENTITY) -> None:
     """Upsert ``entities`` into the store by ``entity_key`` (see the module notes).
 
-    The merged partitions are staged in a hidden folder this call creates inside
-    the store (readers skip names starting with '_'), and removed after the swap.
+    The new entities, computed once, and the merged partitions are staged in a hidden
+    folder this call creates inside the store (readers skip names starting with '_'), and removed after the swap.
     """
     staging = f"{store.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    new = entities.select(*[F.col(f.name) for f in schema.fields], _month().alias("month"))
-    merged = new
+    (entities.select(*[F.col(f.name) for f in schema.fields], _month().alias("month"))
+     .write.mode("errorifexists").parquet(f"{staging}/new"))
+    new = merged = spark.read.schema(_with_month(schema)).parquet(f"{staging}/new")
     if _has_partitions(spark, store):
         # The partitions a write touches are few (kinds x months of one run), so
         # they come back as a list and prune the store scan statically.
         touched = [tuple(r) for r in new.select(*PARTITION_COLUMNS).distinct().collect()]
         if not touched:
+            files.remove_own_folder(spark, staging)
             return
         cond = None
         for kind, month in touched:
@@ -81,10 +83,9 @@ def upsert_entities(spark: SparkSession, entities: DataFrame, store: str,
             cond = c if cond is None else cond | c
         old = _read_partitioned(spark, store, schema).where(cond)
         kept = old.join(new.select("entity_key"), "entity_key", "left_anti")
-        merged = new.unionByName(kept.select(*new.columns))
-    merged.write.mode("errorifexists").parquet(staging)
-    (spark.read.schema(_with_month(schema)).parquet(staging)
-     .write.mode("overwrite")
+        new.unionByName(kept.select(*new.columns)).write.mode("errorifexists").parquet(f"{staging}/merged")
+        merged = spark.read.schema(_with_month(schema)).parquet(f"{staging}/merged")
+    (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS)
      .parquet(store))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fennec.functions import vocab as V
 from fennec.operators import bank as B
+from fennec.plans import bank as plans
 from fennec.sources.tables import BANK_INSTANCES, BANK_LINES
 
 # A made-up marketing record, not a real customer.
@@ -129,3 +130,15 @@ def test_long_quoted_fields_decode(spark):
     inner = 'x,""' * 75_000
     row = spark.createDataFrame([(f'a,"{inner}",b',)], "line string").select(split_fields(F.col("line"))).first()[0]
     assert row == ["a", inner.replace('""', '"'), "b"]
+
+
+def test_rejects_and_statistics_are_kept_as_tables(spark, sf001, scratch):
+    valid = plans.bank_csv_decode(spark, sf001, rejects=f"{scratch}/lines").count()
+    kept = spark.read.parquet(f"{scratch}/lines")
+    assert kept.count() == plans.bank_line_rejects(spark, sf001).count() > 0
+    assert kept.where("reason IS NULL").count() == 0 and valid > 0
+    plans.bank_json_instance_decode(spark, sf001, rejects=f"{scratch}/instances")
+    assert spark.read.parquet(f"{scratch}/instances").count() == plans.bank_instance_rejects(spark, sf001).count()
+    plans.bank_standardize(spark, sf001, stats_path=f"{scratch}/stats")
+    assert (plans.fitted_stats(spark.read.parquet(f"{scratch}/stats"))
+            == plans.fitted_stats(plans.bank_standardize_stats(spark, sf001)))

@@ -126,3 +126,21 @@ def test_embedding_lookup_reads_learned_vectors(spark, sf001):
     assert got[2].job_embedding == [0.0] * 4 and got[2].education_embedding == [0.0] * 4
     assert got[3].job_embedding == [0.0] * 4 and got[3].month_embedding == table["month"][0]
     assert any(x != 0.0 for x in got[1].education_embedding)
+
+
+def test_saved_vocabularies_are_used_after_loading():
+    from fennec.ml.encoding import Encoding
+
+    own = {name: [*values, "added"] for name, values in bank.V.VOCABULARIES.items()}
+    loaded = Encoding.from_json(Encoding({}, vocabularies=own).to_json())
+    assert loaded.vocabularies == own and loaded.vocab_sizes[0] == len(bank.V.VOCABULARIES["job"]) + 1
+
+
+def test_stopped_training_query_resumes_from_its_state_folder(spark, sf001, scratch):
+    state = f"{scratch}/state"
+    propensity.propensity_train(spark, sf001, train_steps=50, state=state)
+    first = [n for n in __import__("os").listdir(state) if n.startswith("round=")]
+    rows = propensity.propensity_train_and_evaluate(spark, sf001, train_steps=100, state=state)
+    assert rows.first().n_eval_rows > 0
+    names = [n for n in __import__("os").listdir(state) if n.startswith("round=") and n.endswith(".json")]
+    assert set(first) < set(names) and len(names) == 2
