@@ -29,38 +29,24 @@ def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label"
         F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
         F.sum(F.when(F.col("y") == 1, 0).otherwise(1)).cast("bigint").alias("neg"))
     cum = running_totals(per_score, [F.col("s").desc()], {"tp": F.col("pos"), "fp": F.col("neg")})
-    totals = rows.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).cast("bigint").alias("n_positive"),
-        F.avg(F.when((F.col("s") >= 0.5) == (F.col("y") == 1), 1.0).otherwise(0.0)).alias("accuracy"))
     # Pair counts grow with the square of the rows, beyond 64-bit integers for
     # billions of rows, so they are summed in double precision.
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
     tp, fp = F.col("tp").cast("double"), F.col("fp").cast("double")
-    parts = cum.agg(
+    row = cum.agg(
         # pairs (positive at t, negative above t) and half the pairs tied at t.
         F.sum(pos * (fp - neg)).alias("neg_above_pairs"),
         F.sum(pos * neg * F.lit(0.5)).alias("tie_pairs"),
         F.sum(pos * (tp / (tp + fp))).alias("precision_mass"),
-        F.sum("pos").alias("p"), F.sum("neg").alias("q"))
-    return _combine(totals, parts)
-
-
-def _combine(totals: DataFrame, parts: DataFrame) -> DataFrame:
-    """Put the two one-row aggregates into one row (union and aggregate) and finish the ratios."""
-    t_cols = ["accuracy", "n_rows", "n_positive"]
-    p_cols = ["neg_above_pairs", "tie_pairs", "precision_mass", "p", "q"]
-    none = F.lit(None).cast("double")
-    a = totals.select(*[F.col(c).cast("double").alias(c) for c in t_cols], *[none.alias(c) for c in p_cols])
-    b = parts.select(*[none.alias(c) for c in t_cols], *[F.col(c).cast("double").alias(c) for c in p_cols])
-    row = a.unionByName(b).agg(*[F.max(c).alias(c) for c in t_cols + p_cols])
-    has_both = (F.col("p") > 0) & (F.col("q") > 0)
+        F.sum(F.when(F.col("s") >= 0.5, F.col("pos")).when(F.col("s") < 0.5, F.col("neg")).otherwise(0)).alias("right"),
+        F.coalesce(F.sum("pos"), F.lit(0)).alias("p"), F.coalesce(F.sum("neg"), F.lit(0)).alias("q"))
+    p, q = F.col("p").cast("double"), F.col("q").cast("double")
+    has_both = (p > 0) & (q > 0)
     # Pairs where the positive scores higher = all pairs - pairs where it scores lower - ties.
-    pq = F.col("p").cast("double") * F.col("q").cast("double")
-    auc = (pq - F.col("neg_above_pairs") - F.col("tie_pairs")) / pq
+    auc = (p * q - F.col("neg_above_pairs") - F.col("tie_pairs")) / (p * q)
     return row.select(
-        F.col("accuracy").cast("double").alias("accuracy"),
-        F.when(has_both, auc).cast("double").alias("auc"),
-        F.when(has_both, F.col("precision_mass") / F.col("p")).cast("double").alias("auc_precision_recall"),
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-        F.coalesce(F.col("n_positive"), F.lit(0.0)).cast("bigint").alias("n_positive"))
+        F.when(p + q > 0, F.col("right") / (p + q)).alias("accuracy"),
+        F.when(has_both, auc).alias("auc"),
+        F.when(has_both, F.col("precision_mass") / p).alias("auc_precision_recall"),
+        (F.col("p") + F.col("q")).cast("bigint").alias("n_rows"),
+        F.col("p").cast("bigint").alias("n_positive"))

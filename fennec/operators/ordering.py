@@ -73,8 +73,22 @@ def seeded_hash(seed: int, *cols: Column) -> Column:
 
 
 def global_positions(df: DataFrame, key: list[Column], name: str = "position") -> DataFrame:
-    """0-based position of each row in the total order ``key`` (ties must be broken)."""
-    return running_totals(df, key, {name: F.lit(1).cast("bigint")}).withColumn(name, F.col(name) - 1)
+    """0-based position of each row in the total order ``key`` (ties must be broken).
+
+    Rows are shuffled once, into sorted ranges, and numbered where they lie.
+    """
+    spark = df.sparkSession
+    # The id of a row holds its partition above 33 bits with its place in the partition.
+    placed = (df.repartitionByRange(_partitions(spark), *key).sortWithinPartitions(*key)
+              .withColumn("__id", F.monotonically_increasing_id())
+              .select("*", F.shiftright("__id", 33).alias("__p"), F.col("__id").bitwiseAND((1 << 33) - 1).alias("__i"))
+              .checkpoint(eager=True))
+    offsets, total = [], 0
+    for row in sorted(placed.groupBy("__p").count().collect(), key=lambda r: r["__p"]):
+        offsets.append((row["__p"], total))
+        total += row["count"]
+    starts = F.broadcast(spark.createDataFrame(offsets, "__p bigint, __start bigint"))
+    return placed.join(starts, "__p").select(*df.columns, (F.col("__start") + F.col("__i")).alias(name))
 
 
 def shuffle_positions(rows: DataFrame, seed: int = 42, id_col: str = "line_id") -> DataFrame:
