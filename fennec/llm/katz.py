@@ -7,10 +7,11 @@ scored without that context, times a backoff weight that makes the probabilities
 each word add up to one exactly.
 
 The counts are tables in the shared checkpoint folder, one for each order, partitioned
-by key. Words and pairs that make up at least ``SHARE`` of all training tokens travel to
-every task; there can be at most ``1 / SHARE`` of each, whatever the size of the corpus.
-The counts of all other words are joined by key, and since each of them is rare, no
-key is ever hot. Pairs below that share back off to their second word.
+by key, and hold every word and every pair. Words and pairs that make up at least
+``SHARE`` of all training tokens also travel to every task; there can be at most
+``1 / SHARE`` of each, whatever the size of the corpus. All others are joined by key, and
+since each of them is rare, no key is ever hot. The share decides only which way a count
+takes, never a score.
 
 Tokens are words separated by white space, with A-Z in lower case, and one end for each
 text. Null texts count as empty.
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennec.llm.words import list_column, slices, split_words
@@ -30,6 +31,8 @@ from fennec.session import new_work_dir
 
 SHARE = 1e-6
 RARE = 5
+#: Set in every token's hash, so that as a signed number it is never the place of a frequent word.
+HASHED = np.uint64(1 << 63)
 END = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens that a task gathers before it adds up equal ones.
 GATHERED = 4_000_000
@@ -42,28 +45,38 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     out = np.empty(len(words.starts) + len(column), np.uint64)
     end = np.zeros(len(out), bool)
     end[first[1:] - 1] = True
-    out[end], out[~end] = END, words.hashes()
+    out[end], out[~end] = END, words.hashes() | HASHED
     return out, first
 
 
-def _added_up(batches, values_of):
+def _added_up(batches, values_of, counts_of):
     """Distinct values with their counts, added up over a few million values at a time."""
     held, size = [], 0
     for batch in slices(batches):
         held.append(values_of(batch.column("text")))
-        size += len(held[-1])
+        size += held[-1].shape[-1]
         if size >= GATHERED:
-            yield _counts(held)
+            yield counts_of(np.concatenate(held, axis=-1))
             held, size = [], 0
     if held:
-        yield _counts(held)
+        yield counts_of(np.concatenate(held, axis=-1))
 
 
-def _counts(held: list[np.ndarray]) -> pa.RecordBatch:
-    values, n = np.unique(np.concatenate(held), return_counts=True)
+def _word_counts(hashes: np.ndarray) -> pa.RecordBatch:
+    values, n = np.unique(hashes, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
 
 
+def _pair_counts(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Distinct pairs, how often the second word occurs if it is frequent (else 0), and their counts."""
+    before, word = pairs[:, np.lexsort(pairs)]
+    new = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
+    n, before, word = np.diff(np.append(new, len(word))), before[new], word[new]
+    single = np.where(word >= 0, counts[np.maximum(word, 0)], 0)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (before, word, single, n)],
+                                      ["before", "word", "single", "n"])
+
+
 def discounts(seen: dict[int, int]) -> np.ndarray:
     """Katz's factor for counts 0 to ``RARE`` from how many things were seen so many times.
 
@@ -79,13 +92,23 @@ def discounts(seen: dict[int, int]) -> np.ndarray:
     return out
 
 
+def _discounted(n: Column, factors: np.ndarray) -> Column:
+    """Counts above 0 after the discount."""
+    small = F.when(n == 1, F.lit(float(factors[1])))
+    for r in range(2, RARE + 1):
+        small = small.when(n == r, F.lit(float(r * factors[r])))
+    return small.otherwise(n.cast("double"))
+
+
 @dataclass
 class KatzModel:
     """The frequent words and pairs, and what is needed to score all others.
 
     ``words`` are sorted hashes with their ``counts``. ``pairs`` are sorted keys, first
     word's place times 2**32 plus second word's, with the log10 of their probability;
-    ``backoff`` is the log10 weight after each word, and after the start of a text.
+    ``backoff`` is the log10 weight after each word, and after the start of a text;
+    ``followed`` is the log10 of one more than the tokens seen there. ``pair_factors`` are
+    the discounts of pairs.
     """
 
     total: int
@@ -97,6 +120,13 @@ class KatzModel:
     pairs: np.ndarray
     chances: np.ndarray
     backoff: np.ndarray
+    followed: np.ndarray
+    pair_factors: np.ndarray
+
+    def chance_column(self, n: Column) -> Column:
+        """``word_chance`` of a column of counts."""
+        return F.when(n > 0, _discounted(n, self.factors) / F.lit(float(max(1, self.total)))).otherwise(
+            F.lit(float(self.unseen)))
 
     def word_chance(self, counts: np.ndarray) -> np.ndarray:
         """Probability of a word without context, by its count; 0 stands for any unseen word."""
@@ -110,23 +140,31 @@ def places(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(words[at] == hashes, at, -1)
 
 
-def _pair_keys(words: np.ndarray, column: pa.Array) -> np.ndarray:
-    """Keys of the neighbouring tokens that are both frequent; a text's start is a word of its own."""
+def _neighbours(words: np.ndarray, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every token the one before it and itself, and where each text begins.
+
+    Frequent words are given by their place, others by their hash, which is negative; a
+    text's start is a word of its own.
+    """
     hashes, first = tokens(column)
     at = places(words, hashes)
-    before = np.append(np.int64(len(words)), at[:-1])
+    word = np.where(at >= 0, at, hashes.view(np.int64))
+    before = np.append(np.int64(len(words)), word[:-1])
     before[first[:-1]] = len(words)
-    good = (at >= 0) & (before >= 0)
-    return (before[good] << 32) + at[good]
+    return np.stack([before, word]), first
 
 
 def fit(train: DataFrame, folder: str, share: float = SHARE) -> tuple[KatzModel, DataFrame]:
-    """The model of the texts in ``train``, and the table of all word counts (key, n)."""
+    """The model of the texts in ``train``, and the table of all word counts (key, n).
+
+    The folder also gets all pair counts (``order=2``) and, for every word, what its
+    backoff weight is times one more than its count (``weights``).
+    """
     spark = train.sparkSession
     texts = train.select("text")
-    count = lambda values_of: (texts.mapInArrow(lambda batches: _added_up(batches, values_of), "key long, n long")
-                               .groupBy("key").agg(F.sum("n").alias("n")))
-    count(lambda column: tokens(column)[0]).write.parquet(f"{folder}/order=1")
+    (texts.mapInArrow(lambda batches: _added_up(batches, lambda column: tokens(column)[0], _word_counts),
+                      "key long, n long")
+     .groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/order=1"))
     table = spark.read.schema("key long, n long").parquet(f"{folder}/order=1")
     seen = {r: (k, n) for r, k, n in table.groupBy(F.least("n", F.lit(RARE + 2))).agg(
         F.count("*"), F.sum("n")).collect()}
@@ -141,52 +179,96 @@ def fit(train: DataFrame, folder: str, share: float = SHARE) -> tuple[KatzModel,
     words, counts = words[order], frequent["n"].to_numpy()[order]
     if not len(words):
         words, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
-    model = KatzModel(total, distinct, factors, unseen, words, counts, *[np.zeros(0)] * 3)
-
-    shipped = spark.sparkContext.broadcast(words)
-    kept = F.when(F.col("n") >= share * total, F.col("key"))
-    level = F.least("n", F.lit(RARE + 2))
-    (count(lambda column: _pair_keys(shipped.value, column)).groupBy(kept.alias("key"), level.alias("level"))
-     .agg(F.count("*").alias("k"), F.sum("n").alias("n")).write.parquet(f"{folder}/order=2"))
-    rows = spark.read.schema("key long, level long, k long, n long").parquet(f"{folder}/order=2").toArrow()
-    levels, many = rows["level"].to_numpy(), rows["k"].to_numpy()
-    pair_factors = discounts({r: int(many[levels == r].sum()) for r in range(1, RARE + 2)})
-    rows = rows.filter(rows["key"].is_valid()).sort_by("key")
-    keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
-    before, word = keys >> 32, keys & 0xFFFFFFFF
+    model = KatzModel(total, distinct, factors, unseen, words, counts, *[np.zeros(0)] * 5)
+
+    shipped = spark.sparkContext.broadcast((words, counts))
+    (texts.mapInArrow(lambda batches: _added_up(
+        batches, lambda column: _neighbours(shipped.value[0], column)[0],
+        lambda pairs: _pair_counts(pairs, shipped.value[1])), "before long, word long, single long, n long")
+     .groupBy("before", "word", "single").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/order=2"))
+    pairs = pair_table(spark, folder)
+    model.pair_factors = discounts(dict(map(tuple, pairs.groupBy(F.least("n", F.lit(RARE + 2))).count().collect())))
+
     # One more event after every word stands for what never followed it.
-    starts = int(counts[places(words, np.array([END]))[0]]) if total else 0
-    followed = np.append(counts, starts) + 1
-    chance = np.where(n <= RARE, pair_factors[np.minimum(n, RARE)], 1) * n / followed[before]
-    spent = np.bincount(before, chance, len(followed))
-    known = np.bincount(before, model.word_chance(counts)[word], len(followed))
-    model.pairs, model.chances = keys, np.log10(chance)
-    model.backoff = np.log10((1 - spent) / np.maximum(1 - known, 1e-300))
+    rare = pairs.where("word < 0").drop("single").join(
+        table.where(F.col("n") < share * total).select(F.col("key").alias("word"), F.col("n").alias("single")), "word")
+    columns = ("before", "single", "n")
+    (pairs.where("word >= 0").select(*columns).unionAll(rare.select(*columns)).groupBy("before").agg(
+        F.sum("n").alias("n"), F.sum(_discounted(F.col("n"), model.pair_factors)).alias("spent"),
+        F.sum(model.chance_column(F.col("single"))).alias("known"))
+     .select("before", "n", F.log10((F.col("n") + 1 - F.col("spent")) / F.greatest(
+         1 - F.col("known"), F.lit(1e-300))).alias("free")).write.parquet(f"{folder}/weights"))
+    rows = weight_table(spark, folder).where("before >= 0").toArrow()
+    before = rows["before"].to_numpy()
+    model.followed, model.backoff = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
+    model.followed[before] = np.log10(rows["n"].to_numpy() + 1)
+    model.backoff[before] = rows["free"].to_numpy() - model.followed[before]
+
+    rows = pairs.where(F.col("n") >= share * total).select(
+        (F.shiftleft("before", 32) + F.col("word")).alias("key"), "n").toArrow().sort_by("key")
+    model.pairs, n = rows["key"].to_numpy(), rows["n"].to_numpy()
+    kept = np.where(n <= RARE, model.pair_factors[np.minimum(n, RARE)], 1) * n
+    model.chances = np.log10(kept) - model.followed[model.pairs >> 32]
     return model, table
 
 
+def pair_table(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("before long, word long, single long, n long").parquet(f"{folder}/order=2")
+
+
+def weight_table(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("before long, n long, free double").parquet(f"{folder}/weights")
+
+
+def _frequent_pairs(model: KatzModel, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Place of each pair among those that travel with the model, -1 for all others."""
+    if not len(model.pairs):
+        return np.full(len(word), -1)
+    keys = np.where((before >= 0) & (word >= 0), (before << 32) + word, -1)
+    place = np.minimum(np.searchsorted(model.pairs, keys), len(model.pairs) - 1)
+    return np.where(model.pairs[place] == keys, place, -1)
+
+
+def _other_pairs(shipped):
+    """All pairs to be looked up, with the part of their score that frequent words give if they are missing.
+
+    No pair of a training text is missing.
+    """
+    def run(batches):
+        model = shipped.value
+        single = np.log10(np.maximum(model.word_chance(model.counts), 1e-300))
+        free = model.backoff + model.followed
+        for batch in slices(batches):
+            (before, word), first = _neighbours(model.words, batch.column("text"))
+            asked = np.flatnonzero(_frequent_pairs(model, before, word) < 0)
+            text = np.repeat(np.arange(len(first) - 1), np.diff(first))[asked]
+            before, word = before[asked], word[asked]
+            other = np.where(before >= 0, free[np.maximum(before, 0)], 0) + np.where(
+                word >= 0, single[np.maximum(word, 0)], 0)
+            held_out = batch.column("held_out").fill_null(True).to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(pa.array(text)), pa.array(before), pa.array(word),
+                 pa.array(np.where(held_out[text], other, 0.0))], ["row", "before", "word", "other"])
+    return run
+
+
 def _score(shipped):
     def run(batches):
         model = shipped.value
         base = np.log10((model.counts + 1) / (model.total + model.distinct + 1))
-        single = np.log10(np.maximum(model.word_chance(model.counts), 1e-300))
         for batch in slices(batches):
-            hashes, first = tokens(batch.column("text"))
+            (before, word), first = _neighbours(model.words, batch.column("text"))
             n = len(first) - 1
             texts = np.repeat(np.arange(n), np.diff(first))
-            at = places(model.words, hashes)
-            before = np.append(np.int64(-1), at[:-1])
-            before[first[:-1]] = len(model.words)
-            known = at >= 0
-            score = np.where(before >= 0, model.backoff[before], 0.0) + np.where(known, single[at], 0.0)
+            known, at = word >= 0, np.maximum(word, 0)
+            pair = _frequent_pairs(model, before, word)
+            score = np.where(before >= 0, -model.followed[np.maximum(before, 0)], 0.0)
             if len(model.pairs):
-                keys = np.where(known & (before >= 0), (before << 32) + at, -1)
-                place = np.minimum(np.searchsorted(model.pairs, keys), len(model.pairs) - 1)
-                score = np.where(model.pairs[place] == keys, model.chances[place], score)
+                score = np.where(pair >= 0, model.chances[pair], score)
             rare = np.flatnonzero(~known)
-            rare = rare[np.lexsort((hashes[rare], texts[rare]))]
+            rare = rare[np.lexsort((word[rare], texts[rare]))]
             new = np.flatnonzero((np.diff(texts[rare], prepend=-1) != 0)
-                                 | np.append(True, hashes[rare][1:] != hashes[rare][:-1])[:len(rare)])
+                                 | np.append(True, word[rare][1:] != word[rare][:-1])[:len(rare)])
             times = np.diff(np.append(new, len(rare)))
             distinct = np.bincount(texts[rare[new]], minlength=n)
             sums = lambda values: pa.array(np.bincount(texts, values, n))
@@ -194,7 +276,7 @@ def _score(shipped):
                 [*(batch.column(c) for c in ("doc_id", "held_out", "row")), pa.array(np.diff(first)),
                  pa.array(np.bincount(texts[known & (model.counts[at] > 0)], minlength=n)),
                  sums(np.where(known, base[at], 0.0)), sums(score),
-                 list_column(hashes[rare[new]].view(np.int64), distinct, pa.int64()),
+                 list_column(word[rare[new]], distinct, pa.int64()),
                  list_column(times, distinct, pa.int64())],
                 ["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "keys", "times"])
     return run
@@ -208,27 +290,46 @@ def score_texts(docs: DataFrame, held_out: Column, share: float = SHARE) -> Data
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "language-model")
-    rows = docs.select("doc_id", "text", held_out.alias("held_out"), F.xxhash64("doc_id", "text").alias("row"))
+    rows = docs.select("doc_id", "text", held_out.alias("held_out"), 
+                       F.xxhash64("doc_id", "text", held_out).alias("row"))
     model, table = fit(rows.where(~F.col("held_out")), folder, share)
-    (rows.mapInArrow(_score(spark.sparkContext.broadcast(model)), (
+    shipped = spark.sparkContext.broadcast(model)
+    (rows.mapInArrow(_score(shipped), (
         "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base_score double, score double, "
         "keys array<long>, times array<long>")).write.parquet(f"{folder}/scores"))
     scores = spark.read.parquet(f"{folder}/scores")
 
     # The words that did not travel with the model: their counts are joined by key.
+    words = table.where(F.col("n") < share * model.total)
     rare = (scores.select("row", F.explode(F.arrays_zip("keys", "times")).alias("w"))
             .select("row", F.col("w.keys").alias("key"), F.col("w.times").alias("times"))
-            .join(table.where(F.col("n") < share * model.total).hint("shuffle_hash"), "key", "left"))
+            .join(words.hint("shuffle_hash"), "key", "left"))
     n = F.coalesce("n", F.lit(0))
-    chance = F.when(n == 0, F.lit(float(model.unseen)))
-    for r in range(1, RARE + 1):
-        chance = chance.when(n == r, F.lit(float(r * model.factors[r] / max(1, model.total))))
-    chance = chance.otherwise(n / F.lit(float(max(1, model.total))))
     size = F.lit(float(model.total + model.distinct + 1))
-    sums = rare.groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((n + 1) / size)).alias("more_base"),
-        F.sum(F.col("times") * F.log10(chance)).alias("more_score"))
+    follows = F.when(F.col("key") != int(END.view(np.int64)), F.col("times")).otherwise(0)
+    by_word = rare.select("row", F.when(n > 0, F.col("times")).otherwise(0).alias("known"),
+                          (F.col("times") * F.log10((n + 1) / size)).alias("base"),
+                          (-follows * F.log10(n + 1)).alias("part"))
+
+    # So are the pairs. What a missing pair still needs of its rare words is kept beside the sums.
+    found = F.col("n").isNotNull()
+    needed = [F.when(~found & (F.col(c) < 0), F.col(c)).alias(c) for c in ("before", "word")]
+    (rows.mapInArrow(_other_pairs(shipped), "row long, before long, word long, other double")
+     .join(pair_table(spark, folder).where(F.col("n") < share * model.total).drop("single"), ["before", "word"], "left")
+     .groupBy("row", *needed).agg(
+        F.sum(F.when(found, F.log10(_discounted(F.col("n"), model.pair_factors))).otherwise(F.col("other")))
+        .alias("part"), F.count("*").alias("times")).write.parquet(f"{folder}/pairs"))
+    pairs = spark.read.schema("row long, before long, word long, part double, times long").parquet(f"{folder}/pairs")
+    by_pair = [
+        pairs.select("row", "part"),
+        pairs.where("word < 0").join(words.withColumnRenamed("key", "word"), "word", "left").select(
+            "row", (F.col("times") * F.log10(model.chance_column(n))).alias("part")),
+        pairs.where("before < 0").join(weight_table(spark, folder).where("before < 0"), "before", "left").select(
+            "row", (F.col("times") * F.coalesce("free", F.lit(0.0))).alias("part"))]
+    for part in by_pair:
+        by_word = by_word.unionAll(part.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "part"))
+    sums = by_word.groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"),
+                                      F.sum("part").alias("more_score"))
     # Rows that repeat id and text share a key, so their sums hold each of them.
     copies = scores.groupBy("row").agg(F.count("*").alias("copies"))
     plus = lambda own, more: (F.col(own) + F.coalesce(F.col(more) / F.col("copies"), F.lit(0))).cast(
