@@ -36,21 +36,31 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
         "wbr"}
 #: Elements that frame a page rather than carry its article.
 FRAMES = {"nav", "aside", "footer", "header", "form", "menu", "dialog", "fieldset"}
-#: Words in class, id and role attributes that name such frames.
+#: Names in class, id and role attributes that mark such frames. Only whole names count: a wrapper
+#: called has-sidebar or content-sidebar-wrap holds the article too.
 FRAME_WORDS = {
     "ad", "ads", "adbox", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login",
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "related", "replies", "reply", "respond", "search", "share", "sharing", "sidebar", "signup", "social",
-    "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+    "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "comment-body", "comment-content", "comment-form",
+    "comment-list", "comment-respond", "comments-area", "cookie-banner", "cookie-consent", "cookie-notice",
+    "main-menu", "main-nav", "main-navigation", "nav-links", "nav-menu", "newsletter-signup", "page-footer",
+    "post-navigation", "related-articles", "related-posts", "search-form", "share-buttons", "sidebar-left",
+    "sidebar-primary", "sidebar-right", "site-footer", "site-header", "site-navigation", "social-links",
+    "social-share", "widget-area"}
 ARTICLES = {"article", "main"}
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "framed", "article",
             "article_page")
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?/][^>]*+>""",
                   re.S)
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
+_NUMBER = re.compile(r"[-_]*\d+$")
+#: How sure it is that an element is a frame: by its class or id, or by its kind or role.
+_NAMED, _CERTAIN = 1, 2
 #: An element whose end tag is missing ends where a sibling begins: siblings, and what holds them.
 _SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
              "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
@@ -69,21 +79,32 @@ class Block:
     article: bool
 
 
+def _frame(name: str, attributes: str) -> int:
+    """Whether an element frames the page: 0, ``_NAMED`` or ``_CERTAIN``."""
+    if name in FRAMES:
+        return _CERTAIN
+    found = 0
+    for kind, *values in _MARKS.findall(attributes) if attributes else ():
+        if any(_NUMBER.sub("", mark).replace("_", "-") in FRAME_WORDS for mark in "".join(values).lower().split()):
+            found = max(found, _CERTAIN if kind.lower() == "role" else _NAMED)
+    return found
+
+
 def text_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; broken markup is read leniently."""
     blocks: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool, bool, bool]] = []  # name, framed, article, silent
+    stack: list[tuple[str, int, bool, bool]] = []  # name, framed, article, silent
     in_link = False
-    framed = article = silent = False
+    framed, article, silent = 0, False, False
     at = 0
 
     def close_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
             words = len(text.split(" "))
-            blocks.append(Block(text, words, min(words, len("".join(linked).split())), framed, article))
+            blocks.append(Block(text, words, min(words, len("".join(linked).split())), framed > 0, article))
         parts.clear()
         linked.clear()
 
@@ -107,7 +128,7 @@ def text_blocks(page: str) -> list[Block]:
                 close_block()
             if depth is not None:
                 del stack[depth:]
-                _, framed, article, silent = stack[-1] if stack else ("", False, False, False)
+                _, framed, article, silent = stack[-1] if stack else ("", 0, False, False)
             continue
         if name in _RAW:
             end = re.compile(rf"</{name}[^>]*>", re.I).search(page, at)
@@ -118,10 +139,9 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if name == "a":
             in_link = True
-        marks = {w for groups in _MARKS.findall(match[3]) for w in re.findall("[a-z]+", "".join(groups).lower())} \
-            if match[3] else set()
-        is_frame = name in FRAMES or bool(marks & FRAME_WORDS) and name not in ("html", "body", *ARTICLES)
-        if name in VOID and name != "hr" or name in INLINE and not is_frame:
+        frame = _frame(name, match[3])
+        own_frame = 0 if name in ("html", "body", *ARTICLES) else frame
+        if name in VOID and name != "hr" or name in INLINE and not own_frame:
             continue
         close_block()
         if name == "hr":
@@ -137,8 +157,11 @@ def text_blocks(page: str) -> list[Block]:
                     break
                 if stack[i][0] in holders:
                     break
-        _, framed, article, silent = stack[-1] if stack else ("", False, False, False)
-        framed, article, silent = framed or is_frame, article or name in ARTICLES, silent or name in SILENT
+        _, framed, article, silent = stack[-1] if stack else ("", 0, False, False)
+        # A wrapper's name says nothing about the article in it; articles inside another one are its comments.
+        if name in ARTICLES and framed == _NAMED and not frame and all(outer[0] != "article" for outer in stack):
+            framed = 0
+        framed, article, silent = max(framed, own_frame), article or name in ARTICLES, silent or name in SILENT
         stack.append((name, framed, article, silent))
     add(page[at:] if not page[at:].startswith("<") else "")
     close_block()
