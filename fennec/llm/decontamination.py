@@ -39,8 +39,8 @@ _HITS_ARROW = pa.list_(pa.struct([("word", pa.int64()), ("size", pa.int64()), ("
 class WindowIndex:
     """The windows of some test items: hashes by window length, and the items behind each window."""
 
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
-        self.items: dict[bytes, set[str]] = defaultdict(set)
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
+        self.items: dict[bytes, set[str | None]] = defaultdict(set)
         hashes = defaultdict(list)
         words = split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC, lower=True)
         own = words.hashes()
@@ -61,12 +61,12 @@ def _joined(words, first: int, size: int) -> bytes:
                                                          words.ends[first:first + size]))
 
 
-def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str, str | None]]]:
+def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str | None, str]]]:
     """The test items in lists of about ``limit`` bytes of text."""
     block, size = [], 0
     rows = benchmark.select(F.col("item_id").cast("string"), "text")
     for item, text in rows.toLocalIterator():
-        if item is not None and text:
+        if text:
             block.append((item, text))
             size += len(text.encode())
             if size >= limit:
@@ -82,7 +82,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, colum
 
     The columns are ``column`` (see ``HITS``) and ``column`` + "_words". A test
     item shorter than a window counts as one window of its own length; items
-    without an id or without words are ignored.
+    without words are ignored. Hits of an item without an id have a null item.
     """
     counted = f"{column}_words"
     out = docs.withColumns({counted: F.lit(0).cast("long"), column: F.array().cast(HITS)})
@@ -127,7 +127,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """One row per document: how many of its words lie in test passages, and of which items.
 
     ``items_sha256`` is the SHA-256 of the ids of the items found, sorted as text
-    and joined by commas; a document without hits has the digest of nothing.
+    and joined by commas; a document without hits has the digest of nothing. Passages
+    of items without an id count as hits, but such items are not in ``n_items`` or ``items``.
     """
     hits = find_hits(docs.select("doc_id", "text"), benchmark, window).select("doc_id", "hits_words", "hits")
     schema = ("doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, "
@@ -141,7 +142,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
                 for word, size in sorted((h["word"], h["size"]) for h in hits_of):
                     covered += max(0, word + size - max(end, word))
                     end = max(end, word + size)
-                items = sorted({h["item"] for h in hits_of})
+                items = sorted({h["item"] for h in hits_of} - {None})
                 rows["n_hit"].append(covered)
                 rows["n_items"].append(len(items))
                 rows["items_sha256"].append(hashlib.sha256(",".join(items).encode()).hexdigest())
