@@ -72,28 +72,39 @@ def text_features(column: pa.Array) -> np.ndarray:
 
 
 def metadata_features(source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> np.ndarray:
-    """Hashed source and language, and the logarithm of the stated length (null: -1)."""
+    """Source and language as 53-bit hashes, which a float holds exactly, and the log of the stated length (null: -1)."""
     def code(column: pa.Array) -> np.ndarray:
         words = split_words(pa.array([f"v{v}" if v is not None else "-" for v in column.to_pylist()], pa.string()),
                             _CODES >= 0)
-        return (words.hashes() % np.uint64(64)).astype(float)
+        return (words.hashes() >> np.uint64(11)).astype(float)
     stated = np.array([-1.0 if v is None else max(0, v) for v in n_chars.to_pylist()], float)
     return np.column_stack([code(source), code(lang), np.where(stated < 0, -1, np.log1p(np.maximum(stated, 0)))])
 
 
 class BinnedClassifier:
-    """Logistic regression over features cut into bins, with the bins at quantiles of the training rows."""
+    """Logistic regression over features cut into bins, with the bins at quantiles of the training rows.
 
-    def __init__(self, rows: np.ndarray, categorical: tuple[int, ...] = ()):
-        self.edges = [np.arange(1, 64) if i in categorical else
+    Each value that a categorical feature has in ``rows`` or ``more`` gets a bin of its own;
+    the first bin is for values not seen there.
+    """
+
+    def __init__(self, rows: np.ndarray, categorical: tuple[int, ...] = (), more: np.ndarray | None = None):
+        self.categorical = categorical
+        seen = rows if more is None else np.concatenate([rows, more])
+        self.edges = [np.unique(seen[:, i]) if i in categorical else
                       np.unique(np.quantile(rows[:, i], np.linspace(0, 1, BINS + 1)[1:-1]))
                       for i in range(rows.shape[1])]
         self.starts = np.cumsum([0, *(len(e) + 1 for e in self.edges)])
         self.weights = np.zeros(self.starts[-1] + 1)
 
     def _bins(self, rows: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.searchsorted(e, rows[:, i], "right") + s
-                                for i, (e, s) in enumerate(zip(self.edges, self.starts))])
+        bins = []
+        for i, (edges, start) in enumerate(zip(self.edges, self.starts)):
+            place = np.searchsorted(edges, rows[:, i], "right")
+            if i in self.categorical:
+                place = np.where(edges[np.maximum(place - 1, 0)] == rows[:, i], place, 0)
+            bins.append(place + start)
+        return np.column_stack(bins)
 
     def fit(self, rows: np.ndarray, labels: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> None:
         """Minimise the log loss by Nesterov's accelerated gradient; a step suits one active bin per feature."""
@@ -121,7 +132,7 @@ class CoTrained:
     def __init__(self, views: list[np.ndarray], labels: np.ndarray, pool: list[np.ndarray],
                  categorical: tuple[tuple[int, ...], ...] = ((), (0, 1)), rounds: int = ROUNDS):
         held = np.random.default_rng(0).permutation(len(labels)) % 4 == 3  # no pattern in the rows matters
-        self.views = [BinnedClassifier(v[~held], c) for v, c in zip(views, categorical)]
+        self.views = [BinnedClassifier(v[~held], c, extra) for v, c, extra in zip(views, categorical, pool)]
         taught = [np.full(len(pool[0]), np.nan) for _ in views]
         for _ in range(rounds):
             for view, rows, extra, own in zip(self.views, views, pool, taught):
