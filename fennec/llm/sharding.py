@@ -53,7 +53,7 @@ def schedule(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, int,
     return dealt
 
 
-def _numbered(rows: DataFrame, group: list[str], name: str) -> DataFrame:
+def numbered(rows: DataFrame, group: list[str], name: str) -> DataFrame:
     """``rows`` with a gapless number from 0 inside each group, in runs that no task outgrows.
 
     ``rows`` must have a column ``run``; numbers follow the runs and, inside a run, the ids.
@@ -83,7 +83,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     groups = (rows.groupBy("digest").agg(F.sum("size").alias("group_bytes"))
               .withColumns({"order_id": F.col("digest"), "run": F.pmod(F.xxhash64("digest"), F.lit(runs))}))
-    ranked = _numbered(groups, ["group_bytes"], "rank")
+    ranked = numbered(groups, ["group_bytes"], "rank")
 
     def deal(batches):
         sizes = [pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns))]
@@ -101,6 +101,6 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
               .select("digest", F.col("shard").cast("int")))
     out = (rows.join(placed, "digest")
            .withColumns({"order_id": F.col("doc_id"), "run": F.pmod(F.xxhash64("doc_id"), F.lit(runs))}))
-    return _numbered(out, ["shard"], "slot").select(
+    return numbered(out, ["shard"], "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"),
         F.lit(None).cast("int").alias("grown_shard"))
