@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennec.llm import byte_pairs, decontamination, exact_dedup, html_text, jaccard_join, katz, pseudonyms
-from fennec.llm import quality, sharding, substring_dedup
+from fennec.llm import lexical_search, quality, sharding, substring_dedup, vector_search
 from fennec.session import query
 from fennec.sources.tables import read_table
 
@@ -94,3 +94,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
     return katz.score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+@query
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by word search."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"),
+                                         read_table(spark, data_dir, "benchmark"))
+
+
+@query
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors of highest inner product for every 50th vector, in steps of 1/256."""
+    return vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0,
+                                         scale=256.0)
