@@ -126,7 +126,7 @@ def test_non_essential_terms_are_only_looked_up_for_some(monkeypatch):
         tile = slice(low, low + 1000)
         vector_search.match_tile(lists, 0, queries, np.arange(20), vectors[tile], np.arange(4000)[tile], np.zeros(1000, bool))
     scores = (queries @ vectors.T).astype(int)
-    scores[np.arange(20), np.arange(20)] = np.iinfo(int).min
+    scores[np.arange(20), np.arange(20)] = -2**62
     assert (lists.score.reshape(20, 5) == -np.sort(-scores, axis=1)[:, :5]).all()
     assert sum(offered) < 1000
 
