@@ -5,8 +5,8 @@ A line splits at commas; a field wholly in double quotes may hold commas, with
 regular expression applied by ``regexp_extract_all`` in the JVM: a trailing comma
 is added so every field ends with one, which keeps empty fields (``a,,b`` and a
 lone ``,``) from being lost as empty matches. A quoted field must be followed by
-its comma; otherwise the text up to the next comma is taken as it is. The quantifiers
-never give back what they took, so a field of any length needs no stack.
+its comma; otherwise the text up to the next comma is taken as it is. Patterns end at
+the end of the text, not before a last line break. The quantifiers never give back what they took, so a field of any length needs no stack.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
-_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
-INTEGER_REGEX = r"^[+-]?[0-9]+$"
-DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_REGEX = r"^[+-]?[0-9]+\z"
+DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _unquote(field: Column) -> Column:

@@ -57,13 +57,13 @@ class Encoding:
         return F.array(*[V.vocab_index(F.col(n), self.vocabularies[n]) for n in EMBEDDED])
 
     def to_json(self) -> str:
-        return json.dumps({"stats": {k: list(v) for k, v in self.stats.items()},
+        return json.dumps({"stats": {k: list(v) for k, v in self.stats.items()}, "n_rows": self.n_rows,
                            "vocabularies": self.vocabularies})
 
     @classmethod
     def from_json(cls, text: str) -> "Encoding":
         doc = json.loads(text)
-        return cls({k: (v[0], v[1]) for k, v in doc["stats"].items()}, vocabularies=doc["vocabularies"])
+        return cls({k: (v[0], v[1]) for k, v in doc["stats"].items()}, doc.get("n_rows", 0), doc["vocabularies"])
 
 
 def fit_encoding(train_rows: DataFrame) -> Encoding:

@@ -3,9 +3,9 @@
 Each round broadcasts the current weights (a few thousand numbers) with the task
 closure; every partition of the training rows runs ``round_steps`` Adam steps on
 its own shuffled mini-batches inside ``mapInArrow`` and returns its weights,
-Adam moments and row count. The driver receives one small vector per partition -
-never training rows - and averages them weighted by rows. Batch-normalization
-running statistics are averaged the same way.
+Adam moments and row count. The executors average them, weighted by rows, in groups
+and then groups of groups, so the driver receives one small vector per round, however
+many tasks there are. Batch-normalization running statistics are averaged the same way.
 
 The encoded training rows are written once to the state folder as a table
 partitioned into slices of about two rounds' worth of rows; each round reads only
@@ -54,7 +54,9 @@ def layout_for(encoding: Encoding, settings: Settings) -> N.Layout:
                     settings.hidden_units)
 
 
-ROUND_SCHEMA = "n long, params array<double>, m array<double>, v array<double>, loss double"
+ROUND_SCHEMA = "part long, n long, steps long, params array<double>, m array<double>, v array<double>, loss double"
+#: Tasks whose weights one task averages.
+AVERAGED = 64
 
 
 def _list_column(batch, name: str, width: int, dtype) -> np.ndarray:
@@ -64,13 +66,50 @@ def _list_column(batch, name: str, width: int, dtype) -> np.ndarray:
     return values.reshape(len(col), width)
 
 
-def _round_function(layout: N.Layout, flat: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int,
-                    settings: Settings, round_index: int):
+def _weights_batch(part: int, n: int, steps: int, vectors: dict[str, np.ndarray], loss: float):
+    import pyarrow as pa
+
+    columns = [pa.array([part]), pa.array([n]), pa.array([steps]), *[pa.array([x.tolist()]) for x in vectors.values()],
+               pa.array([float(loss)])]
+    return pa.RecordBatch.from_arrays(columns, ["part", "n", "steps", *vectors, "loss"])
+
+
+def _average_weights(batches):
+    """One row for all results of a task, weighted by their rows."""
+    import pyarrow as pa
+
+    found = [batch for batch in batches if batch.num_rows]
+    if not found:
+        return
+    # Arrival order after a shuffle varies; a fixed order makes sums repeatable.
+    table = pa.Table.from_batches(found).sort_by("part")
+    rows = table["n"].to_numpy()
+    share = rows / rows.sum()
+    vectors = {name: share @ table[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+               for name in ("params", "m", "v")}
+    yield _weights_batch(table["part"][0].as_py(), int(rows.sum()), int(table["steps"].to_numpy().max()), vectors,
+                         share @ table["loss"].to_numpy())
+
+
+def average(rows: DataFrame, run, tasks: int):
+    """Run a round function on the partitions of ``rows``; the average of its results, None without rows."""
+    results = rows.mapInArrow(run, ROUND_SCHEMA)
+    while tasks > AVERAGED:
+        tasks = -(-tasks // AVERAGED)
+        results = results.repartition(tasks, F.col("part") % tasks).mapInArrow(_average_weights, ROUND_SCHEMA)
+    return results.repartition(1).mapInArrow(_average_weights, ROUND_SCHEMA).first()
+
+
+def round_function(layout: N.Layout, flat: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int,
+                   settings: Settings, round_index: int, once: bool = False, limit: int | None = None):
+    """What a task does in a round: ``round_steps`` mini-batches of its rows.
+
+    With ``once`` it goes through all its rows exactly once instead, for ``limit`` mini-batches at most.
+    """
     frozen = layout.running_stats_mask()
     dense_width, n_idx = layout.dense_width, len(layout.vocab_sizes)
 
     def run(batches):
-        import pyarrow as pa
         from pyspark import TaskContext
 
         parts = [b for b in batches if b.num_rows]
@@ -89,24 +128,25 @@ def _round_function(layout: N.Layout, flat: np.ndarray, m: np.ndarray, v: np.nda
         pid = TaskContext.get().partitionId()
         rng = np.random.default_rng([settings.seed, round_index, pid])
         w, mm, vv = flat.copy(), m.copy(), v.copy()
-        order = rng.permutation(n)
-        pos, losses = 0, []
         bs = min(settings.batch_size, n)
-        for step in range(settings.round_steps):
-            if pos + bs > n:
-                order, pos = rng.permutation(n), 0
-            sel = order[pos:pos + bs]
-            pos += bs
+
+        def drawn():
+            order, pos = rng.permutation(n), 0
+            for _ in range(settings.round_steps):
+                if pos + bs > n:
+                    order, pos = rng.permutation(n), 0
+                yield order[pos:pos + bs]
+                pos += bs
+
+        chosen = np.array_split(rng.permutation(n), n // bs)[:limit] if once else drawn()
+        losses, used = [], 0
+        for step, sel in enumerate(chosen):
             loss, grad, stats = N.loss_and_grad(layout, w, dense[sel], idx[sel], y[sel])
             N.adam_update(w, grad, mm, vv, t0 + step + 1, settings.learning_rate, frozen)
             N.update_running_stats(layout, w, stats)
             losses.append(loss)
-        yield pa.RecordBatch.from_pydict(
-            {"n": [n], "params": [w.tolist()], "m": [mm.tolist()], "v": [vv.tolist()],
-             "loss": [float(np.mean(losses))]},
-            schema=pa.schema([("n", pa.int64()), ("params", pa.list_(pa.float64())),
-                              ("m", pa.list_(pa.float64())), ("v", pa.list_(pa.float64())),
-                              ("loss", pa.float64())]))
+            used += len(sel)
+        yield _weights_batch(pid, used if once else n, len(losses), {"params": w, "m": mm, "v": vv}, np.mean(losses))
     return run
 
 
@@ -214,21 +254,17 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
         flat = N.init_params(layout, settings.seed)
         m, v = np.zeros(layout.size), np.zeros(layout.size)
     for r in range(start, rounds):
-        fn = _round_function(layout, flat, m, v, t, settings, r)
+        fn = round_function(layout, flat, m, v, t, settings, r)
         # Rows go to tasks by their stored sub-partition, so the assignment does not
         # depend on how the slice's files are split.
         table = next(t for end, t in tables if r % n_slices < end)
         data = table.where(F.col("slice") == F.lit(r % n_slices)).drop("slice").repartition(parts, "sub")
-        results = data.mapInArrow(fn, ROUND_SCHEMA).collect()
-        if not results:
+        result = average(data, fn, parts)
+        if result is None:
             raise ValueError(f"slice {r % n_slices} of the encoded rows is empty")
-        weights = np.array([row["n"] for row in results], dtype=np.float64)
-        weights /= weights.sum()
-        flat = sum(wt * np.array(row["params"]) for wt, row in zip(weights, results))
-        m = sum(wt * np.array(row["m"]) for wt, row in zip(weights, results))
-        v = sum(wt * np.array(row["v"]) for wt, row in zip(weights, results))
+        flat, m, v = (np.array(result[name]) for name in ("params", "m", "v"))
         t += settings.round_steps
-        loss = float(sum(wt * row["loss"] for wt, row in zip(weights, results)))
+        loss = result["loss"]
         _save_state(spark, state_dir, r, {"settings": asdict(settings), "params": flat.tolist(),
                                           "m": m.tolist(), "v": v.tolist(), "t": t, "loss": loss})
         if log:

@@ -24,14 +24,14 @@ def _split_of(file_name: Column) -> Column:
             .when(file_name.startswith("eval/"), F.lit("eval")))
 
 
-def parse_lines(lines: DataFrame, header: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, header: int = 0) -> DataFrame:
     """Split and check every non-skipped line; adds ``reason`` (null when valid) and typed fields.
 
-    Skipped: empty lines, and line 1 of every file when ``header`` is true.
+    Skipped: empty lines, and the first ``header`` lines of every file.
     """
     rows = lines.where(F.col("line") != F.lit(""))
     if header:
-        rows = rows.where(F.col("line_number") != F.lit(1))
+        rows = rows.where(F.col("line_number") > F.lit(int(header)))
     rows = rows.select("line_id", "file_name", "line_number", "line",
                        C.split_fields(F.col("line")).alias("_f"))
     field = {name: F.col("_f")[i] for i, name in enumerate(V.CSV_COLUMNS)}
@@ -57,6 +57,13 @@ def parse_lines(lines: DataFrame, header: bool = False) -> DataFrame:
                        _split_of(F.col("file_name")).alias("split"), *typed)
 
 
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Parsed rows to be written by ``outcome``, valid or rejected; only rejected ones keep their text."""
+    text = "line" if "line" in parsed.columns else "body"
+    return parsed.withColumns({"outcome": F.when(F.col("reason").isNull(), "valid").otherwise("rejected"),
+                               text: F.when(F.col("reason").isNotNull(), F.col(text))})
+
+
 def decoded_lines(parsed: DataFrame) -> DataFrame:
     """Valid lines: line_id, file_name, split and the 20 typed fields."""
     return select_where(parsed, True, "reason", ["line_id", "file_name", "split", *V.CSV_COLUMNS])

@@ -55,6 +55,38 @@ def running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column],
     return out.drop("__p", *value_cols, *[f"{k}__off" for k in value_cols])
 
 
+def last_known(df: DataFrame, by: list[str], order: list[str], value: str, num_partitions: int | None = None) -> DataFrame:
+    """Fill ``value`` with the latest non-null one at or before each row, among rows equal in ``by``.
+
+    Rows are put into sorted ranges, and each range starts with the last value of those
+    before it, so that the rows of one key may spread over many tasks. Columns in ``by``
+    must not be null.
+    """
+    spark = df.sparkSession
+    keys = [F.col(c) for c in (*by, *order)]
+    placed = (df.repartitionByRange(num_partitions or _partitions(spark), *keys)
+              .withColumn("__p", F.spark_partition_id()).checkpoint(eager=True))
+    known = F.when(F.col(value).isNotNull(), F.struct(*keys, F.col(value).alias("__value")))
+    # One row per partition reaches the driver.
+    ends = {r["__p"]: r["known"] for r in placed.groupBy("__p").agg(F.max(known).alias("known")).collect()}
+    carried, last = [], None
+    for p in sorted(ends):
+        if last is not None:
+            carried.append((p, *[last[c] for c in by], last["__value"]))
+        last = ends[p] or last
+    kind = placed.schema
+    schema = ", ".join(["__p int", *[f"`__of_{c}` {kind[c].dataType.simpleString()}" for c in by],
+                        f"__carried {kind[value].dataType.simpleString()}"])
+    before = Window.partitionBy("__p").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = placed.withColumn("__known", F.last(known, ignorenulls=True).over(before)).join(
+        F.broadcast(spark.createDataFrame(carried, schema)), "__p", "left")
+    own, earlier = F.lit(True), F.lit(True)
+    for c in by:
+        own, earlier = own & (F.col(f"__known.{c}") == F.col(c)), earlier & (F.col(f"__of_{c}") == F.col(c))
+    found = F.when(own, F.col("__known.__value")).when(earlier, F.col("__carried"))
+    return filled.select(*[found.alias(c) if c == value else F.col(c) for c in df.columns])
+
+
 def _sql_type(df: DataFrame, column: str) -> str:
     return "double" if df.schema[column].dataType.typeName() in ("double", "float", "decimal") else "bigint"
 

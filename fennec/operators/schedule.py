@@ -32,6 +32,27 @@ def successful_attempts(runs: DataFrame, task_id: str) -> DataFrame:
     return runs.where((F.col("task_id") == task_id) & (F.col("state") == "success"))
 
 
+def hourly_corrections(messages: DataFrame, runs: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """Locations whose spend was incomplete when the run of their hour began, with the total then and now.
+
+    ``messages``: message_id, publish_time, timestamp (the true event time), location, spend.
+    The run of an hour is the last successful rollup attempt scheduled for its end. A
+    message published after that run began is late. Redelivered messages count once; null
+    spend counts as 0.
+    """
+    covering = (successful_attempts(runs, ROLLUP_TASK).groupBy("scheduled_for")
+                .agg(F.max(F.struct("started_at", "run_id")).alias("run"))
+                .select((F.col("scheduled_for") - F.expr("INTERVAL 1 HOUR")).alias("hour_start"), "run.*"))
+    rows = join_small(messages.withColumn("hour_start", F.date_trunc("hour", "timestamp")), covering, ["hour_start"],
+                      broadcast_limit)
+    late = F.col("publish_time") > F.col("started_at")
+    once = rows.select("message_id", "run_id", "hour_start", "location", late.alias("late"),
+                       F.coalesce("spend", F.lit(0)).alias("spend")).dropDuplicates(["message_id"])
+    return once.groupBy("run_id", "hour_start", "location").agg(
+        F.sum(F.when(F.col("late"), 0).otherwise(F.col("spend"))).alias("spend_at_run"),
+        F.sum("spend").alias("spend_now"), F.count_if("late").alias("n_late")).where("n_late > 0")
+
+
 def replay_hourly_rollups(spend_with_publish: DataFrame, runs: DataFrame,
                           broadcast_limit: int = 2_000_000) -> DataFrame:
     """Rollup rows of every successful rollup attempt, from the data it could see.

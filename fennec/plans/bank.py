@@ -14,38 +14,47 @@ from fennec.operators.metrics import binary_metrics
 from fennec.sources.tables import read_table
 
 
-def _parsed_lines(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
+def _parsed_lines(spark: SparkSession, data_dir: str, header: int = 0) -> DataFrame:
     return B.parse_lines(read_table(spark, data_dir, "bank_lines"), header)
 
 
 @query
-def decoded_lines(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
+def decoded_lines(spark: SparkSession, data_dir: str, header: int = 0) -> DataFrame:
     return B.decoded_lines(_parsed_lines(spark, data_dir, header))
 
 
-def quarantine(rejects: DataFrame, job: str, path: str | None = None) -> None:
-    """Keep rejected rows with their reasons as a table in ``path``, or in the job's own work folder."""
-    path = path or f"{new_work_dir(rejects.sparkSession, job)}/rejects"
-    rejects.write.mode("errorifexists").parquet(path)
+def parsed_once(parsed: DataFrame, job: str, target: str | None = None) -> DataFrame:
+    """Write parsed rows and read them back, so that several uses parse each text once.
+
+    The table is ``target``, or in the job's own work folder. It is partitioned by
+    ``outcome``: rejected rows with their text and first reason, and valid ones.
+    """
+    spark = parsed.sparkSession
+    target = target or f"{new_work_dir(spark, job)}/parsed"
+    rows = B.with_outcome(parsed)
+    rows.write.mode("errorifexists").partitionBy("outcome").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 @query
-def bank_csv_decode(spark: SparkSession, data_dir: str, header: bool = False,
-                    rejects: str | None = None) -> DataFrame:
-    """Valid CSV lines as 20 typed fields, empty fields defaulted; the others go to the table ``rejects``."""
-    parsed = _parsed_lines(spark, data_dir, header)
-    quarantine(B.line_rejects(parsed), "bank_csv_decode", rejects)
-    return B.decoded_lines(parsed)
+def bank_csv_decode(spark: SparkSession, data_dir: str, header: int = 0,
+                    target: str | None = None) -> DataFrame:
+    """Valid CSV lines as 20 typed fields, empty fields defaulted.
+
+    All lines are written to the table ``target``, the malformed ones apart (``outcome=rejected``).
+    """
+    parsed = parsed_once(_parsed_lines(spark, data_dir, header), "bank_csv_decode", target)
+    return parsed.where("outcome = 'valid'").select("line_id", "file_name", "split", *V.CSV_COLUMNS)
 
 
 @query
-def bank_line_rejects(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
+def bank_line_rejects(spark: SparkSession, data_dir: str, header: int = 0) -> DataFrame:
     """Malformed CSV lines with the first reason each fails."""
     return B.line_rejects(_parsed_lines(spark, data_dir, header))
 
 
 @query
-def bank_line_rejects_by_file(spark: SparkSession, data_dir: str, header: bool = False) -> DataFrame:
+def bank_line_rejects_by_file(spark: SparkSession, data_dir: str, header: int = 0) -> DataFrame:
     """Rejected lines per file and reason, with the file's line count, to find bad input files."""
     parsed = _parsed_lines(spark, data_dir, header)
     per_file = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
@@ -54,11 +63,14 @@ def bank_line_rejects_by_file(spark: SparkSession, data_dir: str, header: bool =
 
 
 @query
-def bank_json_instance_decode(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
-    """Valid JSON scoring instances as the 19 typed features; the others go to the table ``rejects``."""
-    parsed = B.parse_instances(read_table(spark, data_dir, "bank_instances"))
-    quarantine(B.instance_rejects(parsed), "bank_json_instance_decode", rejects)
-    return B.decoded_instances(parsed)
+def bank_json_instance_decode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Valid JSON scoring instances as the 19 typed features.
+
+    All requests are written to the table ``target``, the malformed ones apart (``outcome=rejected``).
+    """
+    parsed = parsed_once(B.parse_instances(read_table(spark, data_dir, "bank_instances")),
+                         "bank_json_instance_decode", target)
+    return parsed.where("outcome = 'valid'").select("instance_id", "received_at", *V.FEATURE_COLUMNS)
 
 
 @query

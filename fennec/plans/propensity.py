@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennec.ml import network as N
+from fennec.ml.epochs import learning_curve
 from fennec.ml.model import PropensityModel
 from fennec.ml.trainer import Settings, train
+from fennec.operators.drift import input_drift
 from fennec.operators.metrics import binary_metrics
 from fennec.plans import bank as bank_plans
 from fennec.session import new_work_dir, query, table_path
 from fennec.sources import files
-from fennec.sources.tables import read_stream_table
+from fennec.sources.tables import read_stream_table, read_table
 from fennec.streaming.scoring import start_scoring
 from fennec.streaming.sinks import BATCH_COLUMN
 
@@ -36,10 +38,12 @@ def _settings(**overrides) -> Settings:
 
 
 @query
-def trained_model_path(spark: SparkSession, data_dir: str, settings: Settings, state: str | None = None) -> str:
+def trained_model_path(spark: SparkSession, data_dir: str, settings: Settings, state: str | None = None,
+                       rows: DataFrame | None = None) -> str:
     """Train (once per application, state of the data and settings) and save; return the model path.
 
     With a ``state`` folder, a training that was stopped there goes on from its last saved round.
+    ``rows`` are the training rows of the data folder, if they are already decoded.
     """
     data = files.fingerprint(spark, table_path(data_dir, "bank_lines"))
     key = (spark.sparkContext.applicationId, data_dir, data, tuple(sorted(asdict(settings).items())))
@@ -47,7 +51,8 @@ def trained_model_path(spark: SparkSession, data_dir: str, settings: Settings, s
     if state is None and path and files.exists(spark, path):
         return path
     work = new_work_dir(spark, "propensity_train")
-    model = train(spark, bank_plans.training_rows(spark, data_dir), settings, state or f"{work}/state")
+    rows = bank_plans.training_rows(spark, data_dir) if rows is None else rows
+    model = train(spark, rows, settings, state or f"{work}/state")
     path = model.save(spark, f"{work}/models", MODEL_NAME, MODEL_VERSION)
     _TRAINED[key] = path
     return path
@@ -110,10 +115,10 @@ def propensity_score_csv(spark: SparkSession, data_dir: str, model_path: str | N
 
 @query
 def propensity_score_json(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                          rejects: str | None = None) -> DataFrame:
-    """Score every valid JSON scoring instance; invalid ones go to the table ``rejects``."""
+                          parsed: str | None = None) -> DataFrame:
+    """Score every valid JSON scoring instance; the table ``parsed`` keeps the invalid ones apart."""
     model = PropensityModel.load(spark, model_path or trained_model_path(spark, data_dir, Settings()))
-    rows = bank_plans.bank_json_instance_decode(spark, data_dir, rejects)
+    rows = bank_plans.bank_json_instance_decode(spark, data_dir, parsed)
     return model.score(rows, ["instance_id"]).select("instance_id", "predicted_class", "probability")
 
 
@@ -135,20 +140,21 @@ def propensity_score_stream(spark: SparkSession, data_dir: str, model_path: str
 
 @query
 def propensity_train_and_evaluate(spark: SparkSession, data_dir: str, root: str | None = None,
-                                  state: str | None = None, rejects: str | None = None, **settings) -> DataFrame:
+                                  state: str | None = None, parsed: str | None = None, **settings) -> DataFrame:
     """The whole task: train, evaluate every held-out row once and export the final model.
 
-    ``settings`` are the training parameters of ``Settings``. Malformed lines go to the
-    table ``rejects``; a stopped call resumes from the folder ``state``.
+    ``settings`` are the training parameters of ``Settings``. Lines are parsed once into the
+    table ``parsed``, which keeps malformed ones apart; a stopped call resumes from the folder
+    ``state``.
     """
-    bank_plans.quarantine(bank_plans.bank_line_rejects(spark, data_dir), "propensity_train_and_evaluate", rejects)
-    model = _model(spark, data_dir, _settings(**settings), state)
+    rows = bank_plans.bank_csv_decode(spark, data_dir, target=parsed)
+    model = PropensityModel.load(spark, trained_model_path(
+        spark, data_dir, _settings(**settings), state, bank_plans.B.usable(rows, "train")))
     root = root or new_work_dir(spark, "propensity_train_and_evaluate")
     model.save(spark, root, MODEL_NAME, MODEL_VERSION)
-    metrics = _evaluate(model, bank_plans.evaluation_rows(spark, data_dir))
-    n_train = bank_plans.training_rows(spark, data_dir).count()
+    metrics = _evaluate(model, bank_plans.B.usable(rows, "eval"))
     return metrics.select("accuracy", "auc", "auc_precision_recall",
-                          F.lit(n_train).cast("bigint").alias("n_train_rows"),
+                          F.lit(model.encoding.n_rows).cast("bigint").alias("n_train_rows"),
                           F.col("n_rows").alias("n_eval_rows"))
 
 
@@ -198,8 +204,52 @@ def propensity_tuning(spark: SparkSession, data_dir: str, metric: str = "auc", s
                                       "is_best boolean")
 
 
+@query
+def propensity_learning_curve(spark: SparkSession, data_dir: str, num_epochs: int = 3, train_steps: int | None = None,
+                              state: str | None = None, **settings) -> DataFrame:
+    """Held-out quality after each epoch of a training that goes on in the folder ``state``."""
+    return learning_curve(spark, bank_plans.training_rows(spark, data_dir), bank_plans.evaluation_rows(spark, data_dir),
+                          _settings(**settings), state or new_work_dir(spark, "propensity_learning_curve"),
+                          num_epochs, train_steps)
+
+
+@query
+def propensity_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the scoring requests have drifted from the training rows, for each feature."""
+    requests = bank_plans.B.parse_instances(read_table(spark, data_dir, "bank_instances"))
+    return input_drift(bank_plans.training_rows(spark, data_dir), bank_plans.B.decoded_instances(requests))
+
+
 @query
 def bank_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned job, education and month vectors of every decoded row."""
     model = _model(spark, data_dir, Settings())
     return model.embedding_lookup(bank_plans.decoded_lines(spark, data_dir), ["line_id"])
+
+
+# The drift as a plain-SQL statement (DuckDB, views named after the tables).
+
+def _feature_rows_sql(table: str) -> str:
+    """One row for each feature of each row of ``table``; numbers and text in columns of their own."""
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS feature, {column} FROM {table}" for name in bank_plans.V.FEATURE_COLUMNS
+        for column in [f'NULL::DOUBLE AS number, "{name}" AS text' if name in bank_plans.V.TEXT_FEATURES
+                       else f'CAST("{name}" AS DOUBLE) AS number, NULL AS text'])
+
+
+PROPENSITY_INPUT_DRIFT_SQL = f"""
+WITH training AS (SELECT * FROM ({bank_plans.BANK_DECODE_CTE} SELECT * FROM train_rows)),
+requests AS ({bank_plans.BANK_JSON_INSTANCE_DECODE_SQL}),
+counts AS (
+  SELECT feature, number, text, sum(t) AS t, sum(r) AS r FROM (
+    SELECT *, 1 AS t, 0 AS r FROM ({_feature_rows_sql("training")})
+    UNION ALL SELECT *, 0, 1 FROM ({_feature_rows_sql("requests")})) GROUP BY ALL),
+shares AS (
+  SELECT *, t / sum(t) OVER (PARTITION BY feature) - r / sum(r) OVER (PARTITION BY feature) AS difference,
+         sum(t) OVER (PARTITION BY feature) AS n_training, sum(r) OVER (PARTITION BY feature) AS n_requests
+  FROM counts),
+sums AS (SELECT *, sum(difference) OVER (PARTITION BY feature ORDER BY number) AS below FROM shares)
+SELECT feature, CAST(any_value(n_training) AS BIGINT) AS n_training, CAST(any_value(n_requests) AS BIGINT) AS n_requests,
+       CASE WHEN any_value(text) IS NULL THEN max(abs(below)) ELSE sum(abs(difference)) / 2 END AS distance
+FROM sums GROUP BY feature
+"""

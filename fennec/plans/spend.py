@@ -118,6 +118,13 @@ def late_spend_messages(spark: SparkSession, data_dir: str, threshold: int = 600
     return P.late_messages(_parsed(spark, data_dir), threshold)
 
 
+@query
+def hourly_spend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours whose spend was incomplete when their run began: each location's total then and now."""
+    return S.hourly_corrections(P.decoded(_parsed(spark, data_dir, clock.PRODUCER_ZONE)),
+                                read_table(spark, data_dir, "schedule_runs"))
+
+
 @query
 def spend_replay_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Spend rows rendered back into JSON messages and written where a stream can read them."""
@@ -332,6 +339,20 @@ SELECT DISTINCT message_id, publish_time, event_time, lag_seconds FROM (
   FROM decoded)
 WHERE lag_seconds > 600"""
 
+HOURLY_SPEND_CORRECTIONS_SQL = SPEND_DECODE_CTE + f"""
+, runs AS (
+  SELECT timezone('UTC', scheduled_for) - INTERVAL 1 HOUR AS hour_start, run_id,
+         timezone('UTC', started_at) AS started_at
+  FROM schedule_runs WHERE task_id = 'rollup_to_entities' AND state = 'success'
+  QUALIFY row_number() OVER (PARTITION BY scheduled_for ORDER BY started_at DESC, run_id DESC) = 1),
+messages AS (SELECT DISTINCT message_id, publish_time, {_ZONED} AS event_time, location, spend FROM decoded)
+SELECT run_id, hour_start, location,
+       CAST(coalesce(sum(spend) FILTER (WHERE publish_time <= started_at), 0) AS BIGINT) AS spend_at_run,
+       CAST(coalesce(sum(spend), 0) AS BIGINT) AS spend_now,
+       count(*) FILTER (WHERE publish_time > started_at) AS n_late
+FROM messages JOIN runs ON event_time >= hour_start AND event_time < hour_start + INTERVAL 1 HOUR
+GROUP BY 1, 2, 3 HAVING n_late > 0"""
+
 SPEND_CSV_EXPORT_SQL = SPEND_DECODE_CTE + """
 SELECT timestamp, location, spend FROM spend"""
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fennec.operators import sessions as S
 from fennec.operators import visitors as V
 from fennec.session import new_work_dir, query
 from fennec.sources.shards import copy_shards, read_shards
@@ -144,6 +145,26 @@ def session_totals_by_country(spark: SparkSession, data_dir: str, prefix: str =
     return V.session_totals(rows.withColumn("country", rows["geoNetwork.country"]), "country")
 
 
+@query
+def sessions_merged(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The clean session table, written to ``target`` (a new folder) and read back."""
+    target = target or f"{new_work_dir(spark, 'sessions_merged')}/sessions"
+    S.merged_sessions(_sessions(spark, data_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+@query
+def revenue_by_last_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and revenue by the channel that last brought the buyer to the shop."""
+    return S.revenue_by_last_channel(_sessions(spark, data_dir))
+
+
+@query
+def visitor_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors by the week they were first seen, and how many return in each later week."""
+    return S.weekly_retention(_sessions(spark, data_dir))
+
+
 # Plain-SQL statements of the same results (views named after the tables),
 # with the default parameters written in.
 
@@ -221,3 +242,42 @@ FROM (SELECT DISTINCT fullVisitorId, visitId, visitStartTime, date, geoNetwork.c
       FROM web_sessions WHERE starts_with(date, '202407'))
 GROUP BY country
 """
+
+SESSIONS_MERGED_SQL = """
+WITH parts AS (SELECT DISTINCT * FROM web_sessions), dated AS (
+  SELECT *, min(date) OVER (PARTITION BY fullVisitorId, visitId, visitStartTime) AS first_date FROM parts)
+SELECT fullVisitorId, visitId, timezone('UTC', visitStartTime) AS visitStartTime, first_date, max(date) AS last_date,
+       count(*) AS n_parts,
+       min(channelGrouping) FILTER (WHERE date = first_date) AS channelGrouping,
+       min(geoNetwork.country) FILTER (WHERE date = first_date) AS country,
+       min(device.deviceCategory) FILTER (WHERE date = first_date) AS deviceCategory,
+       CAST(coalesce(sum(totals.hits), 0) AS BIGINT) AS hits,
+       CAST(coalesce(sum(totals.pageviews), 0) AS BIGINT) AS pageviews,
+       CAST(coalesce(sum(totals.timeOnSite), 0) AS BIGINT) AS timeOnSite,
+       CAST(coalesce(sum(totals.transactions), 0) AS BIGINT) AS transactions,
+       CAST(coalesce(sum(totals.totalTransactionRevenue), 0) AS BIGINT) AS revenue
+FROM dated GROUP BY fullVisitorId, visitId, visitStartTime, first_date
+"""
+
+REVENUE_BY_LAST_CHANNEL_SQL = """
+WITH parts AS (SELECT DISTINCT * FROM web_sessions),
+visits AS (SELECT fullVisitorId, visitStartTime, min(channelGrouping) AS channel FROM parts
+           WHERE channelGrouping <> 'Direct' GROUP BY 1, 2),
+purchases AS (SELECT * FROM parts WHERE totals.transactions > 0)
+SELECT CASE WHEN p.channelGrouping = 'Direct' THEN coalesce(v.channel, 'Direct') ELSE p.channelGrouping END
+         AS channelGrouping,
+       CAST(sum(p.totals.transactions) AS BIGINT) AS transactions,
+       CAST(coalesce(sum(p.totals.totalTransactionRevenue), 0) AS BIGINT) AS revenue
+FROM purchases p ASOF LEFT JOIN visits v
+  ON p.fullVisitorId = v.fullVisitorId AND p.visitStartTime >= v.visitStartTime
+GROUP BY 1
+"""
+
+VISITOR_RETENTION_WEEKLY_SQL = """
+WITH seen AS (SELECT DISTINCT fullVisitorId, CAST(date_trunc('week', strptime(date, '%Y%m%d')) AS DATE) AS week
+              FROM web_sessions WHERE fullVisitorId IS NOT NULL),
+firsts AS (SELECT *, min(week) OVER (PARTITION BY fullVisitorId) AS first_week FROM seen),
+counts AS (SELECT first_week, CAST(date_diff('day', first_week, week) / 7 AS INTEGER) AS weeks_later,
+                  count(*) AS n_visitors FROM firsts GROUP BY 1, 2)
+SELECT *, max(n_visitors) FILTER (WHERE weeks_later = 0) OVER (PARTITION BY first_week) AS n_first FROM counts
+"""

@@ -45,6 +45,12 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"could not move {path} to {target}")
 
 
+def make_parent(spark: SparkSession, path: str) -> None:
+    """Create the folder that ``path`` lies in, if need be."""
+    jpath, fs = _fs(spark, path)
+    fs.mkdirs(jpath.getParent())
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Bytes, number of files and time of the last change of a table's file or folder."""
     jpath, fs = _fs(spark, path)

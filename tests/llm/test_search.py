@@ -166,6 +166,7 @@ def test_spelling_variants(spark):
             i, new = rng.randrange(len(word)), rng.choice(letters)
             edited = rng.choice([word[:i] + word[i + 1:], word[:i] + new + word[i + 1:], word[:i] + new + word[i:]])
             texts.append("1".join([edited] * rng.choice([1, 2, 3, 30])))
+    texts += ["kitchens " * 400, "kitchenz " * 30, "kitcheyz " * 2]
     rows = [(i, t, 1, 1) for i, t in enumerate(texts + [None, "", "short words only"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int, place int").repartition(3)
     got = spelling.spelling_variants(docs)

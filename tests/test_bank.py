@@ -133,12 +133,21 @@ def test_long_quoted_fields_decode(spark):
 
 
 def test_rejects_and_statistics_are_kept_as_tables(spark, sf001, scratch):
-    valid = plans.bank_csv_decode(spark, sf001, rejects=f"{scratch}/lines").count()
-    kept = spark.read.parquet(f"{scratch}/lines")
+    valid = plans.bank_csv_decode(spark, sf001, target=f"{scratch}/lines").count()
+    kept = spark.read.parquet(f"{scratch}/lines/outcome=rejected")
     assert kept.count() == plans.bank_line_rejects(spark, sf001).count() > 0
     assert kept.where("reason IS NULL").count() == 0 and valid > 0
-    plans.bank_json_instance_decode(spark, sf001, rejects=f"{scratch}/instances")
-    assert spark.read.parquet(f"{scratch}/instances").count() == plans.bank_instance_rejects(spark, sf001).count()
+    plans.bank_json_instance_decode(spark, sf001, target=f"{scratch}/instances")
+    assert spark.read.parquet(f"{scratch}/instances/outcome=rejected").count() == plans.bank_instance_rejects(spark, sf001).count()
     plans.bank_standardize(spark, sf001, stats_path=f"{scratch}/stats")
     assert (plans.fitted_stats(spark.read.parquet(f"{scratch}/stats"))
             == plans.fitted_stats(plans.bank_standardize_stats(spark, sf001)))
+
+
+def test_a_line_break_is_part_of_a_field(spark):
+    # Made-up corrupted values: quoted fields that end in a line break, and one followed by a line break.
+    good = "38,admin.,married,basic.4y,no,yes,no,telephone,apr,thu,-0.2,0.21,-0.36,nonexistent,-0.68,-0.62,-0.33,-1.08,0.05,no"
+    rows = [good.replace("38", '"41\n"'), good.replace("-0.2,", '"-0.2\n",'), good.replace("admin.", '"adm"\n')]
+    parsed = B.parse_lines(lines(spark, rows))
+    assert sorted(r.reason for r in B.line_rejects(parsed).collect()) == ["bad_age", "bad_number"]
+    assert [r.job for r in B.decoded_lines(parsed).collect()] == ['"adm"\n']

@@ -144,3 +144,41 @@ def test_stopped_training_query_resumes_from_its_state_folder(spark, sf001, scra
     assert rows.first().n_eval_rows > 0
     names = [n for n in __import__("os").listdir(state) if n.startswith("round=") and n.endswith(".json")]
     assert set(first) < set(names) and len(names) == 2
+
+
+def test_learning_curve_goes_on_where_it_stopped(spark, sf001, scratch, monkeypatch):
+    from fennec.ml import epochs
+
+    monkeypatch.setattr(epochs, "TASK_ROWS", 500)           # several tasks and slices
+    n = bank.training_rows(spark, sf001).count()
+    curve = lambda **more: [tuple(r) for r in propensity.propensity_learning_curve(
+        spark, sf001, state=f"{scratch}/curve", batch_size=64, **more).orderBy("epoch").collect()]
+    two = curve(num_epochs=2)
+    assert [r[:2] for r in two] == [(1, n), (2, n)]
+    monkeypatch.setattr(epochs, "average", None)            # nothing is trained again
+    assert curve(num_epochs=2) == two and curve(num_epochs=1) == two[:1]
+    monkeypatch.undo()
+    three = curve(num_epochs=3)
+    assert three[:2] == two and three[2][:2] == (3, n)
+    short = propensity.propensity_learning_curve(spark, sf001, train_steps=3, batch_size=64).collect()
+    assert [r.n_rows for r in short] == [short[0].n_rows] and 0 < short[0].n_rows < n
+
+
+def test_learning_curve_quality(spark, sf01):
+    curve = propensity.propensity_learning_curve(spark, sf01).orderBy("epoch").collect()
+    assert len(curve) == 3 and curve[-1].auc >= 0.72
+
+
+def test_weights_are_averaged_in_groups(spark, monkeypatch):
+    from fennec.ml import trainer
+
+    monkeypatch.setattr(trainer, "AVERAGED", 3)
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        part, n = TaskContext.get().partitionId(), sum(b.num_rows for b in batches)
+        vector = np.array([part, 1.0])
+        yield trainer._weights_batch(part, n, 1, {"params": vector, "m": vector, "v": vector}, 0.5)
+    result = trainer.average(spark.range(0, 40, 1, 20), run, 20)
+    assert result.n == 40 and np.allclose(result.params, [9.5, 1.0]) and result.loss == 0.5

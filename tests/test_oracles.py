@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from fennec.plans import bank, spend, streams, visitors
+from fennec.plans import bank, propensity, spend, streams, visitors
 
 CASES = [
     (visitors.session_shard_scan, visitors.SESSION_SHARD_SCAN_SQL),
@@ -24,6 +24,11 @@ CASES = [
     (visitors.multi_device_visitors, visitors.MULTI_DEVICE_VISITORS_SQL),
     (visitors.visitors_by_channel, visitors.VISITORS_BY_CHANNEL_SQL),
     (visitors.session_totals_by_country, visitors.SESSION_TOTALS_BY_COUNTRY_SQL),
+    (visitors.sessions_merged, visitors.SESSIONS_MERGED_SQL),
+    (visitors.revenue_by_last_channel, visitors.REVENUE_BY_LAST_CHANNEL_SQL),
+    (visitors.visitor_retention_weekly, visitors.VISITOR_RETENTION_WEEKLY_SQL),
+    (spend.hourly_spend_corrections, spend.HOURLY_SPEND_CORRECTIONS_SQL),
+    (propensity.propensity_input_drift, propensity.PROPENSITY_INPUT_DRIFT_SQL),
     (spend.spend_rejects_daily, spend.SPEND_REJECTS_DAILY_SQL),
     (spend.spend_payload_decode, spend.SPEND_PAYLOAD_DECODE_SQL),
     (spend.spend_payload_rejects, spend.SPEND_PAYLOAD_REJECTS_SQL),
@@ -71,6 +76,11 @@ def test_matches_sql(spark, sf001, query, sql):
 
 
 @pytest.mark.parametrize("query,sql", [
+    (visitors.sessions_merged, visitors.SESSIONS_MERGED_SQL),
+    (visitors.revenue_by_last_channel, visitors.REVENUE_BY_LAST_CHANNEL_SQL),
+    (visitors.visitor_retention_weekly, visitors.VISITOR_RETENTION_WEEKLY_SQL),
+    (spend.hourly_spend_corrections, spend.HOURLY_SPEND_CORRECTIONS_SQL),
+    (propensity.propensity_input_drift, propensity.PROPENSITY_INPUT_DRIFT_SQL),
     (visitors.visitors_by_country, visitors.VISITORS_BY_COUNTRY_SQL),
     (visitors.visitor_dashboard, visitors.VISITOR_DASHBOARD_SQL),
     (spend.spend_payload_rejects, spend.SPEND_PAYLOAD_REJECTS_SQL),
@@ -92,6 +102,11 @@ def test_matches_sql_on_odd_rows(spark, data_root, query, sql):
 
 
 LARGER = [
+    (visitors.sessions_merged, visitors.SESSIONS_MERGED_SQL),
+    (visitors.revenue_by_last_channel, visitors.REVENUE_BY_LAST_CHANNEL_SQL),
+    (visitors.visitor_retention_weekly, visitors.VISITOR_RETENTION_WEEKLY_SQL),
+    (spend.hourly_spend_corrections, spend.HOURLY_SPEND_CORRECTIONS_SQL),
+    (propensity.propensity_input_drift, propensity.PROPENSITY_INPUT_DRIFT_SQL),
     (visitors.visitors_by_country, visitors.VISITORS_BY_COUNTRY_SQL),
     (visitors.visitor_dashboard, visitors.VISITOR_DASHBOARD_SQL),
     (visitors.multi_device_visitors, visitors.MULTI_DEVICE_VISITORS_SQL),

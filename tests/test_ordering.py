@@ -71,3 +71,21 @@ def test_metrics_match_brute_force(spark):
     assert got.n_rows == 300 and got.n_positive == sum(labels)
     one_class = binary_metrics(df.where("label = 1")).first()
     assert one_class.auc is None and one_class.auc_precision_recall is None
+
+
+def test_last_known_value_reaches_across_tasks(spark):
+    import random
+
+    from fennec.operators.ordering import last_known
+
+    # Made-up history: one key holds almost all rows and spreads over all tasks.
+    rng = random.Random(3)
+    rows = [("hot" if i % 20 else f"k{i % 3}", i, f"v{i}" if rng.random() < 0.01 else None) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    got = {(r.k, r.t): r.v for r in last_known(df, ["k"], ["t"], "v", 16).collect()}
+    last, want = {}, {}
+    for k, t, v in rows:
+        last[k] = v or last.get(k)
+        want[k, t] = last[k]
+    assert got == want
+    assert last_known(df.limit(0), ["k"], ["t"], "v").count() == 0

@@ -58,3 +58,31 @@ def test_line_numbers_across_many_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(rows) == 3000
     assert all(int(r.line.split(",", 1)[0]) == r.line_number for r in rows)
+
+
+def test_files_are_loaded_again_without_their_old_rows(spark, scratch):
+    from fennec.sources.bank_files import load_bank_files, loaded_rows, rejected_lines
+
+    aged = lambda low, high: [f"{i},{GOOD.split(',', 1)[1]}" for i in range(low, high)]
+    write(f"{scratch}/csv/train/large +1.csv", ["Calls", *aged(0, 700), "broken"])
+    write(f"{scratch}/csv/eval/small.csv", ["Calls"] * 400 + aged(900, 903))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    table = f"{scratch}/table"
+    ages = lambda: sorted(r.age for r in loaded_rows(spark, table).collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        load_bank_files(spark, f"{scratch}/csv", table, 400)          # the large file has several splits
+        assert ages() == [*range(399, 700), *range(900, 903)]
+        load_bank_files(spark, f"{scratch}/csv", table, 1)
+        once = ages()
+        load_bank_files(spark, f"{scratch}/csv", table, 1)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert once == ages() == [*range(700), *range(900, 903)]
+    rejects = {(r.file_name, r.line_number, r.line, r.reason) for r in rejected_lines(spark, table).collect()}
+    assert ("train/large +1.csv", 702, "broken", "field_count") in rejects and len(rejects) == 400
+    assert {(r.file_name, r.split) for r in loaded_rows(spark, table).collect()} == {
+        ("train/large +1.csv", "train"), ("eval/small.csv", "eval")}
+    write(f"{scratch}/again/train/large +1.csv", ["Calls"])               # no rows any more
+    load_bank_files(spark, f"{scratch}/again", table, 1)
+    assert ages() == [*range(900, 903)]
