@@ -23,7 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from fennec.llm.words import SMALL_SLICE, slices
+from fennec.llm.words import SMALL_SLICE, free_name, slices
 
 
 def word_pattern(letter: str, number: str, space: str) -> str:
@@ -239,12 +239,14 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, tokenizer_path: str, column: str = "token_ids", decoded: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, column: str | None = None, decoded: bool = False) -> DataFrame:
     """``docs`` with the token ids of each text as binary (little-endian unsigned 32-bit integers).
 
+    They go to ``column``, by default ``token_ids``, with underscores in front if ``docs`` has such a column.
     With ``decoded`` the text becomes what its token ids decode to, in the same pass.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    column = column or free_name(docs, "token_ids")
     out = docs.withColumn(column, docs["text"].cast("binary"))
 
     def run(batches):

@@ -77,14 +77,14 @@ def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str | None,
 
 
 def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, column: str = "hits",
-              block_bytes: int = BLOCK_BYTES) -> DataFrame:
+              block_bytes: int = BLOCK_BYTES, words_column: str | None = None) -> DataFrame:
     """``docs`` with a column of the test windows found in each text and one of its word count.
 
-    The columns are ``column`` (see ``HITS``) and ``column`` + "_words". A test
+    The columns are ``column`` (see ``HITS``) and ``words_column`` (by default ``column`` + "_words"). A test
     item shorter than a window counts as one window of its own length; items
     without words are ignored. Hits of an item without an id have a null item.
     """
-    counted = f"{column}_words"
+    counted = words_column or f"{column}_words"
     out = docs.withColumns({counted: F.lit(0).cast("long"), column: F.array().cast(HITS)})
     # An empty benchmark still needs one pass for the word counts.
     for block in [*_blocks(benchmark, block_bytes)] or [[]]:
@@ -159,7 +159,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that hold a passage of the benchmark."""
     column = free_name(docs, "hits")
-    return find_hits(docs, benchmark, window, column).where(F.size(column) == 0).select(*docs.columns)
+    return find_hits(docs, benchmark, window, column, words_column=free_name(docs, f"{column}_words")).where(F.size(column) == 0).select(*docs.columns)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -180,4 +180,4 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if name == "text" else batch.column(name)
                  for name in docs.columns], docs.columns)
-    return find_hits(docs, benchmark, window, column).mapInArrow(cut, docs.schema)
+    return find_hits(docs, benchmark, window, column, words_column=free_name(docs, f"{column}_words")).mapInArrow(cut, docs.schema)

@@ -7,8 +7,8 @@ displacement under which all of them land in free slots. The index is two tables
 displacements and slots; a slot holds the full digest and the winner.
 
 New digests find their slot with two joins and are compared with the digest kept
-there, byte for byte. Members repeat a known text. The others are new to the
-history and are grouped among themselves.
+there, byte for byte. Members repeat a known text: they take its winner and are added to
+its slot. The others are new to the history and are grouped among themselves.
 
 Texts are equal when they are identical after every run of white space is replaced
 by one space. Null counts as the empty text.
@@ -32,6 +32,8 @@ BUCKET = 20_000
 GROUP = 2
 #: Keys of dropped documents, at 40 bytes each, up to which they are sent to the texts.
 BROADCAST_ROWS = 1_000_000
+#: Groups of equal texts that are sent to all rows, at most.
+LARGE_GROUPS = 100_000
 _PRIME = (1 << 31) - 1
 
 
@@ -105,7 +107,7 @@ def _place(table: pa.Table) -> pa.Table:
 
 
 def look_up(digests: DataFrame, index: tuple[DataFrame, DataFrame, int]) -> DataFrame:
-    """``digests`` with ``known_winner`` and ``known_copies``, null for digests the index lacks."""
+    """``digests`` with the ``bucket`` and ``slot`` that hold each, both null for digests the index lacks."""
     shifts, slots, buckets = index
     digest = F.col("digest")
     sizes = shifts.groupBy("bucket").agg(F.first("size").alias("size"))
@@ -115,12 +117,10 @@ def look_up(digests: DataFrame, index: tuple[DataFrame, DataFrame, int]) -> Data
              .join(shifts.drop("size"), ["bucket", "part"], "left")
              .withColumn("slot", F.when(F.col("shift") < 0, -1 - F.col("shift")).otherwise(
                  (_part(digest, 9) + F.col("shift") * _part(digest, 13)) % F.lit(_PRIME) % F.col("size"))))
-    kept = slots.select("bucket", "slot", F.col("digest").alias("kept_digest"),
-                        F.col("winner").alias("slot_winner"), F.col("copies").alias("slot_copies"))
+    kept = slots.select("bucket", "slot", F.col("digest").alias("kept_digest"))
     same = F.col("kept_digest") == digest
     return found.join(kept, ["bucket", "slot"], "left").select(
-        *digests.columns, F.when(same, F.col("slot_winner")).alias("known_winner"),
-        F.when(same, F.col("slot_copies")).alias("known_copies"))
+        *digests.columns, *[F.when(same, F.col(c)).alias(c) for c in ("bucket", "slot")])
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
@@ -144,16 +144,28 @@ def duplicate_groups(docs: DataFrame, history_share: float = 0.5) -> DataFrame:
     low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
     old = F.coalesce(F.col("doc_id") < (low or 0) + ((high or 0) - (low or 0) + 1) * history_share, F.lit(False))
     index = build_index(_distinct(rows.where(old)), folder)
-    arrived = look_up(_distinct(rows.where(~old)), index)
-    # Known texts add their copies to the slot's; new ones stand for themselves.
-    groups = (index[1].select("digest", "winner", "copies")
-              .unionByName(arrived.select("digest", F.coalesce("known_winner", "winner").alias("winner"), "copies"))
-              .groupBy("digest").agg(F.min("winner").alias("keep_id"), F.sum("copies").alias("group_size")))
+    look_up(_distinct(rows.where(~old)), index).write.parquet(f"{folder}/arrived")
+    arrived = spark.read.schema("digest binary, winner long, copies long, bucket long, slot long").parquet(
+        f"{folder}/arrived")
+    members = arrived.where("slot IS NOT NULL").select("bucket", "slot", F.col("copies").alias("more"))
+    size = F.col("copies") + F.coalesce("more", F.lit(0))
+    (index[1].join(members, ["bucket", "slot"], "left").select("digest", F.col("winner").alias("keep_id"),
+                                                               size.alias("group_size"))
+     .unionByName(arrived.where("slot IS NULL").select("digest", F.col("winner").alias("keep_id"),
+                                                       F.col("copies").alias("group_size")))
+     .write.parquet(f"{folder}/groups"))
+    groups = spark.read.schema("digest binary, keep_id long, group_size long").parquet(f"{folder}/groups")
+
+    # The largest groups, of which there can't be many, go to the rows; all others meet them by digest.
+    large = F.col("group_size") > max(1, rows.count() // LARGE_GROUPS)
     repeats = Window.partitionBy("digest", "doc_id").orderBy("doc_id")
-    return (rows.withColumn("repeat", F.row_number().over(repeats)).join(groups, "digest")
-            .select("doc_id", "keep_id", "group_size",
-                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)).alias("kept"),
-                    F.lower(F.hex("digest")).alias("text_sha256")))
+    numbered = rows.withColumn("repeat", F.row_number().over(repeats))
+    hot = F.broadcast(groups.where(large))
+    joined = numbered.join(hot, "digest").unionByName(
+        numbered.join(hot, "digest", "left_anti").join(groups.where(~large), "digest"))
+    return joined.select("doc_id", "keep_id", "group_size",
+                         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)).alias("kept"),
+                         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
@@ -161,17 +173,17 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat both id and text, one stays.
     """
-    key, digest = free_name(docs, "id_key"), free_name(docs, "digest_key")
+    key, digest, gone_id, gone_digest = (free_name(docs, c) for c in ("id_key", "digest_key", "gone_id", "gone_digest"))
     own = docs.withColumns({key: F.col("doc_id"), digest: text_digest("text")})
     groups = duplicate_groups(docs).select(
         F.col("doc_id").alias(key), F.unhex("text_sha256").alias(digest), F.col("doc_id").eqNullSafe(
             F.col("keep_id")).alias("first"))
     # Few documents go, so it is mostly their keys that travel and not the texts.
-    gone = groups.where("NOT first").select(F.coalesce(key, F.lit(-1)).alias("gone_id"), F.col(digest).alias("gone"))
-    match = (F.coalesce(own[key], F.lit(-1)) == F.col("gone_id")) & (own[digest] == F.col("gone"))
+    named = [F.col(key).alias(gone_id), F.col(digest).alias(gone_digest)]
+    gone = groups.where("NOT first").select(*named)
+    match = F.col(key).eqNullSafe(F.col(gone_id)) & (F.col(digest) == F.col(gone_digest))
     left = join_small(own, gone.distinct(), [match], BROADCAST_ROWS, "left_anti")
-    repeated = groups.where("first").groupBy(key, digest).count().where("count > 1").select(
-        F.coalesce(key, F.lit(-1)).alias("gone_id"), F.col(digest).alias("gone"))
+    repeated = groups.where("first").groupBy(key, digest).count().where("count > 1").select(*named)
     if repeated.isEmpty():
         return left.select(*docs.columns)
     once = join_small(left, repeated, [match], BROADCAST_ROWS, "left_semi").dropDuplicates([key, digest])

@@ -59,7 +59,8 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(/?)([A-Za-z
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
 _NUMBER = re.compile(r"[-_]*\d+$")
-#: How sure it is that an element is a frame: by its class or id, or by its kind or role.
+#: How sure it is that an element is a frame: by its class or id or as a form, which may wrap the
+#: whole page, or by its kind or role.
 _NAMED, _CERTAIN = 1, 2
 #: An element whose end tag is missing ends where a sibling begins: siblings, and what holds them.
 _SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
@@ -81,9 +82,9 @@ class Block:
 
 def _frame(name: str, attributes: str) -> int:
     """Whether an element frames the page: 0, ``_NAMED`` or ``_CERTAIN``."""
-    if name in FRAMES:
+    found = _NAMED if name == "form" else 0
+    if name in FRAMES and not found:
         return _CERTAIN
-    found = 0
     for kind, *values in _MARKS.findall(attributes) if attributes else ():
         if any(_NUMBER.sub("", mark).replace("_", "-") in FRAME_WORDS for mark in "".join(values).lower().split()):
             found = max(found, _CERTAIN if kind.lower() == "role" else _NAMED)
@@ -140,6 +141,8 @@ def text_blocks(page: str) -> list[Block]:
         if name == "a":
             in_link = True
         frame = _frame(name, match[3])
+        if name == "header" and article and not framed:
+            frame = _frame("div", match[3])  # it holds the article's headline
         own_frame = 0 if name in ("html", "body", *ARTICLES) else frame
         if name in VOID and name != "hr" or name in INLINE and not own_frame:
             continue

@@ -2,34 +2,37 @@
 
 The text view measures the text itself (its characters, words and repetitions); the
 metadata view knows only where a document comes from: its source, language and stated
-length. Each view is a classifier of its own. In every round both score a pool of
-unlabelled documents, and each hands its most confident answers to the other as
-pseudo-labels. A view may teach only classes for which its confident answers are
-right on labelled rows that it was not trained on.
+length. Each view is a classifier of its own. In every round both score all documents
+of the corpus, and each hands confident answers to the other as pseudo-labels. An
+answer is confident if answers at least as sure are right on labelled rows that the view was
+not trained on.
 
 Afterwards both views are calibrated on those held-back rows, and every document is
 scored with the sum of their calibrated log-odds, weighted by what each view adds.
 
-Fitting uses at most ``FIT_ROWS`` labelled and ``POOL_ROWS`` unlabelled documents,
-those with the smallest hashes of their ids; scoring covers all documents. Null texts
-count as empty and null metadata as a value of its own. Without any labelled rows of
-both classes, every document is kept with a score of 0.5.
+Only what the views are fitted on is bounded: at most ``FIT_ROWS`` labelled documents, and
+in each round ``TAUGHT`` times as many pseudo-labels for each view, both drawn at random
+from all there are, by the hashes of their ids. Null texts count as empty and null metadata
+as a value of its own. Without labelled rows of both classes, every document is kept with a
+score of 0.5.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fennec.llm.words import SMALL_SLICE, free_name, list_column, mix, slices, split_words, text_bytes
+from fennec.session import new_work_dir
 
 FIT_ROWS = 20_000
-POOL_ROWS = 20_000
 ROUNDS = 4
-#: Share of the pool that a view may label for the other in one round.
-TAUGHT = 0.1
+#: Pseudo-labels that a view gives the other in one round, as a share of the labelled rows.
+TAUGHT = 0.25
 #: How often confident answers must be right on held-back rows for a view to teach them.
 TRUSTED = 0.97
 BINS = 12
@@ -126,20 +129,36 @@ def _probability(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
+#: Confident answers from all documents: their views, labels and the view that gave each. Asked
+#: with both classifiers, each one's least log-odds for either class, how many to give, and the round.
+Ask = Callable[[list[BinnedClassifier], np.ndarray, np.ndarray, int], tuple[list[np.ndarray], np.ndarray, np.ndarray]]
+
+
 class CoTrained:
-    """Two views trained on labelled rows and on each other's confident answers for a pool."""
+    """Two views trained on labelled rows and on each other's confident answers for other documents."""
 
-    def __init__(self, views: list[np.ndarray], labels: np.ndarray, pool: list[np.ndarray],
+    def __init__(self, views: list[np.ndarray], labels: np.ndarray, ask: Ask,
                  categorical: tuple[tuple[int, ...], ...] = ((), (0, 1)), rounds: int = ROUNDS):
         held = np.random.default_rng(0).permutation(len(labels)) % 4 == 3  # no pattern in the rows matters
-        self.views = [BinnedClassifier(v[~held], c, extra) for v, c, extra in zip(views, categorical, pool)]
-        taught = [np.full(len(pool[0]), np.nan) for _ in views]
-        for _ in range(rounds):
-            for view, rows, extra, own in zip(self.views, views, pool, taught):
-                known = ~np.isnan(own)
-                view.fit(np.concatenate([rows[~held], extra[known]]), np.concatenate([labels[~held], own[known]]))
-            for i, view in enumerate(self.views):
-                self._teach(view, views[i][held], labels[held], pool[i], taught[1 - i])
+        learned = [[v[~held] for v in views] + [labels[~held]] for _ in views]
+        quota = np.ceil(TAUGHT * np.array([labels.sum(), len(labels) - labels.sum()])).astype(int)
+        self.taught = [0, 0]
+        for step in range(rounds + 1):
+            self.views = []
+            for i, rows in enumerate(learned):
+                self.views.append(BinnedClassifier(rows[i], categorical[i]))
+                self.views[i].fit(rows[i], rows[-1])
+            if step == rounds:
+                break
+            least = np.array([[_least(sign * view.logit(rows[held]), labels[held] == label) for label, sign in CLASSES]
+                              for view, rows in zip(self.views, views)])
+            if not np.isfinite(least).any():
+                break
+            found, answers, teacher = ask(self.views, least, quota, step)
+            for i in range(2):
+                own = teacher == 1 - i
+                learned[i] = [np.concatenate([old, new[own]]) for old, new in zip(learned[i], [*found, answers])]
+                self.taught[i] += int(own.sum())
         # Calibration: one weight for each view and an intercept, fitted on the held-back rows.
         logits = np.column_stack([v.logit(rows[held]) for v, rows in zip(self.views, views)] + [np.ones(held.sum())])
         self.blend = np.array([1.0, 0.0, 0.0])
@@ -150,62 +169,97 @@ class CoTrained:
             step = np.linalg.solve(bend, slope)
             self.blend = self.blend + step / max(1.0, np.abs(step).max())  # short steps cannot overshoot
 
-    @staticmethod
-    def _teach(view: BinnedClassifier, rows, labels, pool, taught) -> None:
-        """Hand the most confident answers for each class to the other view, if they can be trusted."""
-        scores, seen = view.logit(pool), view.logit(rows)
-        for label, sign in ((1.0, 1), (0.0, -1)):
-            share = TAUGHT * max((labels == label).mean(), 1e-9)
-            if not len(scores):
-                return
-            line = np.quantile(sign * scores, 1 - share)
-            confident = sign * seen >= line
-            if confident.sum() >= 10 and (labels[confident] == label).mean() >= TRUSTED:
-                taught[(sign * scores >= line) & np.isnan(taught)] = label
-
     def score(self, views: list[np.ndarray]) -> np.ndarray:
         """Probability that each document is of good quality."""
         logits = [v.logit(rows) for v, rows in zip(self.views, views)]
         return _probability(np.column_stack([*logits, np.ones(len(logits[0]))]) @ self.blend)
 
 
+#: Labels, and the sign of the log-odds that speak for them.
+CLASSES = ((1.0, 1), (0.0, -1))
+
+
+def _least(scores: np.ndarray, right: np.ndarray) -> float:
+    """The lowest score from which on answers can be trusted; infinite if there is none."""
+    order = np.argsort(-scores)
+    scores, share = scores[order], np.cumsum(right[order]) / np.arange(1, len(right) + 1)
+    ends = np.append(scores[1:] != scores[:-1], True)  # equal scores are trusted together
+    good = np.flatnonzero(ends & (share >= TRUSTED) & (np.arange(len(right)) >= 9))
+    return scores[good[-1]] if len(good) else np.inf
+
+
 def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [text_features(batch.column("text")),
             metadata_features(*(batch.column(c) for c in ("source", "lang", "n_chars")))]
 
 
-def _collect_views(rows: DataFrame) -> list[np.ndarray]:
-    """Text features, metadata features and ``quality`` (NaN: not labelled) of a bounded sample."""
-    def run(batches):
-        for batch in slices(batches, limit=SMALL_SLICE):
-            quality = batch.column("quality").to_numpy(zero_copy_only=False).astype(float)
-            table = np.column_stack([*_views(batch), quality])
-            yield pa.RecordBatch.from_arrays(
-                [list_column(table.ravel(), np.full(len(table), table.shape[1]), pa.float64())], ["features"])
-    width = len(TEXT_FEATURES)
-    found = rows.mapInArrow(run, "features array<double>").toArrow()["features"].combine_chunks()
-    table = found.flatten().to_numpy(zero_copy_only=False).reshape(len(found), width + 4)
-    return [table[:, :width], table[:, width:-1], table[:, -1]]
+def _features(batches):
+    """Both views of every document, side by side."""
+    for batch in slices(batches, limit=SMALL_SLICE):
+        table = np.column_stack(_views(batch))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), list_column(table.ravel(), np.full(len(table), table.shape[1]), pa.float64())],
+            ["doc_id", "features"])
+
 
+def _split(features: pa.Array) -> list[np.ndarray]:
+    table = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+    return [table[:, :len(TEXT_FEATURES)], table[:, len(TEXT_FEATURES):]] if len(table) else [
+        np.zeros((0, len(TEXT_FEATURES))), np.zeros((0, 3))]
 
-def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, pool_rows: int = POOL_ROWS) -> CoTrained | None:
+
+def _confident(views: list[BinnedClassifier], least: np.ndarray, quota: np.ndarray):
+    """A task's confident answers of each view for each class: those first in random order, as many as are needed."""
+    def run(batches):
+        for batch in batches:
+            own = _split(batch.column("features"))
+            for teacher, (view, rows) in enumerate(zip(views, own)):
+                logit = view.logit(rows)
+                for (label, sign), line, n in zip(CLASSES, least[teacher], quota):
+                    chosen = np.flatnonzero(sign * logit >= line)
+                    turn = batch.column("turn").to_numpy()[chosen]
+                    chosen = pa.array(chosen[np.argsort(turn)[:n]])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(chosen), teacher)), pa.array(np.full(len(chosen), label)),
+                         *(batch.column(c).take(chosen) for c in ("turn", "doc_id", "features"))],
+                        ["teacher", "label", "turn", "doc_id", "features"])
+    return run
+
+
+def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, rounds: int = ROUNDS) -> CoTrained | None:
     """Fit both views; null if the labelled documents do not show both classes."""
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "quality")
+    schema = "doc_id long, features array<double>"
+    docs.select("doc_id", "text", "source", "lang", "n_chars").mapInArrow(_features, schema).write.parquet(folder)
+    features = spark.read.schema(schema).parquet(folder).where("doc_id IS NOT NULL")
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
-    # Ids are sampled first, so that only the texts of the sample move.
-    ids = docs.select("doc_id").join(known, "doc_id", "left").where("doc_id IS NOT NULL")
-    pick = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    chosen = pick(ids.where("quality IS NOT NULL"), fit_rows).unionByName(pick(ids.where("quality IS NULL"), pool_rows))
-    rows = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(chosen), "doc_id")
-    table = _collect_views(rows)
-    labelled = ~np.isnan(table[-1])
-    if len(np.unique(table[-1][labelled])) < 2:
+    # Ids are sampled first, so that only the features of the sample move.
+    chosen = features.select("doc_id").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    table = features.join(F.broadcast(chosen), "doc_id").toArrow()
+    quality = table["quality"].to_numpy()
+    if len(np.unique(quality)) < 2:
         return None
-    return CoTrained([v[labelled] for v in table[:2]], table[-1][labelled], [v[~labelled] for v in table[:2]])
-
-
-def score_documents(docs: DataFrame, labels: DataFrame, column: str = "quality_score", **sizes: int) -> DataFrame:
+    seen = table["doc_id"].to_numpy()
+
+    def ask(views, least, quota, step):
+        nonlocal seen
+        order = Window.partitionBy("teacher", "label").orderBy("turn", "doc_id")
+        size = F.when(F.col("label") == 1, int(quota[0])).otherwise(int(quota[1]))
+        found = (features.withColumn("turn", F.xxhash64(F.lit(step), "doc_id"))
+                 .mapInArrow(_confident(views, least, quota), f"teacher long, label double, turn long, {schema}")
+                 .withColumn("place", F.row_number().over(order)).where(F.col("place") <= int(quota.max()))
+                 .where(F.col("place") <= size).toArrow())
+        # Labelled documents and those of earlier rounds teach nothing new.
+        found = found.filter(pa.array(~np.isin(found["doc_id"].to_numpy(), seen)))
+        seen = np.concatenate([seen, found["doc_id"].to_numpy()])
+        return _split(found["features"].combine_chunks()), found["label"].to_numpy(), found["teacher"].to_numpy()
+    return CoTrained(_split(table["features"].combine_chunks()), quality, ask, rounds=rounds)
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, column: str = "quality_score", **options: int) -> DataFrame:
     """``docs`` with the probability, in ``column``, that each document is of good quality."""
-    model = train(docs, labels, **sizes)
+    model = train(docs, labels, **options)
     view = ["text", "source", "lang", "n_chars"]
     out = docs.withColumn(column, F.lit(0.5))
     if model is None:
