@@ -6,11 +6,11 @@ probability is its discounted share of its first word's occurrences; any other w
 scored without that context, times a backoff weight that makes the probabilities after
 each word add up to one exactly.
 
-Pairs cross the network once. A task sends each different pair of about a million tokens
+Pairs cross the network once. A task sends each different pair of half a million tokens
 as one entry, packed with others for the same bucket of pairs, and keeps which texts hold
 it. A bucket adds up its pairs, writes what the backoff weights need, and answers each
 task's texts with the counts of their pairs. A pair or word is therefore never hotter
-than the number of such millions, however many texts hold it.
+than the number of such pieces, however many texts hold it.
 
 Word counts, what the buckets found, and the backoff weights are tables in the shared
 checkpoint folder. Words that make up at least ``SHARE`` of all training tokens travel to
@@ -43,9 +43,9 @@ END = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens that a task gathers before it adds up equal ones.
 GATHERED = 4_000_000
 #: Tokens of the texts whose pairs are looked up together.
-CHUNK = 1_000_000
+CHUNK = 500_000
 #: Tokens whose pairs make up a bucket.
-BUCKET = 2_000_000
+BUCKET = 1_000_000
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -266,6 +266,7 @@ def _count(shipped):
             return pa.Table.from_batches([_found("texts", len(table), {
                 "chunk": table["chunk"].combine_chunks(), "kept": table["kept"].combine_chunks()})])
         model = shipped.value
+        pa.default_memory_pool().release_unused()
         parts = [[_unpacked(x, kind) for x in table[name].to_pylist()]
                  for name, kind in (("before", np.int64), ("word", np.int64), ("times", np.uint32))]
         before, word, times = map(np.concatenate, parts)
@@ -320,6 +321,7 @@ def _score(shipped):
             ["kind", "bucket", "counts", "singles", "lost", "chances"]).to_pylist() if row["kind"] == "answers"}
         kept, = (x for x in table["kept"].to_pylist() if x is not None)
         rows, sizes, (known, base, score), buckets, cuts, kind, times, text, text_kind = pickle.loads(kept)
+        pa.default_memory_pool().release_unused()
         join = lambda name, type_: np.concatenate([_unpacked(answers[b][name], type_) for b in buckets.tolist()])
         n, single, before, chances = (join(name, type_) for name, type_ in (
             ("counts", np.int64), ("singles", np.int64), ("lost", np.int64), ("chances", np.float64)))
