@@ -35,6 +35,8 @@ ROUNDS = 4
 TAUGHT = 0.25
 #: How often confident answers must be right on held-back rows for a view to teach them.
 TRUSTED = 0.97
+#: Log-likelihood ratio against guessing that the held-back rows must show: a chance of about 1 in 400.
+SURPRISE = 6.0
 BINS = 12
 
 _CODES = np.arange(256)
@@ -94,9 +96,7 @@ class BinnedClassifier:
     def __init__(self, rows: np.ndarray, categorical: tuple[int, ...] = (), more: np.ndarray | None = None):
         self.categorical = categorical
         seen = rows if more is None else np.concatenate([rows, more])
-        self.edges = [np.unique(seen[:, i]) if i in categorical else
-                      np.unique(np.quantile(rows[:, i], np.linspace(0, 1, BINS + 1)[1:-1]))
-                      for i in range(rows.shape[1])]
+        self.edges = [np.unique(seen[:, i]) if i in categorical else _edges(rows[:, i]) for i in range(rows.shape[1])]
         self.starts = np.cumsum([0, *(len(e) + 1 for e in self.edges)])
         self.weights = np.zeros(self.starts[-1] + 1)
 
@@ -125,6 +125,16 @@ class BinnedClassifier:
         return self.weights[self._bins(rows)].sum(1) + self.weights[-1]
 
 
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Quantiles, moved half-way to the next lower value, so that new values near a group fall in with it."""
+    distinct = np.unique(values)
+    if len(distinct) < 2:
+        return distinct[:0]
+    place = np.searchsorted(distinct, np.quantile(values, np.linspace(0, 1, BINS + 1)[1:-1], method="lower"))
+    place = np.unique(np.maximum(place, 1))
+    return (distinct[place - 1] + distinct[place]) / 2
+
+
 def _probability(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
@@ -180,11 +190,19 @@ CLASSES = ((1.0, 1), (0.0, -1))
 
 
 def _least(scores: np.ndarray, right: np.ndarray) -> float:
-    """The lowest score from which on answers can be trusted; infinite if there is none."""
+    """The lowest score from which on answers can be trusted; infinite if there is none.
+
+    So many right answers must also be unlikely for a view that knows nothing but the
+    share of the class.
+    """
     order = np.argsort(-scores)
-    scores, share = scores[order], np.cumsum(right[order]) / np.arange(1, len(right) + 1)
-    ends = np.append(scores[1:] != scores[:-1], True)  # equal scores are trusted together
-    good = np.flatnonzero(ends & (share >= TRUSTED) & (np.arange(len(right)) >= 9))
+    number = np.arange(1, len(right) + 1)
+    scores, share = scores[order], np.cumsum(right[order]) / number
+    base = np.clip(right.mean() if len(right) else 0.5, 1e-9, 1 - 1e-9)
+    wrong = np.maximum(1 - share, 1e-12)
+    surprise = number * (share * np.log(np.maximum(share, 1e-12) / base) + wrong * np.log(wrong / (1 - base)))
+    ends = np.append(scores[1:] != scores[:-1], True)[:len(scores)]  # equal scores are trusted together
+    good = np.flatnonzero(ends & (share >= TRUSTED) & (share > base) & (surprise >= SURPRISE))
     return scores[good[-1]] if len(good) else np.inf
 
 

@@ -51,7 +51,8 @@ def test_stages_keep_clean_documents_and_all_columns(spark, folder):
         docs = spark.createDataFrame(rows, out.schema) if name != "tokens" else docs
     ids = [r.doc_id for r in rows]
     kept = set(range(150)) - {10, 11, 12, 13}
-    assert kept <= set(ids) and not {10, 11, 12, 13, *range(152, 200)} & set(ids)
+    assert sorted(kept - set(ids)) == []
+    assert not {10, 11, 12, 13, *range(152, 200)} & set(ids)
     assert ids.count(20) == 1 and None in ids
 
 
