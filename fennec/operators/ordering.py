@@ -140,10 +140,10 @@ def epoch_batches(rows: DataFrame, epochs: int = 3, batch_size: int = 128, seed:
     the position inside the epoch divided by ``batch_size``. Only the last batch of
     an epoch can be partial, and no batch mixes epochs.
     """
-    n = rows.count()
     repeated = rows.select(F.col(id_col), F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))).alias("epoch"))
     keyed = repeated.select(id_col, "epoch", seeded_hash(seed, F.col("epoch"), F.col(id_col)).alias("__h"))
     pos = global_positions(keyed, [F.col("epoch"), F.col("__h"), F.col(id_col)])
+    n = pos.count() // int(epochs)  # of the placed rows; nothing is decoded again
     return pos.select(
         F.col("epoch").cast("int").alias("epoch"),
         F.floor((F.col("position") - (F.col("epoch") - 1) * F.lit(n)) / F.lit(int(batch_size))).cast("bigint").alias("batch"),
@@ -159,5 +159,9 @@ def assign_split(rows: DataFrame, eval_share: float = 0.2, id_col: str = "line_i
 
 
 def first_rows(rows: DataFrame, steps: int = 100, batch_size: int = 128, id_col: str = "line_id") -> DataFrame:
-    """The ``steps * batch_size`` rows with the smallest ids (top-k, each row once)."""
-    return rows.select(id_col).orderBy(F.col(id_col)).limit(int(steps) * int(batch_size))
+    """The ``steps * batch_size`` rows with the smallest ids, each row once.
+
+    Ids are numbered in sorted ranges, so no task sees all candidates however many rows are wanted.
+    """
+    placed = global_positions(rows.select(id_col), [F.col(id_col)])
+    return placed.where(F.col("position") < int(steps) * int(batch_size)).select(id_col)

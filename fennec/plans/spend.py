@@ -234,21 +234,25 @@ def scheduled_hourly_transfer(spark: SparkSession, data_dir: str, store: str | N
     export_location = export_location or f"{work}/export"
     spend = materialize_spend_table(spark, data_dir, f"{work}/spend_table", with_publish_time=True)
     runs = read_table(spark, data_dir, "schedule_runs")
-    result = S.replay_hourly_rollups(spend, runs)
-    result.write.mode("errorifexists").parquet(f"{work}/result")
-    result = spark.read.schema(result.schema).parquet(f"{work}/result")
+    try:
+        return _rollup_runs(spark, spend, runs, store, f"{work}/result")
+    finally:  # the export is a task of its own
+        cut = S.successful_attempts(runs, S.EXPORT_TASK).agg(F.max("started_at")).first()[0]
+        if cut is not None:
+            visible = spend.where(F.col("publish_time") <= clock.instant_literal(cut))
+            csv_export.export_csv(visible.select("timestamp", "location", "spend"), export_location)
+
 
+def _rollup_runs(spark: SparkSession, spend: DataFrame, runs: DataFrame, store: str, path: str) -> DataFrame:
+    """The rows of all rollup attempts, kept in ``path``; the last ones for each hour go to the store."""
+    result = S.replay_hourly_rollups(spend, runs)
+    result.write.mode("errorifexists").parquet(path)
+    result = spark.read.schema(result.schema).parquet(path)
     latest = (result.join(runs.select("run_id", "started_at"), "run_id")
               .withColumn("_k", P.entity_key(F.lit(P.ENTITY_KIND), F.col("date"), F.col("hour"), F.col("location"))))
     w = Window.partitionBy("_k").orderBy(F.col("started_at").desc(), F.col("run_id").desc())
     final = latest.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    entity_store.upsert_entities(spark, P.as_entities(final.select("date", "hour", "location", "total_spend")),
-                                 store)
-
-    cut = S.successful_attempts(runs, S.EXPORT_TASK).agg(F.max("started_at")).first()[0]
-    if cut is not None:
-        visible = spend.where(F.col("publish_time") <= clock.instant_literal(cut))
-        csv_export.export_csv(visible.select("timestamp", "location", "spend"), export_location)
+    entity_store.upsert_entities(spark, P.as_entities(final.select("date", "hour", "location", "total_spend")), store)
     return result
 
 

@@ -3,7 +3,9 @@
 An export is written beside its folder first and moved into place when complete, so
 any CSV reader of the folder sees one whole export and never a half-written one. The
 export that was there before is moved aside, to a sibling folder whose name begins
-with an underscore; a retention job may remove those, nothing here deletes data.
+with an underscore; a retention job may remove those, nothing here deletes data. If a
+job stops between these two moves, the complete new export is put in place when the
+export is next read here.
 """
 
 from __future__ import annotations
@@ -28,6 +30,19 @@ def _field(df: DataFrame, name: str) -> Column:
     return F.when(text.isNull(), "").when(text.rlike(r'^$|[,"\r\n\x00]|^\s|\s$'), quoted).otherwise(text)
 
 
+def _finish_move(spark: SparkSession, location: str) -> None:
+    """Put a complete export in place whose job stopped after it had moved the one before aside."""
+    parent, name = location.rsplit("/", 1)
+    if files.exists(spark, location):
+        return
+    for kind in ("new", "before"):
+        found = [f"{parent}/{n}" for n in files.list_dirs(spark, parent) if n.startswith(f"_{name}-{kind}-")]
+        complete = [path for path in found if files.exists(spark, f"{path}/_SUCCESS")]
+        if complete:
+            files.move(spark, max(complete, key=lambda path: files.fingerprint(spark, path)[2]), location)
+            return
+
+
 def export_csv(df: DataFrame, location: str) -> str:
     """Write ``df`` as CSV files with a header to the folder ``location``; returns its path.
 
@@ -52,6 +67,7 @@ def export_csv(df: DataFrame, location: str) -> str:
 
 def read_csv_export(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read the current export back with its header, values unchanged."""
+    _finish_move(spark, location.rstrip("/"))
     return (spark.read.schema(schema)
             .option("header", True)
             .option("quote", '"')

@@ -181,4 +181,4 @@ def test_weights_are_averaged_in_groups(spark, monkeypatch):
         vector = np.array([part, 1.0])
         yield trainer._weights_batch(part, n, 1, {"params": vector, "m": vector, "v": vector}, 0.5)
     result = trainer.average(spark.range(0, 40, 1, 20), run, 20)
-    assert result.n == 40 and np.allclose(result.params, [9.5, 1.0]) and result.loss == 0.5
+    assert result.n == 40 and np.allclose(result.params, [9.5, 1.0]) and abs(result.loss - 0.5) < 1e-9

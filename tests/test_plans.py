@@ -18,8 +18,12 @@ def test_payload_is_parsed_once_per_row(spark, sf001):
 
 
 def test_csv_lines_are_split_once_per_row(spark, sf001):
-    plan = plan_of(bank.bank_csv_decode(spark, sf001))
-    assert plan.count("regexp_extract_all") == 1, plan
+    written = bank.B.with_outcome(bank.B.parse_lines(read_table(spark, sf001, "bank_lines")))
+    for df in (bank.decoded_lines(spark, sf001), written):
+        plan = plan_of(df)
+        assert plan.count("regexp_extract_all") == 1 and plan.count("FileScan") == 1, plan
+    read_back = plan_of(bank.bank_csv_decode(spark, sf001))      # valid and rejected lines were written together
+    assert "regexp_extract_all" not in read_back and "PartitionFilters: [isnotnull(outcome" in read_back, read_back
 
 
 def test_no_python_in_sql_workloads(spark, sf001):
@@ -66,5 +70,5 @@ def test_rollups_read_only_the_payload(spark, sf001):
 
 
 def test_bank_decode_reads_only_what_it_uses(spark, sf001):
-    plan = plan_of(bank.bank_csv_decode(spark, sf001))
+    plan = plan_of(bank.decoded_lines(spark, sf001))
     assert "ReadSchema: struct<line_id:bigint,file_name:string,line:string>" in plan

@@ -108,6 +108,38 @@ def test_csv_export_round_trip_and_replace(spark, scratch):
     assert csv_export.read_csv_export(spark, f"{scratch}/export", plans.SPEND_TABLE_SCHEMA).count() == 2
 
 
+def test_an_interrupted_csv_export_is_put_in_place(spark, scratch, monkeypatch):
+    import pytest
+
+    from fennec.sources import files
+
+    df = spark.createDataFrame([(None, "a", i) for i in range(5)], plans.SPEND_TABLE_SCHEMA)
+    csv_export.export_csv(df, f"{scratch}/export")
+    moves, move = [], files.move
+
+    def stop_after_one(spark, path, target):
+        if moves:
+            raise OSError("stopped")
+        moves.append(path)
+        move(spark, path, target)
+    monkeypatch.setattr(files, "move", stop_after_one)
+    with pytest.raises(OSError):
+        csv_export.export_csv(df.limit(3), f"{scratch}/export")
+    monkeypatch.undo()
+    assert csv_export.read_csv_export(spark, f"{scratch}/export", plans.SPEND_TABLE_SCHEMA).count() == 3
+
+
+def test_the_scheduled_export_does_not_need_the_rollup(spark, sf001, scratch, monkeypatch):
+    import pytest
+
+    def fail(*_):
+        raise ValueError("no rollup")
+    monkeypatch.setattr(plans.S, "replay_hourly_rollups", fail)
+    with pytest.raises(ValueError):
+        plans.scheduled_hourly_transfer(spark, sf001, export_location=f"{scratch}/export")
+    assert csv_export.read_csv_export(spark, f"{scratch}/export", plans.SPEND_TABLE_SCHEMA).count() > 0
+
+
 def test_entities_rerun_replaces(spark, sf001, scratch):
     store = f"{scratch}/store"
     first = sorted(plans.hourly_spend_entities(spark, sf001, store=store).collect())
