@@ -13,10 +13,10 @@ and false positives among rows scoring at least t (see ``running_totals``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fennec.operators.ordering import running_totals
+from fennec.operators.ordering import global_positions, running_totals
 
 
 def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -50,3 +50,22 @@ def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label"
         F.when(has_both, F.col("precision_mass") / p).alias("auc_precision_recall"),
         (F.col("p") + F.col("q")).cast("bigint").alias("n_rows"),
         F.col("p").cast("bigint").alias("n_positive"))
+
+
+def gains_by_tenth(scored: DataFrame, score: str = "probability", label: str = "label_index",
+                   key: str = "line_id") -> DataFrame:
+    """What is reached by taking rows from the highest score down, one tenth of them after the other.
+
+    Ties go to the smallest ``key``. One row for each tenth that has rows: tenth, n_calls (its
+    rows), n_subscribed (those with label 1) and share_reached, the share of all rows with
+    label 1 in this and the earlier tenths (null if there are none).
+    """
+    placed = global_positions(scored.select(score, label, key), [F.col(score).desc(), F.col(key)])
+    n = max(placed.count(), 1)
+    tenths = placed.groupBy(F.expr(f"CAST((10 * (position + 1) + {n - 1}) DIV {n} AS INT)").alias("tenth")).agg(
+        F.count("*").alias("n_calls"), F.count_if(F.col(label) == 1).alias("n_subscribed"))
+    # Ten rows at most.
+    everything = Window.partitionBy(F.lit(0))
+    reached = F.sum("n_subscribed").over(everything.orderBy("tenth"))
+    total = F.sum("n_subscribed").over(everything)
+    return tenths.select("tenth", "n_calls", "n_subscribed", F.when(total > 0, reached / total).alias("share_reached"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fennec.operators.ordering import last_known
+from fennec.operators.ordering import last_known, running_totals
 
 VISITOR = "fullVisitorId"
 SESSION = [VISITOR, "visitId", "visitStartTime"]
@@ -85,3 +85,34 @@ def weekly_retention(rows: DataFrame) -> DataFrame:
               .agg(F.count("*").alias("n_visitors")))
     first = F.sum(F.when(F.col("weeks_later") == 0, F.col("n_visitors"))).over(Window.partitionBy("first_week"))
     return counts.withColumn("n_first", first)
+
+
+def purchase_paths(sessions: DataFrame, block_rows: int = 100_000) -> DataFrame:
+    """The sequences of channels that led to purchases: how many purchases each had, and their revenue.
+
+    ``sessions`` are merged sessions. A path lists the channels of a visitor's sessions since the
+    purchase before, up to and including this one; a channel that follows itself is listed once.
+    Purchases of unknown visitors have only their own channel.
+
+    Sessions are numbered in one sorted order of all visitors, and repeated channels are dropped
+    within blocks of that order, so only changes of channel are ever gathered for a purchase.
+    """
+    bought, known = F.col("transactions") > 0, F.col(VISITOR).isNotNull()
+    buyers = sessions.where(bought & known).select(VISITOR).distinct()
+    visits = (sessions.where(known).select(*SESSION, "channelGrouping", "revenue", bought.cast("int").alias("bought"))
+              .join(buyers, VISITOR, "left_semi"))
+    placed = running_totals(visits, [F.col(VISITOR), F.col("visitStartTime"), F.col("visitId")],
+                            {"place": F.lit(1), "purchases": F.col("bought")})
+    # Sessions on the way to the same purchase have the same number of purchases before them.
+    journeys = placed.withColumn("journey", F.col("purchases") - F.col("bought"))
+    step = F.struct(VISITOR, "journey", "channelGrouping")
+    order = Window.partitionBy(F.floor(F.col("place") / block_rows)).orderBy("place")
+    steps = journeys.withColumn("repeated", F.lag(step).over(order).eqNullSafe(step)).where("NOT repeated OR bought = 1")
+    gathered = steps.groupBy(VISITOR, "journey").agg(
+        F.array_sort(F.collect_list(F.struct("place", "channelGrouping"))).alias("steps"),
+        F.max("bought").alias("bought"), F.sum(F.when(F.col("bought") == 1, F.col("revenue"))).alias("revenue"))
+    channels = F.col("steps.channelGrouping")
+    changes = F.filter(channels, lambda channel, i: (i == 0) | (channel != F.get(channels, i - 1)))
+    paths = gathered.where("bought = 1").select(F.array_join(changes, " > ").alias("path"), "revenue").unionByName(
+        sessions.where(bought & ~known).select(F.col("channelGrouping").alias("path"), "revenue"))
+    return paths.groupBy("path").agg(F.count("*").alias("purchases"), F.sum("revenue").alias("revenue"))

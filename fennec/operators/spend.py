@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fennec.functions import clock
 from fennec.functions import json_fields as J
+from fennec.functions.places import city
 from fennec.functions.rows import select_where
 
 ENTITY_KIND = "Hourly spend"
@@ -263,3 +264,27 @@ def rejects_daily(rejected: DataFrame) -> DataFrame:
     """Rejected messages per UTC publish date and reason."""
     return rejected.groupBy(F.to_date("publish_time").alias("publish_date"), "reason").agg(
         F.count(F.lit(1)).alias("n_messages"))
+
+
+def clean_messages(parsed: DataFrame, resend_seconds: int = 10) -> DataFrame:
+    """Each valid message once, with its city recognized and likely double sendings marked.
+
+    ``parsed`` holds messages read in the producer's zone. A message is a likely resend when
+    another one with exactly the same payload was published at most ``resend_seconds`` before
+    it; of two published at once, the one with the greater id is.
+
+    Messages are compared within a payload and a period of time. Those near the end of a period
+    are also looked at in the next, so that a frequent payload spreads over many tasks.
+    """
+    resend, period = resend_seconds * 1_000_000, max(resend_seconds, 1) * 60_000_000
+    once = valid_rows(parsed, ["message_id", "publish_time", "data", "timestamp", "location", "spend"]).select(
+        "message_id", F.unix_micros("publish_time").alias("published"), F.md5("data").alias("payload"),
+        F.col("timestamp").alias("event_time"), "location", "spend").dropDuplicates(["message_id"])
+    into = F.pmod(F.col("published"), F.lit(period))
+    own = F.col("published") - into
+    periods = F.when(into >= period - resend, F.array(own, own + period)).otherwise(F.array(own))
+    order = Window.partitionBy("payload", "period").orderBy("published", "message_id")
+    seen = once.select("*", F.explode(periods).alias("period")).withColumn("before", F.lag("published").over(order))
+    return seen.where(F.col("period") == own).select(
+        "message_id", "event_time", "location", city(F.col("location")).alias("city"), "spend",
+        F.coalesce(F.col("published") - F.col("before") <= resend, F.lit(False)).alias("likely_resend"))

@@ -19,7 +19,7 @@ from fennec.ml.epochs import learning_curve
 from fennec.ml.model import PropensityModel
 from fennec.ml.trainer import Settings, train
 from fennec.operators.drift import input_drift
-from fennec.operators.metrics import binary_metrics
+from fennec.operators.metrics import binary_metrics, gains_by_tenth
 from fennec.plans import bank as bank_plans
 from fennec.session import new_work_dir, query, table_path
 from fennec.sources import files
@@ -93,6 +93,13 @@ def propensity_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
         "accuracy", "auc", "auc_precision_recall", "n_rows")
 
 
+@query
+def propensity_call_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscribers are reached by calling the most promising customers first, tenth by tenth."""
+    model = _model(spark, data_dir, Settings())
+    return gains_by_tenth(model.score(bank_plans.evaluation_rows(spark, data_dir), ["line_id", "label_index"]))
+
+
 @query
 def propensity_model_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save the model with its encoding, load it back, and score evaluation rows with both."""
@@ -181,29 +188,55 @@ def sample_trials(n_trials: int = 4, seed: int = 42) -> list[dict]:
     return trials
 
 
-@query
-def propensity_tuning(spark: SparkSession, data_dir: str, metric: str = "auc", seed: int = 42,
-                      n_trials: int = 4) -> DataFrame:
-    """Four sequential trials over the search ranges; one row per trial, the best flagged."""
+def _run_trials(spark: SparkSession, data_dir: str, metric: str, seed: int,
+                n_trials: int) -> tuple[list[tuple], int, str]:
+    """One row for each trial, the place of the best among them, and the path of its model.
+
+    Lines are decoded once for all trials.
+    """
     if metric not in ("accuracy", "auc", "auc_precision_recall"):
         raise ValueError(f"unknown metric {metric!r}")
-    eval_rows = bank_plans.evaluation_rows(spark, data_dir)
-    rows = []
+    lines = bank_plans.bank_csv_decode(spark, data_dir)
+    rows, paths = [], []
     for i, trial in enumerate(sample_trials(n_trials, seed), start=1):
-        settings = _settings(seed=seed, **trial)
-        model = _model(spark, data_dir, settings)
-        value = _evaluate(model, eval_rows).first()[metric]
+        paths.append(trained_model_path(spark, data_dir, _settings(seed=seed, **trial),
+                                        rows=bank_plans.B.usable(lines, "train")))
+        model = PropensityModel.load(spark, paths[-1])
+        value = _evaluate(model, bank_plans.B.usable(lines, "eval")).first()[metric]
         rows.append((i, trial["first_layer_size"], trial["num_layers"], float(trial["scale_factor"]),
                      trial["embedding_size"], N.hidden_units(trial["first_layer_size"], trial["num_layers"],
                                                              trial["scale_factor"]),
                      None if value is None else float(value)))
     best = max(range(len(rows)), key=lambda k: (rows[k][6] if rows[k][6] is not None else -1.0, -k))
+    return rows, best, paths[best]
+
+
+@query
+def propensity_tuning(spark: SparkSession, data_dir: str, metric: str = "auc", seed: int = 42,
+                      n_trials: int = 4) -> DataFrame:
+    """Four sequential trials over the search ranges; one row per trial, the best flagged."""
+    rows, best, _ = _run_trials(spark, data_dir, metric, seed, n_trials)
     out = [r + (k == best,) for k, r in enumerate(rows)]
     return spark.createDataFrame(out, "trial int, first_layer_size int, num_layers int, scale_factor double, "
                                       "embedding_size int, hidden_units array<int>, metric_value double, "
                                       "is_best boolean")
 
 
+@query
+def propensity_tune_and_deploy(spark: SparkSession, data_dir: str, metric: str = "auc", seed: int = 42,
+                               name: str = "bank_marketing", version: str = "v1", root: str | None = None,
+                               parsed: str | None = None) -> DataFrame:
+    """Tune the classifier, save the best trial's model under ``root``/name/version and score all requests with it.
+
+    The table ``parsed`` keeps invalid requests apart, with reasons.
+    """
+    rows, best, path = _run_trials(spark, data_dir, metric, seed, n_trials=4)
+    deployed = PropensityModel.load(spark, path).save(
+        spark, root or new_work_dir(spark, "propensity_tune_and_deploy"), name, version)
+    scores = propensity_score_json(spark, data_dir, deployed, parsed)
+    return scores.select("instance_id", F.lit(rows[best][0]).alias("trial"), "predicted_class", "probability")
+
+
 @query
 def propensity_learning_curve(spark: SparkSession, data_dir: str, num_epochs: int = 3, train_steps: int | None = None,
                               state: str | None = None, **settings) -> DataFrame:

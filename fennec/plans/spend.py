@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fennec.functions import clock
+from fennec.functions.places import CITIES
 from fennec.operators import schedule as S
 from fennec.operators import spend as P
 from fennec.session import new_work_dir, query
@@ -125,6 +126,16 @@ def hourly_spend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "schedule_runs"))
 
 
+@query
+def spend_clean_table(spark: SparkSession, data_dir: str, resend_seconds: int = 10,
+                      target: str | None = None) -> DataFrame:
+    """The clean spend table, written to ``target`` (a new folder) and read back."""
+    target = target or f"{new_work_dir(spark, 'spend_clean_table')}/spend"
+    rows = P.clean_messages(_parsed(spark, data_dir, clock.PRODUCER_ZONE), resend_seconds)
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 @query
 def spend_replay_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Spend rows rendered back into JSON messages and written where a stream can read them."""
@@ -357,6 +368,17 @@ SELECT run_id, hour_start, location,
 FROM messages JOIN runs ON event_time >= hour_start AND event_time < hour_start + INTERVAL 1 HOUR
 GROUP BY 1, 2, 3 HAVING n_late > 0"""
 
+SPEND_CLEAN_TABLE_SQL = SPEND_DECODE_CTE + f"""
+, once AS (
+  SELECT DISTINCT message_id, d.publish_time, data, {_ZONED} AS event_time, location, spend
+  FROM decoded d JOIN (SELECT DISTINCT message_id, data FROM spend_messages) USING (message_id)),
+cities AS (SELECT unnest({list(CITIES)}) AS city)
+SELECT message_id, event_time, location, city, spend,
+       coalesce(publish_time - lag(publish_time) OVER (PARTITION BY data ORDER BY publish_time, message_id)
+                <= INTERVAL 10 SECOND, false) AS likely_resend
+FROM once LEFT JOIN cities ON lower(city) = lower(regexp_replace(
+  regexp_replace(strip_accents(location), '\\p{{Cf}}', '', 'g'), '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"""
+
 SPEND_CSV_EXPORT_SQL = SPEND_DECODE_CTE + """
 SELECT timestamp, location, spend FROM spend"""
 

@@ -159,6 +159,12 @@ def revenue_by_last_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.revenue_by_last_channel(_sessions(spark, data_dir))
 
 
+@query
+def purchase_channel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of channels through which visitors came to a purchase, and what each earned."""
+    return S.purchase_paths(sessions_merged(spark, data_dir))
+
+
 @query
 def visitor_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors by the week they were first seen, and how many return in each later week."""
@@ -281,3 +287,22 @@ counts AS (SELECT first_week, CAST(date_diff('day', first_week, week) / 7 AS INT
                   count(*) AS n_visitors FROM firsts GROUP BY 1, 2)
 SELECT *, max(n_visitors) FILTER (WHERE weeks_later = 0) OVER (PARTITION BY first_week) AS n_first FROM counts
 """
+
+PURCHASE_CHANNEL_PATHS_SQL = f"""
+WITH sessions AS ({SESSIONS_MERGED_SQL}),
+numbered AS (
+  SELECT *, coalesce(count(*) FILTER (WHERE transactions > 0) OVER (
+    PARTITION BY fullVisitorId ORDER BY visitStartTime, visitId
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS journey
+  FROM sessions WHERE fullVisitorId IS NOT NULL),
+steps AS (
+  SELECT *, lag(channelGrouping) OVER (PARTITION BY fullVisitorId, journey ORDER BY visitStartTime, visitId) AS previous
+  FROM numbered),
+paths AS (
+  SELECT string_agg(channelGrouping, ' > ' ORDER BY visitStartTime, visitId)
+           FILTER (WHERE previous IS DISTINCT FROM channelGrouping) AS path,
+         sum(revenue) FILTER (WHERE transactions > 0) AS revenue
+  FROM steps GROUP BY fullVisitorId, journey HAVING max(transactions) > 0
+  UNION ALL SELECT channelGrouping, revenue FROM sessions WHERE fullVisitorId IS NULL AND transactions > 0)
+SELECT path, count(*) AS purchases, CAST(sum(revenue) AS BIGINT) AS revenue FROM paths GROUP BY path
+"""

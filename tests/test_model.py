@@ -182,3 +182,17 @@ def test_weights_are_averaged_in_groups(spark, monkeypatch):
         yield trainer._weights_batch(part, n, 1, {"params": vector, "m": vector, "v": vector}, 0.5)
     result = trainer.average(spark.range(0, 40, 1, 20), run, 20)
     assert result.n == 40 and np.allclose(result.params, [9.5, 1.0]) and abs(result.loss - 0.5) < 1e-9
+
+
+def test_best_trial_is_deployed_and_scores_every_valid_request(spark, sf001, scratch, monkeypatch):
+    trials = [t | {"train_steps": 40} for t in propensity.sample_trials()]
+    monkeypatch.setattr(propensity, "sample_trials", lambda *_: trials)
+    scores = propensity.propensity_tune_and_deploy(spark, sf001, root=scratch, parsed=f"{scratch}/requests").toPandas()
+    best = propensity.propensity_tuning(spark, sf001).where("is_best").first()
+    deployed = PropensityModel.load(spark, f"{scratch}/bank_marketing/v1")
+    value = propensity._evaluate(deployed, bank.evaluation_rows(spark, sf001)).first().auc
+    assert set(scores.trial) == {best.trial} and abs(value - best.metric_value) < 1e-9
+    requests = spark.read.parquet(f"{scratch}/requests").groupBy("outcome").count().collect()
+    counts = {r.outcome: r["count"] for r in requests}
+    assert len(scores) == counts["valid"] and counts["rejected"] > 0
+    assert ((scores.probability >= 0.5) == (scores.predicted_class == "yes")).all()

@@ -27,6 +27,8 @@ CASES = [
     (visitors.sessions_merged, visitors.SESSIONS_MERGED_SQL),
     (visitors.revenue_by_last_channel, visitors.REVENUE_BY_LAST_CHANNEL_SQL),
     (visitors.visitor_retention_weekly, visitors.VISITOR_RETENTION_WEEKLY_SQL),
+    (visitors.purchase_channel_paths, visitors.PURCHASE_CHANNEL_PATHS_SQL),
+    (spend.spend_clean_table, spend.SPEND_CLEAN_TABLE_SQL),
     (spend.hourly_spend_corrections, spend.HOURLY_SPEND_CORRECTIONS_SQL),
     (propensity.propensity_input_drift, propensity.PROPENSITY_INPUT_DRIFT_SQL),
     (spend.spend_rejects_daily, spend.SPEND_REJECTS_DAILY_SQL),
@@ -79,6 +81,8 @@ def test_matches_sql(spark, sf001, query, sql):
     (visitors.sessions_merged, visitors.SESSIONS_MERGED_SQL),
     (visitors.revenue_by_last_channel, visitors.REVENUE_BY_LAST_CHANNEL_SQL),
     (visitors.visitor_retention_weekly, visitors.VISITOR_RETENTION_WEEKLY_SQL),
+    (visitors.purchase_channel_paths, visitors.PURCHASE_CHANNEL_PATHS_SQL),
+    (spend.spend_clean_table, spend.SPEND_CLEAN_TABLE_SQL),
     (spend.hourly_spend_corrections, spend.HOURLY_SPEND_CORRECTIONS_SQL),
     (propensity.propensity_input_drift, propensity.PROPENSITY_INPUT_DRIFT_SQL),
     (visitors.visitors_by_country, visitors.VISITORS_BY_COUNTRY_SQL),
@@ -105,6 +109,8 @@ LARGER = [
     (visitors.sessions_merged, visitors.SESSIONS_MERGED_SQL),
     (visitors.revenue_by_last_channel, visitors.REVENUE_BY_LAST_CHANNEL_SQL),
     (visitors.visitor_retention_weekly, visitors.VISITOR_RETENTION_WEEKLY_SQL),
+    (visitors.purchase_channel_paths, visitors.PURCHASE_CHANNEL_PATHS_SQL),
+    (spend.spend_clean_table, spend.SPEND_CLEAN_TABLE_SQL),
     (spend.hourly_spend_corrections, spend.HOURLY_SPEND_CORRECTIONS_SQL),
     (propensity.propensity_input_drift, propensity.PROPENSITY_INPUT_DRIFT_SQL),
     (visitors.visitors_by_country, visitors.VISITORS_BY_COUNTRY_SQL),
