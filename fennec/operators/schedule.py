@@ -32,6 +32,24 @@ def successful_attempts(runs: DataFrame, task_id: str) -> DataFrame:
     return runs.where((F.col("task_id") == task_id) & (F.col("state") == "success"))
 
 
+def first_exported(messages: DataFrame, runs: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """Add ``since``, the start of the first successful export that could see each message.
+
+    ``messages`` have a publish_time; those that no export saw are left out. Each message meets
+    only the exports whose time since the one before touches the hour it was published in.
+    """
+    starts = successful_attempts(runs, EXPORT_TASK).select(F.col("started_at").alias("since")).distinct()
+    first = starts.agg(F.date_trunc("hour", F.min("since")).alias("hour")).select(F.unix_micros("hour")).first()[0]
+    opening = F.timestamp_micros(F.lit(first or 0))
+    # One row for each attempt of an hourly schedule: a century of them fits in one task.
+    before = F.lag("since").over(Window.partitionBy(F.lit(0)).orderBy("since"))
+    spans = starts.select("since", before.alias("before")).withColumn("hour", F.explode(F.sequence(
+        F.date_trunc("hour", F.coalesce("before", "since")), F.date_trunc("hour", "since"), F.expr("INTERVAL 1 HOUR"))))
+    hours = messages.withColumn("hour", F.greatest(F.date_trunc("hour", "publish_time"), opening))
+    seen = (F.col("publish_time") <= F.col("since")) & (F.col("before").isNull() | (F.col("publish_time") > F.col("before")))
+    return join_small(hours, spans, ["hour", seen], broadcast_limit).select(*messages.columns, "since")
+
+
 def hourly_corrections(messages: DataFrame, runs: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
     """Locations whose spend was incomplete when the run of their hour began, with the total then and now.
 

@@ -236,9 +236,10 @@ def scheduled_hourly_transfer(spark: SparkSession, data_dir: str, store: str | N
                               export_location: str | None = None) -> DataFrame:
     """Replay the hourly schedule: each successful rollup attempt's rows from the data it saw.
 
-    Side effects follow the schedule's final state: the entities each run wrote
-    (a later attempt for the same hour replaces an earlier one) go to the keyed
-    store, and the spend table as of the last successful export attempt is exported.
+    The entities each run wrote go to the keyed store, where a later attempt for the same
+    hour replaces an earlier one. The spend table is exported as CSV as of each successful
+    export attempt, every row written once; ``csv_export.read_export_as_of`` reads the export
+    of an attempt by the moment it started.
     """
     work = new_work_dir(spark, "scheduled_hourly_transfer")
     store = store or f"{work}/store"
@@ -248,10 +249,8 @@ def scheduled_hourly_transfer(spark: SparkSession, data_dir: str, store: str | N
     try:
         return _rollup_runs(spark, spend, runs, store, f"{work}/result")
     finally:  # the export is a task of its own
-        cut = S.successful_attempts(runs, S.EXPORT_TASK).agg(F.max("started_at")).first()[0]
-        if cut is not None:
-            visible = spend.where(F.col("publish_time") <= clock.instant_literal(cut))
-            csv_export.export_csv(visible.select("timestamp", "location", "spend"), export_location)
+        exported = S.first_exported(spend.select("timestamp", "location", "spend", "publish_time"), runs)
+        csv_export.export_history(exported.drop("publish_time"), export_location, "since")
 
 
 def _rollup_runs(spark: SparkSession, spend: DataFrame, runs: DataFrame, store: str, path: str) -> DataFrame:

@@ -129,15 +129,43 @@ def test_an_interrupted_csv_export_is_put_in_place(spark, scratch, monkeypatch):
     assert csv_export.read_csv_export(spark, f"{scratch}/export", plans.SPEND_TABLE_SCHEMA).count() == 3
 
 
-def test_the_scheduled_export_does_not_need_the_rollup(spark, sf001, scratch, monkeypatch):
+def test_every_scheduled_export_reads_back_even_if_the_rollup_fails(spark, sf001, scratch, monkeypatch):
     import pytest
 
     def fail(*_):
         raise ValueError("no rollup")
     monkeypatch.setattr(plans.S, "replay_hourly_rollups", fail)
+    location = f"{scratch}/export"
     with pytest.raises(ValueError):
-        plans.scheduled_hourly_transfer(spark, sf001, export_location=f"{scratch}/export")
-    assert csv_export.read_csv_export(spark, f"{scratch}/export", plans.SPEND_TABLE_SCHEMA).count() > 0
+        plans.scheduled_hourly_transfer(spark, sf001, export_location=location)
+    rows = plans.spend_payload_decode(spark, sf001).select("publish_time", "timestamp", "location", "spend").collect()
+    runs = plans.S.successful_attempts(plans.read_table(spark, sf001, "schedule_runs"), plans.S.EXPORT_TASK)
+    starts = sorted(r.started_at for r in runs.collect())
+    for start in (starts[1000], starts[-1]):
+        got = csv_export.read_export_as_of(spark, location, plans.SPEND_TABLE_SCHEMA, start).collect()
+        assert sorted(map(tuple, got), key=str) == sorted((tuple(r[1:]) for r in rows if r[0] <= start), key=str)
+
+
+def test_exports_of_a_growing_table(spark, scratch):
+    """Made-up messages before, at, between and after exports that lie hours apart or start together."""
+    at = lambda h, m=0, us=0: dt.datetime(2025, 1, 15, h, m, 0, us)
+    starts = [at(5, 30), at(5, 50), at(5, 50), at(11, 10)]
+    published = [at(1), at(5, 30), at(5, 30, 1), at(5, 50), at(5, 51), at(8), at(11, 10), at(11, 10, 1), at(23)]
+    runs = spark.createDataFrame([(plans.S.EXPORT_TASK, "success", s) for s in starts]
+                                 + [(plans.S.EXPORT_TASK, "failed", at(7))], "task_id string, state string, started_at timestamp")
+    texts = ["a", "", None, 'x,"y"', "two\nlines", " b ", "c", "d", "e"]
+    rows = spark.createDataFrame(list(zip(published, texts, range(9))),
+                                 "publish_time timestamp, location string, spend int")
+    schema = rows.select("location", "spend").schema
+    for limit in (0, 100):
+        seen = plans.S.first_exported(rows, runs, limit)
+        csv_export.export_history(seen.drop("publish_time"), f"{scratch}/all", "since")
+        for start in starts:
+            got = [r.location for r in csv_export.read_export_as_of(spark, f"{scratch}/all", schema, start).collect()]
+            assert sorted(got, key=str) == sorted((t for p, t in zip(published, texts) if p <= start), key=str)
+    nothing = plans.S.first_exported(rows, runs.limit(0))
+    csv_export.export_history(nothing.drop("publish_time"), f"{scratch}/none", "since")
+    assert csv_export.read_export_as_of(spark, f"{scratch}/none", schema, at(23)).count() == 0
 
 
 def test_entities_rerun_replaces(spark, sf001, scratch):
