@@ -8,7 +8,10 @@ get equal pseudonyms in every document, and different ones stay different.
 
 ========================  ========================================================
 card numbers              13 to 19 digits with a valid check digit, which is renewed
-phone numbers             international, with separators; the country code stays
+phone numbers             international, where the country code stays; and ten digits
+                          as (ddd) ddd-dddd, ddd-ddd-dddd or ddd.ddd.dddd, where the
+                          first and the fourth are 2 to 9
+account numbers (IBAN)    with valid check digits, which are renewed; the country stays
 social security numbers   ddd-dd-dddd with an assignable area, group and serial
 IPv4 addresses            four octets up to 255
 dates                     yyyy-mm-dd, dd.mm.yyyy, mm/dd/yyyy, or dd/mm/yyyy if the
@@ -31,13 +34,23 @@ ROUNDS = 8
 CARD = r"(?<![\d.])(?:\d{13,19}+|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{4}(?!\d)"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
+NATIONAL = (r"(?<![\d.-])(?:\([2-9]\d\d\) ?[2-9]\d\d[ .-]?\d{4}|[2-9]\d\d-[2-9]\d\d-\d{4}"
+            r"|[2-9]\d\d\.[2-9]\d\d\.\d{4})(?![\d-]|\.\d)")
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\d.]){OCTET}\.{OCTET}\.{OCTET}\.{OCTET}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d)(?![\d/-])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}"
 TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])"
+#: The countries whose accounts have an IBAN.
+COUNTRIES = ("AD AE AL AT AZ BA BE BG BH BR BY CH CR CY CZ DE DK DO EE EG ES FI FO FR GB GE GI GL GR GT HR HU IE IL "
+             "IQ IS IT JO KW KZ LB LC LI LT LU LV LY MC MD ME MK MR MT MU NL NO PK PL PS PT QA RO RS SA SC SD SE SI "
+             "SK SM ST SV TL TN TR UA VA VG XK").split()
+#: Written in one piece or in groups of four; from the third group on each has a digit, which words lack.
+ACCOUNT = (rf"(?<![0-9A-Za-z])(?:{'|'.join(COUNTRIES)})\d\d(?:[0-9A-Z]{{11,30}}+"
+           r"| [0-9A-Z]{4}(?: (?=[A-Z]*\d)[0-9A-Z]{4}(?![0-9A-Za-z])){1,6}+(?: (?=[A-Z]*\d)[0-9A-Z]{1,3}(?![0-9A-Za-z]))?+)"
+           r"(?![0-9A-Za-z])")
 #: The card pattern has the only group; it comes first so that its number holds.
-PERSONAL = "|".join([CARD, PHONE, SOCIAL, ADDRESS, DATE, EMAIL, TOKEN])
+PERSONAL = "|".join([CARD, PHONE, SOCIAL, NATIONAL, ADDRESS, DATE, EMAIL, TOKEN, ACCOUNT])
 
 #: Days from 1900-01-01 on are numbered in a grid of this many rows and columns.
 DAY_ROWS, DAY_COLUMNS = 250, 292
@@ -101,6 +114,37 @@ def _card(value: Column, key: str) -> Column:
     return _bind(F.regexp_replace(value, "[ -]", ""), renew)
 
 
+def _national(value: Column, key: str) -> Column:
+    """A phone number of ten digits; equal numbers stay equal however they are written."""
+    low = lambda i: F.when((i == 0) | (i == 3), 2).otherwise(0)
+    digits = F.filter(F.split(F.regexp_replace(value, r"\D", ""), ""), lambda c: c != "")
+    new = permute(F.transform(digits, lambda c, i: c.cast("int") - low(i)),
+                  F.transform(digits, lambda c, i: F.lit(10) - low(i)), key)
+    part = lambda own, first, size: F.substring(own, first, size)
+    return _bind(F.array_join(F.transform(new, lambda x, i: (x + low(i)).cast("string")), ""), lambda own: F.concat(
+        F.regexp_extract(value, r"^\(?", 0), part(own, 1, 3), F.regexp_extract(value, r"^\(?\d{3}(\D*)", 1),
+        part(own, 4, 3), F.regexp_extract(value, r"(\D?)\d{4}$", 1), part(own, 7, 4)))
+
+
+def _account(value: Column, key: str) -> Column:
+    def check(country: Column, number: Column) -> Column:
+        signs = F.filter(F.split(F.concat(number, country, F.lit("00")), ""), lambda c: c != "")
+        rest = F.aggregate(F.transform(signs, lambda c: F.conv(c, 36, 10).cast("int")), F.lit(0),
+                           lambda a, v: (a * F.when(v > 9, 100).otherwise(10) + v) % 97)
+        return F.format_string("%02d", F.lit(98) - rest)
+
+    def renew(plain: Column) -> Column:
+        country, number = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+        new = _bind(_characters(number, key, DIGITS, UPPER), lambda own: F.concat(country, check(country, own), own))
+        return F.when(check(country, number) == F.substring(plain, 3, 2), F.when(
+            value.contains(" "), F.regexp_replace(new, "(.{4})(?=.)", "$1 ")).otherwise(new))
+    # What only looks like an account may be a card number behind a word.
+    word = F.regexp_extract(value, r"^[A-Z]{2}(?:\d\d )?", 0)
+    rest = F.substring(value, F.length(word) + 1, F.length(value))
+    card = F.when(rest.rlike(f"^{CARD}$"), F.concat(word, _card(rest, key))).otherwise(value)
+    return F.coalesce(_bind(F.regexp_replace(value, " ", ""), renew), card)
+
+
 def _address(value: Column, key: str) -> Column:
     octets = F.split(value, r"\.").cast("array<int>")
     return F.array_join(permute(octets, F.array(*[F.lit(256)] * 4), key).cast("array<string>"), ".")
@@ -140,12 +184,14 @@ def pseudonym(value: Column, key: str) -> Column:
                 F.substring(value, F.length(country) + 1, F.length(value)), key, DIGITS)))
             .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _address(value, key))
             .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _social(value, key))
+            .when(value.rlike(r"^(?:\(|\d{3}([-.])\d{3}\1\d{4}$)"), _national(value, key))
             .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), F.coalesce(_date(value, "yyyy-MM-dd", key), value))
             .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), F.coalesce(_date(value, "dd.MM.yyyy", key), value))
             .when(value.contains("/"), F.coalesce(*dates, value))
             .when(value.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), F.when(
                 value.rlike("[A-F]"), _characters(value, key, "0123456789ABCDEF"))
                 .otherwise(_characters(value, key, "0123456789abcdef")))
+            .when(value.rlike("^[A-Z]"), _account(value, key))
             .otherwise(_card(value, key)))
 
 
