@@ -119,3 +119,19 @@ def test_a_table_stored_as_a_folder_streams_like_a_file(spark, sf001, scratch):
     for job in (plans.spend_stream_ingest, plans.spend_stream_echo):
         want = job(spark, sf001)
         assert want.count() == job(spark, scratch).count() > 0
+
+
+def test_snapshots_of_totals_replace_older_updates(spark, sf001, scratch):
+    src, totals = f"{scratch}/source", f"{scratch}/totals"
+    os.makedirs(src)
+    msgs = _stage(spark, sf001, src, 5)
+    S.start_hourly_totals(read_stream_table(spark, src, "spend_messages", 1), totals, f"{scratch}/ck",
+                          available_now=True, snapshot_every=2).awaitTermination()
+    assert sorted(os.listdir(f"{totals}_snapshots")) == ["1", "3"]
+    want = P.hourly_totals(P.spend_table(P.decoded(P.parse_messages(msgs))))
+    for _ in range(2):
+        got = S.read_hourly_totals(spark, totals)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        for batch in range(4):  # the second time without the updates that the last snapshot holds
+            if os.path.exists(f"{totals}/batch_id={batch}"):
+                os.rename(f"{totals}/batch_id={batch}", f"{scratch}/old-{batch}")
