@@ -186,7 +186,7 @@ def encode_rows(rows: DataFrame, encoding: Encoding, keep: list[str]) -> DataFra
 
 
 def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_dir: str,
-          log=None):
+          log=None, encoding: Encoding | None = None, encoded_dir: str | None = None):
     """Fit the encoding and the network on ``train_rows`` (label_index 0 or 1 only).
 
     Training runs ``train_steps`` mini-batch steps per task (or stops earlier after
@@ -194,12 +194,18 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     tasks x steps x batch size; raise ``train_steps`` to visit more of a large
     table. Returns the trained ``PropensityModel``. Rows with any other label are
     refused.
+
+    Trainings on the same rows that differ only in the network's shape can share the
+    ``encoding`` of the first one and a folder ``encoded_dir`` for the encoded rows, which
+    are then written once.
     """
     from fennec.ml.model import PropensityModel
 
+    encoded_dir = encoded_dir or state_dir
+
     # Decoded once, read twice (fitting, then encoding); lost blocks are recomputed.
     usable = train_rows.where(F.col("label_index").isin(0, 1)).persist(StorageLevel.MEMORY_AND_DISK)
-    encoding = fit_encoding(usable)
+    encoding = encoding or fit_encoding(usable)
     encoded = usable.select(encoding.dense().alias("dense"), encoding.indices().alias("idx"),
                             F.col("label_index").cast("double").alias("label"), "line_id")
     n_rows = encoding.n_rows
@@ -213,7 +219,7 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     # so each round reads one slice of the encoded table instead of all of it.
     rows_per_round = parts * settings.round_steps * settings.batch_size * 2
     n_slices = max(1, n_rows // rows_per_round)
-    encoded_tables = _complete_encoded(spark, state_dir)
+    encoded_tables = _complete_encoded(spark, encoded_dir)
     if encoded_tables:
         # Resuming: keep the layout the rows were written with.
         _, parts, n_slices, _ = encoded_tables[0]
@@ -228,7 +234,7 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     if begin < end:
         # A new folder each time: a folder left half-written by a stopped run is
         # never overwritten, only ignored. Its name records the layout.
-        data_path = f"{state_dir}/encoded-p{parts}-s{n_slices}-e{end}-{uuid.uuid4().hex[:12]}"
+        data_path = f"{encoded_dir}/encoded-p{parts}-s{n_slices}-e{end}-{uuid.uuid4().hex[:12]}"
         h = F.xxhash64(F.lit(settings.seed), "line_id")
         (encoded.select("dense", "idx", "label", h.alias("key"),
                         F.pmod(F.xxhash64(h), F.lit(parts)).cast("int").alias("sub"),

@@ -39,11 +39,12 @@ def _settings(**overrides) -> Settings:
 
 @query
 def trained_model_path(spark: SparkSession, data_dir: str, settings: Settings, state: str | None = None,
-                       rows: DataFrame | None = None) -> str:
+                       rows: DataFrame | None = None, **shared) -> str:
     """Train (once per application, state of the data and settings) and save; return the model path.
 
     With a ``state`` folder, a training that was stopped there goes on from its last saved round.
-    ``rows`` are the training rows of the data folder, if they are already decoded.
+    ``rows`` are the training rows of the data folder, if they are already decoded;
+    ``shared`` is what ``train`` can take over from another training on them.
     """
     data = files.fingerprint(spark, table_path(data_dir, "bank_lines"))
     key = (spark.sparkContext.applicationId, data_dir, data, tuple(sorted(asdict(settings).items())))
@@ -52,7 +53,7 @@ def trained_model_path(spark: SparkSession, data_dir: str, settings: Settings, s
         return path
     work = new_work_dir(spark, "propensity_train")
     rows = bank_plans.training_rows(spark, data_dir) if rows is None else rows
-    model = train(spark, rows, settings, state or f"{work}/state")
+    model = train(spark, rows, settings, state or f"{work}/state", **shared)
     path = model.save(spark, f"{work}/models", MODEL_NAME, MODEL_VERSION)
     _TRAINED[key] = path
     return path
@@ -192,16 +193,18 @@ def _run_trials(spark: SparkSession, data_dir: str, metric: str, seed: int,
                 n_trials: int) -> tuple[list[tuple], int, str]:
     """One row for each trial, the place of the best among them, and the path of its model.
 
-    Lines are decoded once for all trials.
+    Lines are decoded and encoded once for all trials.
     """
     if metric not in ("accuracy", "auc", "auc_precision_recall"):
         raise ValueError(f"unknown metric {metric!r}")
     lines = bank_plans.bank_csv_decode(spark, data_dir)
+    shared = {"encoded_dir": new_work_dir(spark, "propensity_trials")}
     rows, paths = [], []
     for i, trial in enumerate(sample_trials(n_trials, seed), start=1):
         paths.append(trained_model_path(spark, data_dir, _settings(seed=seed, **trial),
-                                        rows=bank_plans.B.usable(lines, "train")))
+                                        rows=bank_plans.B.usable(lines, "train"), **shared))
         model = PropensityModel.load(spark, paths[-1])
+        shared["encoding"] = model.encoding
         value = _evaluate(model, bank_plans.B.usable(lines, "eval")).first()[metric]
         rows.append((i, trial["first_layer_size"], trial["num_layers"], float(trial["scale_factor"]),
                      trial["embedding_size"], N.hidden_units(trial["first_layer_size"], trial["num_layers"],

@@ -196,3 +196,15 @@ def test_best_trial_is_deployed_and_scores_every_valid_request(spark, sf001, scr
     counts = {r.outcome: r["count"] for r in requests}
     assert len(scores) == counts["valid"] and counts["rejected"] > 0
     assert ((scores.probability >= 0.5) == (scores.predicted_class == "yes")).all()
+
+
+def test_trainings_of_other_shapes_share_the_encoded_rows(spark, sf001, scratch):
+    import os
+
+    rows = bank.training_rows(spark, sf001)
+    small, large = (Settings(train_steps=50, first_layer_size=size) for size in (16, 20))
+    first = train(spark, rows, small, f"{scratch}/small", encoded_dir=f"{scratch}/rows")
+    shared = train(spark, rows.limit(0), large, f"{scratch}/large", encoding=first.encoding,
+                   encoded_dir=f"{scratch}/rows")   # the rows themselves are not read again
+    assert len(os.listdir(f"{scratch}/rows")) == 1
+    assert np.array_equal(shared.params, train(spark, rows, large, f"{scratch}/alone").params)
