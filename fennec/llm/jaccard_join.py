@@ -3,21 +3,23 @@
 Documents and their n-grams form a sparse 0/1 matrix; its product with its own
 transpose counts the n-grams that two documents share. The product is taken in blocks:
 
-1. A first block of columns (all n-grams of short documents, a hashed share of those
-   of long ones) shows how often each n-gram occurs. A similar pair has to share a
-   least number of these, so it also shares one of the rarest few of each document;
-   how few follows from the size. Documents without shared n-grams among their
-   rarest drop out here, which most do.
+1. A first block of columns (the n-grams of each document with the smallest hashes)
+   shows how often each of these occurs. A similar pair has to share a least number
+   of them, so it also shares one of the rarest few of each document; how many and how
+   few follows from the size. Documents without shared n-grams among their rarest
+   drop out here, which most do.
 2. The others fall into families that are linked by such n-grams. A family's rows are
    sorted by size and cut into blocks, and only pairs of blocks whose sizes allow a
    link are multiplied. Overlaps add up over blocks of columns and decide exactly.
 
 Equal sets are one row of the matrix, whatever the number of copies, and a task returns
-a spanning forest of the links that it finds, not all pairs. For documents of 128
-n-grams or more the first step works on a sample of at least 64 expected columns: a
-pair right at the threshold is missed with a probability below one in a hundred million.
-With ``exact`` it works on all columns instead, which finds every pair and shuffles every
-n-gram of long documents.
+a spanning forest of the links that it finds, not all pairs.
+
+No pair is lost in the first step. Let a document leave out its ``d`` largest hashes, and
+let a similar pair share ``t`` n-grams at least. In the order of hashes, those of the ``t``
+that either document leaves out come last, and they are no more than the larger ``d``. So
+the pair still shares ``t - d`` of what both keep. ``d`` follows from ``t`` in such a way
+that this least number never falls with the size.
 """
 
 from __future__ import annotations
@@ -35,12 +37,9 @@ from fennec.session import new_work_dir
 
 WORDS = 5
 PERCENT = 80
-#: Documents with at least this many n-grams are sampled, so that half as many are expected.
-SAMPLED = 128
-#: More n-grams than any document has: nothing is sampled.
-NEVER = 2.0 ** 62
-#: Least share of its sampled n-grams that a similar document has too.
-SAMPLE_SHARE = 0.45
+#: Of the n-grams that a similar document has at least, the percentage that the first block may leave out,
+#: and how many of them it holds in any case. Short documents are in it whole.
+LEFT_OUT, HELD = 80, 64
 #: Documents in one block of rows, and n-grams in one block of columns.
 ROWS, COLUMNS = 512, 4096
 #: Candidates, at 32 bytes each, up to which they are sent to the texts instead of the texts to them.
@@ -86,42 +85,34 @@ def _describe(words: int):
     return run
 
 
-def _first_columns(words: int, percent: int, sampled: float):
-    """The n-grams of the first block of columns: for each document its own level's, and near its
-    lower end those of the level below too, so that documents of similar size always meet."""
+def _first_columns(words: int, percent: int, left_out: int):
+    """The n-grams of the first block of columns, with how many of a document's a similar one has at least."""
     def run(batches):
         for batch in slices(batches, limit=SMALL_SLICE):
             grams, first = ngram_sets(batch.column("text"), words)
             nodes, sizes = _set_digests(grams, first), np.diff(first)
             _, chosen = np.unique(nodes, return_index=True)  # copies within a slice count once
-            own = np.zeros(len(nodes), bool)
-            own[chosen] = True
-            texts = np.repeat(np.arange(len(nodes)), sizes)
-            level = np.maximum(0, np.floor(np.log2(np.maximum(sizes, 1) / sampled)) + 1).astype(np.int64)
-            lower = (level > 0) & (sizes * percent < sampled * 2.0 ** (level - 1) * 100)
-            for levels, member in ((level, own), (level - 1, own & lower)):
-                shift = np.maximum(levels, 0).astype(np.uint64)[texts]
-                at = np.flatnonzero(member[texts] & (mix(grams) & ((np.uint64(1) << shift) - np.uint64(1)) == 0))
-                owner = texts[at]
-                number = np.bincount(owner, minlength=len(nodes))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(mix(grams[at] + shift[at]).view(np.int64)), pa.array(nodes[owner]),
-                     pa.array(levels[owner].astype(np.int32)), pa.array(number[owner].astype(np.int32))],
-                    ["gram", "node", "level", "sampled"])
+            shared = -(-sizes * percent // 100)
+            gone = np.minimum(np.maximum(shared - HELD, 0), shared * left_out // 100)
+            kept = np.zeros(len(nodes), np.int64)
+            kept[chosen] = (sizes - gone)[chosen]
+            owner = np.repeat(np.arange(len(nodes)), kept)
+            # N-grams are hashes in ascending order, so each text keeps its first ones.
+            at = np.arange(len(owner)) + (first[:-1] - np.cumsum(kept) + kept)[owner]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams[at].view(np.int64)), pa.array(nodes[owner]),
+                 pa.array((shared - gone)[owner].astype(np.int32))], ["gram", "node", "least"])
     return run
 
 
-def _families(rows: DataFrame, words: int, percent: int, folder: str, sampled: float = SAMPLED) -> DataFrame:
+def _families(rows: DataFrame, words: int, percent: int, folder: str, left_out: int = LEFT_OUT) -> DataFrame:
     """Nodes that may be similar to another one, with the family that all such candidates share."""
-    columns = rows.select("text").mapInArrow(_first_columns(words, percent, sampled),
-                                             "gram long, node long, level int, sampled int")
+    columns = rows.select("text").mapInArrow(_first_columns(words, percent, left_out), "gram long, node long, least int")
     shared = (columns.groupBy("gram").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"))
               .where("a <> b").select("gram", "n"))
-    known = (columns.join(shared.hint("shuffle_hash"), "gram").groupBy("node", "level")
-             .agg(F.first("sampled").alias("sampled"), F.sort_array(F.collect_set(F.struct("n", "gram"))).alias("own")))
-    least = F.ceil(F.col("sampled") * F.when(F.col("level") == 0, percent / 100).otherwise(SAMPLE_SHARE))
-    # N-grams that no other document has come first in the order of rarity.
-    rare = (F.size("own") - least + 1).cast("int")
+    known = (columns.join(shared.hint("shuffle_hash"), "gram").groupBy("node")
+             .agg(F.first("least").alias("least"), F.sort_array(F.collect_set(F.struct("n", "gram"))).alias("own")))
+    rare = F.size("own") - F.col("least") + 1
     prefixes = known.where(rare > 0).select("node", F.explode(F.slice("own", 1, rare)).alias("g"))
     prefixes.select("node", F.col("g.gram").alias("gram")).write.parquet(f"{folder}/candidates")
     links = rows.sparkSession.read.parquet(f"{folder}/candidates")
@@ -198,8 +189,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     n-grams that either has; component_id is the least doc_id that links lead to. Words
     are separated by white space, with A-Z in lower case. A document of fewer words than
     ``words`` counts as one n-gram; one without words, or with a null text, is linked
-    with nothing. ``with_key`` adds ``row``, a key made of id and text. ``exact`` looks for
-    candidates among all n-grams of long documents, not among a sample.
+    with nothing. ``with_key`` adds ``row``, a key made of id and text. The groups are
+    exact either way; ``exact`` looks for candidates among all n-grams, which finds fewer
+    that are not similar and shuffles more.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-duplicates")
@@ -207,7 +199,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     rows.mapInArrow(_describe(words), "doc_id long, row long, n_shingles long, node long").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    families = _families(rows, words, percent, folder, NEVER if exact else SAMPLED)
+    families = _families(rows, words, percent, folder, 0 if exact else LEFT_OUT)
     ones = sets.groupBy("node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("size"))
     (families.join(ones, "node").select("node", "row", "size", F.col("component").alias("family"))
      .write.parquet(f"{folder}/unnumbered"))

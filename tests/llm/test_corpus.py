@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fennec.llm import byte_pairs, decontamination, exact_dedup, html_text, jaccard_join, katz, pseudonyms
@@ -95,6 +96,25 @@ def test_every_pair_of_long_texts_at_the_threshold_is_linked(spark, exact):
     assert all(r.component_id == r.doc_id - 1 for r in got if r.doc_id in linked)
 
 
+def test_similar_texts_are_linked_whatever_the_hashes_of_their_ngrams(spark):
+    """Made-up pairs whose common n-grams have odd hashes and whose others have even ones, or the reverse."""
+    def grow(words, n, odd, name):
+        for i in range(n):
+            for k in range(1000):
+                text = " ".join([*words[-4:], f"{name}{i}x{k}"])
+                if len(words) < 4 or int(jaccard_join.mix(jaccard_join.ngram_sets(pa.array([text]))[0])[0]) % 2 == odd:
+                    break
+            words = [*words, f"{name}{i}x{k}"]
+        return words
+    rows = []
+    for odd in (0, 1):
+        common = grow([], 160 + 4, odd, f"p{odd}")            # 160 n-grams in both texts, 40 in one of them
+        rows += [(2 * odd, " ".join(grow(common, 20, 1 - odd, "a"))),
+                 (2 * odd + 1, " ".join(grow(common, 20, 1 - odd, "b")))]
+    got = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(0, 0), (1, 0), (2, 2), (3, 2)}
+
+
 def test_large_families_are_numbered_in_runs(spark):
     n = 3 * jaccard_join.ROWS + 5
     members = spark.range(n).selectExpr("id AS node", "id AS row", "id % 3 AS size", "7L AS family")
