@@ -1,7 +1,7 @@
 """Training epoch by epoch: every epoch visits each training row exactly once.
 
-The encoded rows are written once, cut into slices that the tasks of one round hold
-together. In an epoch each slice is read once; every task goes through its rows in
+The encoded rows are written once, in blocks, and cut into slices of as many blocks as a
+round takes. In an epoch each slice is read once; the rows of every block are visited in
 mini-batches, and the weights are averaged on the executors. After each epoch the state
 and the held-out quality are saved as one small file, from which a later call goes on.
 """
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from fennec.ml import network as N
 from fennec.ml.encoding import Encoding, fit_encoding
 from fennec.ml.model import PropensityModel
-from fennec.ml.trainer import Settings, average, layout_for, round_function
+from fennec.ml.trainer import Settings, average, layout_for, round_function, write_blocks
 from fennec.operators.metrics import binary_metrics
 from fennec.sources import files
 
-#: Rows that a task holds in one round.
+#: Rows in a block.
 TASK_ROWS = 25_600
 CURVE_SCHEMA = "epoch int, n_rows bigint, accuracy double, auc double"
 
@@ -39,12 +39,7 @@ def _prepared(spark: SparkSession, train_rows: DataFrame, eval_rows: DataFrame,
     tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), encoding.n_rows // TASK_ROWS))
     slices = max(1, encoding.n_rows // (tasks * TASK_ROWS))
     folder = f"{state}/rows-{uuid.uuid4().hex[:12]}"
-    key = F.xxhash64(F.lit(settings.seed), "line_id")
-    usable.select(encoding.dense().alias("dense"), encoding.indices().alias("idx"),
-                  F.col("label_index").cast("double").alias("label"), key.alias("key"),
-                  F.pmod(F.xxhash64(key), F.lit(tasks)).cast("int").alias("sub"),
-                  F.pmod(key, F.lit(slices)).cast("int").alias("slice")
-                  ).repartition(slices * tasks, "slice", "sub").write.partitionBy("slice").parquet(f"{folder}/training")
+    write_blocks(usable, encoding, settings.seed, tasks, slices, f"{folder}/training")
     eval_rows.write.parquet(f"{folder}/evaluation")
     rows = {"folder": folder, "tasks": tasks, "slices": slices, "encoding": encoding.to_json(),
             "settings": asdict(settings)}
@@ -81,8 +76,7 @@ def learning_curve(spark: SparkSession, train_rows: DataFrame, eval_rows: DataFr
             if left == 0:
                 break
             run = round_function(layout, flat, m, v, steps, settings, len(done) * rows["slices"] + part, True, left)
-            result = average(data.where(F.col("slice") == part).drop("slice").repartition(rows["tasks"], "sub"), run,
-                             rows["tasks"])
+            result = average(data.where(F.col("slice") == part).drop("slice"), run, rows["tasks"])
             if result is None:
                 continue
             flat, m, v = (np.array(result[k]) for k in ("params", "m", "v"))

@@ -1,15 +1,16 @@
 """Data-parallel training of the classifier on Spark (federated averaging).
 
 Each round broadcasts the current weights (a few thousand numbers) with the task
-closure; every partition of the training rows runs ``round_steps`` Adam steps on
-its own shuffled mini-batches inside ``mapInArrow`` and returns its weights,
+closure; every block of training rows gets ``round_steps`` Adam steps on its own
+shuffled mini-batches inside ``mapInArrow``, which returns the block's weights,
 Adam moments and row count. The executors average them, weighted by rows, in groups
 and then groups of groups, so the driver receives one small vector per round, however
 many tasks there are. Batch-normalization running statistics are averaged the same way.
 
-The encoded training rows are written once to the state folder as a table
-partitioned into slices of about two rounds' worth of rows; each round reads only
-its own slice (partition pruning), so a round's work does not grow with the data.
+The encoded training rows are exchanged and written once, to the state folder, as a table
+partitioned into slices of about two rounds' worth of rows. A row of the table is a whole
+block, so a round only reads its own slice (partition pruning), wherever its blocks lie:
+a round's work does not grow with the data, and no round exchanges training rows.
 The state after every round is saved beside it, and a stopped training resumes
 from the last saved round without encoding the rows again.
 """
@@ -55,15 +56,36 @@ def layout_for(encoding: Encoding, settings: Settings) -> N.Layout:
 
 
 ROUND_SCHEMA = "part long, n long, steps long, params array<double>, m array<double>, v array<double>, loss double"
-#: Tasks whose weights one task averages.
+#: Blocks whose weights one task averages.
 AVERAGED = 64
 
 
-def _list_column(batch, name: str, width: int, dtype) -> np.ndarray:
-    """A fixed-width list column of an Arrow batch as a 2-D NumPy array (no Python per row)."""
-    col = batch.column(batch.schema.get_field_index(name))
-    values = col.flatten().to_numpy(zero_copy_only=False).astype(dtype)
-    return values.reshape(len(col), width)
+def _block(table):
+    """All rows of a block as one row, with the values of each column one after the other."""
+    import pyarrow as pa
+
+    # Arrival order after a shuffle varies; a fixed order makes rounds repeatable.
+    table = table.take(np.argsort(table["key"].to_numpy(), kind="stable"))
+    dense, idx = (table[name].combine_chunks().flatten() for name in ("dense", "idx"))
+    values = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+              for x in (dense, idx, table["label"].combine_chunks())]
+    return pa.table([table["slice"][:1], table["block"][:1], *values], ["slice", "block", "dense", "idx", "label"])
+
+
+def write_blocks(rows: DataFrame, encoding: Encoding, seed: int, blocks: int, slices: int, path: str,
+                 begin: int = 0, end: int | None = None) -> None:
+    """Encode training rows and write the slices from ``begin`` to before ``end``, each in ``blocks`` blocks."""
+    end = slices if end is None else end
+    key = F.xxhash64(F.lit(seed), "line_id")
+    (rows.select(encoding.dense().alias("dense"), encoding.indices().alias("idx"),
+                 F.col("label_index").cast("double").alias("label"), key.alias("key"),
+                 # The outer hash deals rows as trainings always did, so that models can be repeated.
+                 F.pmod(F.hash(F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")), F.lit(blocks)).alias("block"),
+                 F.pmod(key, F.lit(slices)).cast("int").alias("slice"))
+     .where((F.col("slice") >= begin) & (F.col("slice") < end))
+     .repartition((end - begin) * blocks, "slice", "block").groupBy("slice", "block")
+     .applyInArrow(_block, "slice int, block int, dense array<double>, idx array<int>, label array<double>")
+     .write.mode("errorifexists").partitionBy("slice").parquet(path))
 
 
 def _weights_batch(part: int, n: int, steps: int, vectors: dict[str, np.ndarray], loss: float):
@@ -102,31 +124,16 @@ def average(rows: DataFrame, run, tasks: int):
 
 def round_function(layout: N.Layout, flat: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int,
                    settings: Settings, round_index: int, once: bool = False, limit: int | None = None):
-    """What a task does in a round: ``round_steps`` mini-batches of its rows.
+    """What is done with each block in a round: ``round_steps`` mini-batches of its rows.
 
-    With ``once`` it goes through all its rows exactly once instead, for ``limit`` mini-batches at most.
+    With ``once`` all its rows are visited exactly once instead, for ``limit`` mini-batches at most.
     """
     frozen = layout.running_stats_mask()
     dense_width, n_idx = layout.dense_width, len(layout.vocab_sizes)
 
-    def run(batches):
-        from pyspark import TaskContext
-
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        dense = np.concatenate([_list_column(b, "dense", dense_width, np.float64) for b in parts])
-        idx = np.concatenate([_list_column(b, "idx", n_idx, np.int64) for b in parts])
-        y = np.concatenate([b.column(b.schema.get_field_index("label")).to_numpy(zero_copy_only=False)
-                            for b in parts]).astype(np.float64)
-        keys = np.concatenate([b.column(b.schema.get_field_index("key")).to_numpy(zero_copy_only=False)
-                               for b in parts])
-        # Arrival order after a shuffle varies; a fixed order makes rounds repeatable.
-        first = np.argsort(keys, kind="stable")
-        dense, idx, y = dense[first], idx[first], y[first]
+    def train_block(block: int, dense: np.ndarray, idx: np.ndarray, y: np.ndarray):
         n = len(y)
-        pid = TaskContext.get().partitionId()
-        rng = np.random.default_rng([settings.seed, round_index, pid])
+        rng = np.random.default_rng([settings.seed, round_index, block])
         w, mm, vv = flat.copy(), m.copy(), v.copy()
         bs = min(settings.batch_size, n)
 
@@ -146,7 +153,14 @@ def round_function(layout: N.Layout, flat: np.ndarray, m: np.ndarray, v: np.ndar
             N.update_running_stats(layout, w, stats)
             losses.append(loss)
             used += len(sel)
-        yield _weights_batch(pid, used if once else n, len(losses), {"params": w, "m": mm, "v": vv}, np.mean(losses))
+        return _weights_batch(block, used if once else n, len(losses), {"params": w, "m": mm, "v": vv}, np.mean(losses))
+
+    def run(batches):
+        for batch in batches:
+            for i, block in enumerate(batch.column("block").to_pylist()):
+                dense, idx, y = (batch.column(name)[i].values.to_numpy(zero_copy_only=False)
+                                 for name in ("dense", "idx", "label"))
+                yield train_block(block, dense.reshape(-1, dense_width), idx.astype(np.int64).reshape(-1, n_idx), y)
     return run
 
 
@@ -189,9 +203,9 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
           log=None, encoding: Encoding | None = None, encoded_dir: str | None = None):
     """Fit the encoding and the network on ``train_rows`` (label_index 0 or 1 only).
 
-    Training runs ``train_steps`` mini-batch steps per task (or stops earlier after
+    Training runs ``train_steps`` mini-batch steps per block (or stops earlier after
     ``num_epochs`` passes over the rows, when set), so the rows visited are
-    tasks x steps x batch size; raise ``train_steps`` to visit more of a large
+    blocks x steps x batch size; raise ``train_steps`` to visit more of a large
     table. Returns the trained ``PropensityModel``. Rows with any other label are
     refused.
 
@@ -206,16 +220,14 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
     # Decoded once, read twice (fitting, then encoding); lost blocks are recomputed.
     usable = train_rows.where(F.col("label_index").isin(0, 1)).persist(StorageLevel.MEMORY_AND_DISK)
     encoding = encoding or fit_encoding(usable)
-    encoded = usable.select(encoding.dense().alias("dense"), encoding.indices().alias("idx"),
-                            F.col("label_index").cast("double").alias("label"), "line_id")
     n_rows = encoding.n_rows
     if n_rows == 0:
         usable.unpersist()
         raise ValueError("no training rows with a usable label")
-    # As many tasks as the cluster shuffles to, fewer if they had less than a few batches each.
+    # As many blocks as the cluster shuffles to, fewer if they had less than a few batches each.
     max_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(max_parts, n_rows // (settings.batch_size * 4)))
-    # A round uses round_steps batches per task; slices hold about two rounds' worth,
+    # A round uses round_steps batches per block; slices hold about two rounds' worth,
     # so each round reads one slice of the encoded table instead of all of it.
     rows_per_round = parts * settings.round_steps * settings.batch_size * 2
     n_slices = max(1, n_rows // rows_per_round)
@@ -235,13 +247,7 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
         # A new folder each time: a folder left half-written by a stopped run is
         # never overwritten, only ignored. Its name records the layout.
         data_path = f"{encoded_dir}/encoded-p{parts}-s{n_slices}-e{end}-{uuid.uuid4().hex[:12]}"
-        h = F.xxhash64(F.lit(settings.seed), "line_id")
-        (encoded.select("dense", "idx", "label", h.alias("key"),
-                        F.pmod(F.xxhash64(h), F.lit(parts)).cast("int").alias("sub"),
-                        F.pmod(h, F.lit(n_slices)).cast("int").alias("slice"))
-         .where((F.col("slice") >= begin) & (F.col("slice") < end))
-         .repartition((end - begin) * parts, "slice", "sub")
-         .write.mode("errorifexists").partitionBy("slice").parquet(data_path))
+        write_blocks(usable, encoding, settings.seed, parts, n_slices, data_path, begin, end)
         encoded_tables.append((end, parts, n_slices, data_path))
     usable.unpersist()
     tables = [(end, spark.read.parquet(path)) for end, _, _, path in encoded_tables]
@@ -261,11 +267,8 @@ def train(spark: SparkSession, train_rows: DataFrame, settings: Settings, state_
         m, v = np.zeros(layout.size), np.zeros(layout.size)
     for r in range(start, rounds):
         fn = round_function(layout, flat, m, v, t, settings, r)
-        # Rows go to tasks by their stored sub-partition, so the assignment does not
-        # depend on how the slice's files are split.
         table = next(t for end, t in tables if r % n_slices < end)
-        data = table.where(F.col("slice") == F.lit(r % n_slices)).drop("slice").repartition(parts, "sub")
-        result = average(data, fn, parts)
+        result = average(table.where(F.col("slice") == F.lit(r % n_slices)).drop("slice"), fn, parts)
         if result is None:
             raise ValueError(f"slice {r % n_slices} of the encoded rows is empty")
         flat, m, v = (np.array(result[name]) for name in ("params", "m", "v"))

@@ -97,6 +97,19 @@ def test_stopped_training_resumes_where_it_left_off(spark, sf001, scratch):
     assert np.array_equal(resumed.params, fresh.params)
 
 
+def test_rounds_read_training_rows_without_exchanging_them(spark, sf001, scratch, monkeypatch):
+    from fennec.ml import trainer
+
+    plans, average = [], trainer.average
+
+    def seen(rows, *more):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return average(rows, *more)
+    monkeypatch.setattr(trainer, "average", seen)
+    train(spark, bank.training_rows(spark, sf001), Settings(train_steps=8, round_steps=4, batch_size=8), f"{scratch}/s")
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
 def test_epoch_limit_stops_early(spark, sf001, scratch):
     rows = bank.training_rows(spark, sf001)
     train(spark, rows, Settings(train_steps=1000, round_steps=4, batch_size=8, num_epochs=0.1), f"{scratch}/e")
