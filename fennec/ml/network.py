@@ -92,15 +92,27 @@ def _inputs(layout: Layout, p: dict, dense: np.ndarray, idx: np.ndarray) -> np.n
     return np.concatenate(parts, axis=1)
 
 
+def _weighted(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted sums of the inputs (one row each) for every output, added up in the same order for any number of rows."""
+    out = np.zeros((weights.shape[1], inputs.shape[1]))
+    for x, w in zip(inputs, weights):
+        out += w[:, None] * x
+    return out
+
+
 def predict(layout: Layout, flat: np.ndarray, dense: np.ndarray, idx: np.ndarray) -> np.ndarray:
-    """Probability of the positive class, with batch-normalization running statistics."""
-    p = layout.view(flat)
-    a = _inputs(layout, p, dense, idx)
+    """Probability of the positive class, with batch-normalization running statistics.
+
+    It depends on the row alone, to the last bit, not on the rows scored with it; the rounding
+    of matrix products does depend on their size.
+    """
+    p = {name: x if name.startswith(("emb", "W")) else x[:, None] for name, x in layout.view(flat).items()}
+    a = np.ascontiguousarray(_inputs(layout, p, dense, idx).T)
     for i in range(len(layout.hidden)):
-        z = a @ p[f"W{i}"] + p[f"b{i}"]
+        z = _weighted(a, p[f"W{i}"]) + p[f"b{i}"]
         zhat = (z - p[f"rm{i}"]) / np.sqrt(p[f"rv{i}"] + BN_EPS)
         a = np.maximum(p[f"g{i}"] * zhat + p[f"be{i}"], 0.0)
-    logit = (a @ p["Wo"] + p["bo"])[:, 0]
+    logit = (_weighted(a, p["Wo"]) + p["bo"])[0]
     return 1.0 / (1.0 + np.exp(-logit))
 
 

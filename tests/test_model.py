@@ -29,6 +29,17 @@ def test_gradient_matches_finite_differences():
         assert abs(num - grad[k]) < 1e-5 * max(1.0, abs(num))
 
 
+def test_prediction_does_not_depend_on_the_rows_beside_it():
+    layout = N.Layout(dense_width=32, vocab_sizes=[12, 8, 10], embedding_size=4, hidden=[24, 16, 11])
+    rng = np.random.default_rng(2)
+    flat = N.init_params(layout, 0)
+    dense, idx = rng.normal(size=(1000, 32)), rng.integers(-1, 8, (1000, 3))
+    together = N.predict(layout, flat, dense, idx)
+    for size in (1, 3, 7, 64, 501):
+        apart = [N.predict(layout, flat, dense[i:i + size], idx[i:i + size]) for i in range(0, 1000, size)]
+        assert np.array_equal(np.concatenate(apart), together)
+
+
 def test_hidden_units():
     assert N.hidden_units(24, 3, 0.7) == [24, 16, 11]
     assert N.hidden_units(16, 4, 0.6) == [16, 9, 5, 3]
