Merged sessions (query sessions_merged) shuffle their rows once

Symptom: sessions_merged moved every row through two shuffles, 373 MB written and read for 0.05 GB of input.
Evidence: dropping repeated rows dealt them out by all columns (202 MB); joining the parts of a session then dealt nearly all of them out again by session (171 MB).
Fix: rows are dealt out by session before both steps, which then share one sort. The digest that tells rows apart travels as 16 bytes instead of 32 characters.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 599 -> 494 s, shuffle 3.81 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 2334 -> 1971 s, shuffle 22.84 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 6.77 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 872 -> 185 MB; with hot keys, at 1 GB of input CPU 445 -> 456 s, shuffle 3.69 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -28,16 +28,22 @@ def merged_sessions(rows: DataFrame) -> DataFrame:
     A session is a visitor id, visit id and start time; two null ids are equal. Channel,
     country and device category are the least values found on the session's first day.
     Totals are sums over the parts, where null counts as 0.
+
+    Rows are shuffled once, by session: equal rows and the few parts of a session meet in the
+    same task, while the sessions of one visitor spread over all of them.
     """
     totals = {"hits": "hits", "pageviews": "pageviews", "timeOnSite": "timeOnSite", "transactions": "transactions",
               "totalTransactionRevenue": "revenue"}
     dimensions = {"channelGrouping": F.col("channelGrouping"), "country": F.col("geoNetwork.country"),
                   "deviceCategory": F.col("device.deviceCategory")}
     # All other columns only tell whether rows are equal: a digest stands for them, so long referral paths stay behind.
-    others = F.md5(F.to_json(F.struct(*[c for c in rows.columns if c not in (*SESSION, "date")])))
-    parts = rows.select(*SESSION, "date", *[c.alias(name) for name, c in dimensions.items()],
-                        *[F.col(f"totals.{c}").alias(name) for c, name in totals.items()],
-                        others.alias("others")).distinct()
+    others = F.unhex(F.md5(F.to_json(F.struct(*[c for c in rows.columns if c not in (*SESSION, "date")]))))
+    stored = rows.select(*SESSION, "date", others.alias("others"), *[c.alias(name) for name, c in dimensions.items()],
+                         *[F.col(f"totals.{c}").alias(name) for c, name in totals.items()]).repartition(*SESSION)
+    # Equal rows are neighbours in the order of day and digest.
+    row = F.struct("date", "others")
+    before = F.lag(row).over(Window.partitionBy(*SESSION).orderBy("date", "others"))
+    parts = stored.withColumn("repeated", before.eqNullSafe(row)).where("NOT repeated")
     merged = parts.groupBy(*SESSION).agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("n_parts"),
         *[_first_of(F.col(name)).alias(name) for name in dimensions],

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from fennec.operators import sessions as S
 from fennec.operators import visitors as V
 from fennec.plans import visitors as plans
 from fennec.sources.tables import WEB_SESSIONS
@@ -132,3 +135,29 @@ def test_estimates_of_small_groups_stay_close_and_ignore_partitioning(spark):
     one = {tuple(r) for r in approx_distinct_visitors(rows.coalesce(1), "g").collect()}
     assert one == {tuple(r) for r in approx_distinct_visitors(rows.repartition(7), "g").collect()}
     assert all(abs(n - 15) <= 0.75 for _, n in one)
+
+
+def test_sessions_are_merged_with_one_exchange(spark):
+    """Made-up parts: repeats, a session past midnight, unknown visitors, and a null record beside one of nulls."""
+    t, none = dt.datetime(2024, 7, 1, 23, 50), (None, None, None, None)
+
+    def part(visitor, visit, date, device, country, hits, channel, path=None):
+        return (visitor, visit, 1, t, date, device, ("Europe", country), (1, hits, None, None, None, None),
+                ("(direct)", "(none)", path), channel)
+
+    rows = [part("a", 1, "20240702", ("mobile", None, None, None), "Aland", 2, "Direct"),
+            part("a", 1, "20240701", none, "Finland", 3, "Social"),
+            part("a", 1, "20240701", None, "Finland", 3, "Social"),           # no device record: another part
+            part("a", 1, "20240701", None, "Finland", 3, "Social", "/p"),     # differs in the referral path alone
+            part(None, 1, "20240701", None, None, None, "Direct"),
+            part(None, 2, None, None, None, 1, None),
+            part("", 1, "20240701", None, None, None, "Direct")]
+    merged = S.merged_sessions(spark.createDataFrame(rows + rows[1:] + rows[:3], WEB_SESSIONS).repartition(5))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = collect(merged, "fullVisitorId", "visitId", "first_date", "last_date", "n_parts", "channelGrouping", "country",
+                  "deviceCategory", "hits", "revenue")
+    assert got == [(None, 1, "20240701", "20240701", 1, "Direct", None, None, 0, 0),
+                   (None, 2, None, None, 1, None, None, None, 1, 0),
+                   ("", 1, "20240701", "20240701", 1, "Direct", None, None, 0, 0),
+                   ("a", 1, "20240701", "20240702", 4, "Social", "Finland", None, 11, 0)]
+    assert S.merged_sessions(spark.createDataFrame([], WEB_SESSIONS)).collect() == []
