@@ -278,7 +278,7 @@ def clean_messages(parsed: DataFrame, resend_seconds: int = 10) -> DataFrame:
     """
     resend, period = resend_seconds * 1_000_000, max(resend_seconds, 1) * 60_000_000
     once = valid_rows(parsed, ["message_id", "publish_time", "data", "timestamp", "location", "spend"]).select(
-        "message_id", F.unix_micros("publish_time").alias("published"), F.md5("data").alias("payload"),
+        "message_id", F.unix_micros("publish_time").alias("published"), F.unhex(F.md5("data")).alias("payload"),
         F.col("timestamp").alias("event_time"), "location", "spend").dropDuplicates(["message_id"])
     into = F.pmod(F.col("published"), F.lit(period))
     own = F.col("published") - into

@@ -89,6 +89,21 @@ def test_likely_resends_equal_a_plain_comparison(spark):
         assert 0 < sum(want.values()) < len(rows)
 
 
+def test_clean_messages_of_odd_rows_and_short_payload_digests(spark):
+    """Made-up messages: copies, one id with two payloads, and missing ids, publish times and payloads."""
+    t = dt.datetime(2025, 1, 15, 10)
+    one, two = ('{"timestamp": "2025-01-15 12:30:00", "location": "%s", "spend": 5}' % c for c in ("Oulu", "x"))
+    rows = [("a", t, one), ("a", t, one), ("b", t, one), ("c", t + dt.timedelta(seconds=11), one),
+            ("d", t, two), ("d", t, one.replace("5", "6")), (None, t, two), (None, t, two),
+            ("e", None, one), ("f", t, None), ("g", t, "")]
+    clean = P.clean_messages(P.parse_messages(spark.createDataFrame(rows, SPEND_MESSAGES), "Europe/Helsinki"))
+    got = clean.collect()
+    assert sorted(str(r.message_id) for r in got) == ["None", "a", "b", "c", "d"]
+    assert {r.message_id: r.likely_resend for r in got if r.message_id in ("a", "b", "c")} == {"a": False, "b": True, "c": False}
+    # Every message is shuffled with the digest of its payload: 16 bytes, not 32 characters.
+    assert "unhex(md5(" in clean._jdf.queryExecution().executedPlan().toString()
+
+
 def test_gains_by_tenth(spark):
     rnd = random.Random(3)
     for n in (0, 1, 7, 10, 203):
