Purchase paths (query purchase_channel_paths) leave out sessions after a visitor's last purchase early

Symptom: purchase_channel_paths wrote 461 MB and read 525 MB of shuffle for 0.05 GB of input.
Evidence: 373 MB of it came from merging the sessions, which now takes 167 MB, so the query stood at 255 MB written and 318 MB read. Beyond that, all sessions of buyers were sorted, numbered and gathered, though those after the last purchase lead to none and were dropped at the end.
Fix: the join that finds buyers also compares start times with their last purchase, so later sessions go no further.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 536 s, shuffle 4.72 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.44 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 404 MB; at 6 GB of input CPU 2408 -> 2111 s, shuffle 28.40 -> 15.24 GB, spill 0.17 -> 0.16 GB, read 7.84 -> 8.82 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 974 -> 739 MB; with hot keys, at 1 GB of input CPU 731 -> 661 s, shuffle 4.68 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.33 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 470 -> 504 MB.

@@ -104,9 +104,12 @@ def purchase_paths(sessions: DataFrame, block_rows: int = 100_000) -> DataFrame:
     within blocks of that order, so only changes of channel are ever gathered for a purchase.
     """
     bought, known = F.col("transactions") > 0, F.col(VISITOR).isNotNull()
-    buyers = sessions.where(bought & known).select(VISITOR).distinct()
+    buyers = sessions.where(bought & known).groupBy(F.col(VISITOR).alias("buyer")).agg(F.max("visitStartTime").alias("last"))
+    # Sessions after a visitor's last purchase lead to none. Those without a start time come first.
+    start = F.col("visitStartTime")
+    led = (F.col(VISITOR) == F.col("buyer")) & (start.isNull() | (start <= F.col("last")))
     visits = (sessions.where(known).select(*SESSION, "channelGrouping", "revenue", bought.cast("int").alias("bought"))
-              .join(buyers, VISITOR, "left_semi"))
+              .join(buyers, led, "left_semi"))
     placed = running_totals(visits, [F.col(VISITOR), F.col("visitStartTime"), F.col("visitId")],
                             {"place": F.lit(1), "purchases": F.col("bought")})
     # Sessions on the way to the same purchase have the same number of purchases before them.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fennec.functions.places import CITIES, city, plain_name
 from fennec.operators import metrics, sessions as S, spend as P
+from fennec.operators.ordering import running_totals
 from fennec.sources.shards import compare_shards
 from fennec.sources.tables import SPEND_MESSAGES
 
@@ -51,6 +52,26 @@ def test_purchase_paths_of_no_sessions(spark):
     assert S.purchase_paths(spark.createDataFrame([], SESSION_COLUMNS)).collect() == []
 
 
+def test_sessions_after_the_last_purchase_are_left_out_early(spark, monkeypatch):
+    """Made-up visitors: one returns after buying, one never buys, one has sessions without a start time."""
+    rows = [("a", 1, START, "Social", 0, 0), ("a", 2, START + dt.timedelta(hours=1), "Direct", 1, 5),
+            ("a", 3, START + dt.timedelta(hours=1), "Email", 0, 0), ("a", 4, START + dt.timedelta(hours=2), "Social", 0, 0),
+            ("b", 5, START, "Social", 0, 0), ("c", 6, None, "Email", 0, 0), ("c", 7, None, "Direct", 1, 7),
+            ("c", 8, START, "Social", 0, 0), ("d", 9, None, "Email", 0, 0), ("d", 10, START, None, 1, 1),
+            (None, 11, None, "Social", 1, 2)]
+    placed = []
+
+    def watched(visits, *args, **named):
+        placed.extend(r.visitId for r in visits.collect())
+        return running_totals(visits, *args, **named)
+
+    monkeypatch.setattr(S, "running_totals", watched)
+    got = S.purchase_paths(spark.createDataFrame(rows, SESSION_COLUMNS)).collect()
+    assert {r.path: (r.purchases, r.revenue) for r in got} == {
+        "Social > Direct": (1, 5), "Email > Direct": (1, 7), "Email": (1, 1), "Social": (1, 2)}
+    assert sorted(placed) == [1, 2, 3, 6, 7, 9, 10]
+
+
 def test_shard_comparison_counts_repeats_and_tells_null_records_apart(spark):
     schema = "date string, device struct<name: string, os: string>, at timestamp"
     t = dt.datetime(2024, 7, 1, 0, 0, 0, 1)
